@@ -12,7 +12,7 @@ from shoplens.operators.activity import daily_pay_counts, daily_view_counts, loc
 DEFAULT_SHOP = 1003
 
 
-def shop_view_buckets(views: DataFrame, shop_id: int, grain: int | str) -> DataFrame:
+def shop_view_buckets(views: DataFrame, shop_id: int, grain: int | str, day: str | None = None) -> DataFrame:
     """``time_stamp, view_count``: one shop's views per non-empty bucket, unordered.
 
     ``time_stamp`` is the bucket label (day ``yyyy-MM-dd``, week
