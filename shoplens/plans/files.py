@@ -280,3 +280,42 @@ SHOP_VIEWS_FROM_FILES_SQL = (
     + _event_sql("view_lines", user=False)
     + ") WHERE shop_id = 1003 GROUP BY 1 ORDER BY 1"
 )
+
+
+def _first_per_shop_sql(rows: str) -> str:
+    return (
+        "SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY shop_id ORDER BY file_name, line_no) AS _rn "
+        f"FROM ({rows})) WHERE _rn = 1"
+    )
+
+
+REVENUE_REPORT_FROM_FILES_SQL = f"""
+WITH dim AS ({_first_per_shop_sql(_shop_file_sql(missing_as_zero=True))}),
+pay AS ({INGEST_PAY_FILE_SQL}),
+act AS (SELECT shop_id, count(*) AS pay_times, count(DISTINCT day) AS date_times FROM pay GROUP BY shop_id),
+rev AS (SELECT a.shop_id, (a.pay_times * d.per_pay) / a.date_times AS value FROM act a JOIN dim d ON d.shop_id = a.shop_id),
+pop AS (
+  SELECT d.cate_3_name AS report, d.shop_id,
+         (d.score / 5.0) * 0.7 + (CASE WHEN m.max_pay = 0 THEN NULL ELSE d.per_pay / m.max_pay END) * 0.3 AS value
+  FROM dim d JOIN (SELECT cate_3_name, max(per_pay) AS max_pay FROM dim GROUP BY cate_3_name) m
+    ON m.cate_3_name = d.cate_3_name
+  WHERE d.cate_3_name IN ('奶茶', '中式快餐') AND trim(d.city_name, {_FIELD_WS}) IN ('北京', '上海', '广州', '深圳')
+)
+SELECT report, rank, shop_id, value FROM (
+  SELECT 'top_revenue' AS report, CAST(row_number() OVER (ORDER BY value DESC NULLS LAST, shop_id) AS INTEGER) AS rank,
+         shop_id, value FROM rev)
+WHERE rank <= 10
+UNION ALL
+SELECT report, rank, shop_id, value FROM (
+  SELECT report, CAST(row_number() OVER (PARTITION BY report ORDER BY value DESC NULLS LAST, shop_id) AS INTEGER) AS rank,
+         shop_id, value FROM pop)
+WHERE rank <= 5
+"""
+
+TOP_VIEWED_FROM_FILES_SQL = f"""
+WITH dim AS ({_first_per_shop_sql(INGEST_SHOP_FILE_NARROW_SQL)}),
+v AS ({INGEST_VIEW_FILE_SQL})
+SELECT d.shop_id, d.city_name, d.per_pay, c.view_count
+FROM (SELECT shop_id, count(*) AS view_count FROM v GROUP BY shop_id) c JOIN dim d ON d.shop_id = c.shop_id
+ORDER BY c.view_count DESC, d.shop_id LIMIT 50
+"""

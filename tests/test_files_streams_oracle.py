@@ -17,6 +17,8 @@ FILE_CASES = [
     ("clean_staged_shops", False),
     ("city_spend_from_staged", False),
     ("shop_views_from_files", True),
+    ("revenue_report_from_files", False),
+    ("top_viewed_from_files", True),
 ]
 
 STREAM_CASES = [
