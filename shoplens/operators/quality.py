@@ -23,21 +23,29 @@ def _table_quality(name: str, events: DataFrame, shops: DataFrame, start: dt.dat
     def total(cond):
         return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0).cast("bigint"))
 
+    zero = F.lit(0).cast("bigint")
     stats = rows.agg(
-        F.coalesce(F.sum("n"), F.lit(0).cast("bigint")).alias("row_count"),
+        F.coalesce(F.sum("n"), zero).alias("row_count"),
         total(F.col("user_id").isNull()).alias("null_user_id"),
         total(F.col("shop_id").isNull()).alias("null_shop_id"),
         total(t.isNull()).alias("null_time_stamp"),
-        (F.coalesce(F.sum("n"), F.lit(0).cast("bigint")) - F.count(F.lit(1))).alias("repeated_rows"),
+        (F.coalesce(F.sum("n"), zero) - F.count(F.lit(1))).alias("repeated_rows"),
+        zero.alias("unknown_shop_rows"),
         total(out_of_span).alias("out_of_span_rows"),
-    ).withColumn("table_name", F.lit(name))
+    )
     per_shop = rows.where(F.col("shop_id").isNotNull()).groupBy("shop_id").agg(F.sum("n").alias("n"))
-    unknown = (
-        per_shop.join(shops.select("shop_id"), "shop_id", "left_anti")
-        .agg(F.coalesce(F.sum("n"), F.lit(0).cast("bigint")).alias("unknown_shop_rows"))
-        .withColumn("table_name", F.lit(name))
+    unknown = per_shop.join(shops.select("shop_id"), "shop_id", "left_anti").agg(
+        zero.alias("row_count"),
+        zero.alias("null_user_id"),
+        zero.alias("null_shop_id"),
+        zero.alias("null_time_stamp"),
+        zero.alias("repeated_rows"),
+        F.coalesce(F.sum("n"), zero).alias("unknown_shop_rows"),
+        zero.alias("out_of_span_rows"),
     )
-    return stats.join(unknown, "table_name")
+    # Two one-row partial reports, combined by summing: no join between them.
+    both = stats.unionByName(unknown)
+    return both.agg(*[F.sum(c).alias(c) for c in both.columns]).select(F.lit(name).alias("table_name"), "*")
 
 
 def fact_quality_report(
