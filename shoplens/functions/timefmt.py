@@ -28,14 +28,24 @@ def strict_timestamp(c: Column | str) -> Column:
     return F.when(F.regexp_like(c, F.lit(TIMESTAMP_PATTERN)), c.try_cast("timestamp_ntz"))
 
 
+# Labels are cut from the ISO text of a date or a zone-less timestamp, which
+# involves no time zone: formatting through the session zone could move a
+# wall-clock time that falls in a daylight-saving gap.
+
+
 def day_label(d: Column) -> Column:
-    """``yyyy-MM-dd`` of a date or timestamp."""
-    return F.date_format(d, "yyyy-MM-dd")
+    """``yyyy-MM-dd`` of a date or a zone-less timestamp."""
+    return F.to_date(d).cast("string")
 
 
 def month_label(d: Column) -> Column:
-    """``yyyy-MM`` of a date or timestamp."""
-    return F.date_format(d, "yyyy-MM")
+    """``yyyy-MM`` of a date or a zone-less timestamp."""
+    return F.substring(F.to_date(d).cast("string"), 1, 7)
+
+
+def second_label(t: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of a zone-less timestamp (fractions of a second dropped)."""
+    return F.substring(t.cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def week_label(d: Column) -> Column:

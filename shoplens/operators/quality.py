@@ -33,14 +33,17 @@ def _table_quality(name: str, events: DataFrame, shops: DataFrame, start: dt.dat
         zero.alias("unknown_shop_rows"),
         total(out_of_span).alias("out_of_span_rows"),
     )
-    per_shop = rows.where(F.col("shop_id").isNotNull()).groupBy("shop_id").agg(F.sum("n").alias("n"))
-    unknown = per_shop.join(shops.select("shop_id"), "shop_id", "left_anti").agg(
+    # Rows of unknown shops are counted from the raw rows: the anti-join against
+    # the dimension is a map-side lookup when the dimension is small, and the
+    # distinct-row shuffle above is not repeated for it.
+    with_shop = events.where(F.col("shop_id").isNotNull()).select("shop_id")
+    unknown = with_shop.join(shops.select("shop_id"), "shop_id", "left_anti").agg(
         zero.alias("row_count"),
         zero.alias("null_user_id"),
         zero.alias("null_shop_id"),
         zero.alias("null_time_stamp"),
         zero.alias("repeated_rows"),
-        F.coalesce(F.sum("n"), zero).alias("unknown_shop_rows"),
+        F.count(F.lit(1)).alias("unknown_shop_rows"),
         zero.alias("out_of_span_rows"),
     )
     # Two one-row partial reports, combined by summing: no join between them.

@@ -209,13 +209,12 @@ def city_spend_from_staged(spark: SparkSession, tables: str) -> DataFrame:
     return rankings.city_spend(cleaned, trim=False)
 
 
-def revenue_reports(shop_rows: DataFrame, pays: DataFrame, k_revenue: int = 10, k_popular: int = 5) -> DataFrame:
+def revenue_reports(dim: DataFrame, pays: DataFrame, k_revenue: int = 10, k_popular: int = 5) -> DataFrame:
     """``report, rank, shop_id, value``: top revenue shops and popular milk-tea and fast-food shops.
 
-    ``shop_rows`` are accepted shop lines with measures already defaulted;
-    the lowest (file_name, line_no) of a repeated shop id wins.
+    ``dim`` holds one row per shop with measures already defaulted (see
+    :func:`shoplens.sources.lines.first_line_per_shop`); ``pays`` are payments.
     """
-    dim = lines.first_line_per_shop(shop_rows)
     activity = shop_pay_activity(pays).join(dim.select("shop_id", "per_pay"), "shop_id")
     avg_total = (F.col("pay_times") * F.coalesce(F.col("per_pay"), F.lit(0.0))) / F.col("date_times")
     revenue = rankings.ranked(
@@ -235,14 +234,20 @@ def revenue_reports(shop_rows: DataFrame, pays: DataFrame, k_revenue: int = 10,
 
 
 def revenue_report_from_files(spark: SparkSession, tables: str) -> DataFrame:
-    """The batch ranking job from delivered shop and payment files."""
+    """The batch ranking job from delivered shop and payment files.
+
+    The shop file is parsed with missing measures as 0, and its first line
+    per shop id becomes the shop table, written once and read by all three
+    reports.
+    """
     wh = warehouse_for(spark, "revenue_report_from_files")
     shop_parsed = lines.parse_shop_lines(read_table(spark, tables, "shop_lines"), missing="zero")
     shop_rows = wh.load_parsed(
-        shop_parsed, "shop_info", ["file_name", "line_no", *SHOP_COLUMNS], quarantine="shop_info_rejected"
+        shop_parsed, "shop_lines_accepted", ["file_name", "line_no", *SHOP_COLUMNS], quarantine="shop_info_rejected"
     )
+    dim = wh.replace("shop_info", lines.first_line_per_shop(shop_rows).select(*SHOP_COLUMNS))
     pays = load_event_file(wh, "user_pay", read_table(spark, tables, "pay_lines"))
-    return revenue_reports(shop_rows, pays)
+    return revenue_reports(dim, pays)
 
 
 def top_viewed_from_files(spark: SparkSession, tables: str, k: int = 50) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import MESSAGE_WHITESPACE, parse_integer, strip_chars, strip_field
-from shoplens.functions.timefmt import strict_timestamp
+from shoplens.functions.timefmt import second_label, strict_timestamp
 
 TOPIC = "user_pay"
 
@@ -27,7 +27,7 @@ def payment_messages(pays: DataFrame) -> DataFrame:
     """
     return pays.where(F.col("shop_id").isNotNull() & F.col("time_stamp").isNotNull()).select(
         F.col("user_id").cast("string").alias("key"),
-        F.concat_ws(",", F.col("shop_id").cast("string"), F.date_format("time_stamp", "yyyy-MM-dd HH:mm:ss")).alias(
+        F.concat_ws(",", F.col("shop_id").cast("string"), second_label(F.col("time_stamp"))).alias(
             "value"
         ),
     )

@@ -191,3 +191,17 @@ def test_shop_without_known_payers_gets_zero(spark):
     pays = fx.pays(spark, [(None, 5, None), (None, 5, None), (1, 6, None), (1, 6, None), (2, 6, None)])
     got = {r.shop_id: r.payers_estimate for r in approx_distinct_payers_per_shop(pays).collect()}
     assert got == {5: 0.0, 6: 2.0}
+
+
+def test_labels_do_not_depend_on_the_session_time_zone(spark):
+    from shoplens.sources.messages import payment_messages
+
+    pays = fx.pays(spark, [(1, 7, dt.datetime(2016, 3, 13, 2, 30))])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert [tuple(r) for r in payment_messages(pays).collect()] == [("1", "7,2016-03-13 02:30:00")]
+        label = bucket_label(F.to_date(F.lit(dt.datetime(2016, 3, 13, 2, 30)).cast("timestamp_ntz")), "month")
+        assert spark.range(1).select(label).first()[0] == "2016-03"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
