@@ -86,7 +86,9 @@ class RankingTable:
     A batch holds the shops whose totals changed, with their new totals.
     Totals only grow, so a shop outside the previous top k that did not
     change cannot enter it: the new ranking is the top k of the previous
-    ranking and the changed shops. Each batch reads at most k old rows.
+    ranking and the changed shops. Every batch writes a full ranking, so
+    batch N reads only batch N-1's folder: at most k old rows and no
+    listing of the history.
     """
 
     SCHEMA = T.StructType(
@@ -94,7 +96,6 @@ class RankingTable:
             T.StructField("rank", T.IntegerType()),
             T.StructField("shop_id", T.LongType()),
             T.StructField("payments", T.LongType()),
-            T.StructField("batch_id", T.LongType()),
         ]
     )
 
@@ -103,28 +104,93 @@ class RankingTable:
         self.path = path.rstrip("/")
         self.k = k
 
+    def _batch_path(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={batch_id}"
+
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.SCHEMA)
+
     def _history(self) -> DataFrame:
+        schema = T.StructType(self.SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
         try:
-            return self.spark.read.schema(self.SCHEMA).parquet(self.path)
+            return self.spark.read.schema(schema).parquet(self.path)
         except AnalysisException:
-            return self.spark.createDataFrame([], self.SCHEMA)
+            return self.spark.createDataFrame([], schema)
 
-    def _as_of(self, history: DataFrame, batch_id: int | None) -> DataFrame:
-        if batch_id is None:
+    def ranking_before(self, batch_id: int) -> DataFrame:
+        """The ranking written by the batch before ``batch_id`` (empty for the first)."""
+        if batch_id <= 0:
+            return self._empty()
+        try:
+            return self.spark.read.schema(self.SCHEMA).parquet(self._batch_path(batch_id - 1))
+        except AnalysisException:
+            history = self._history().where(F.col("batch_id") < batch_id)
             latest = history.agg(F.max("batch_id")).first()[0]
-        else:
-            latest = history.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        if latest is None:
-            return self.spark.createDataFrame([], self.SCHEMA).drop("batch_id")
-        return history.where(F.col("batch_id") == latest).drop("batch_id")
+            return self._empty() if latest is None else history.where(F.col("batch_id") == latest).drop("batch_id")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        previous = self._as_of(self._history(), batch_id).select("shop_id", "payments")
+        previous = self.ranking_before(batch_id).select("shop_id", "payments")
         merged = batch.select("shop_id", "payments").unionByName(previous)
         best = merged.groupBy("shop_id").agg(F.max("payments").alias("payments"))
         order = Window.orderBy(F.desc("payments"), F.asc("shop_id"))
         ranking = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= self.k)
-        ranking.select("rank", "shop_id", "payments").write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        ranking.select("rank", "shop_id", "payments").write.mode("overwrite").parquet(self._batch_path(batch_id))
 
     def current(self) -> DataFrame:
-        return self._as_of(self._history(), None).select("rank", "shop_id", "payments")
+        """The latest ranking."""
+        history = self._history()
+        latest = history.agg(F.max("batch_id")).first()[0]
+        if latest is None:
+            return self._empty()
+        return self.spark.read.schema(self.SCHEMA).parquet(self._batch_path(latest))
+
+
+class KeyValueCounterSink:
+    """Writes changed counters to an external key-value store from the executors.
+
+    ``client_factory`` is a picklable callable returning a client with a
+    ``set_many(mapping)`` method (for Redis, a thin wrapper over ``MSET``);
+    each task opens one client and sends its rows in chunks of
+    ``chunk_size``. Totals are absolute, so a replayed batch rewrites the
+    same values. With ``opening`` totals the written value is the opening
+    total plus the stream's count, as in :class:`CounterTable`; seed the
+    store with the opening totals once with :meth:`seed`.
+    """
+
+    def __init__(self, client_factory, opening: DataFrame | None = None, chunk_size: int = 500):
+        self.client_factory = client_factory
+        self.opening = opening
+        self.chunk_size = chunk_size
+
+    def _send(self, rows: DataFrame) -> None:
+        factory, chunk_size = self.client_factory, self.chunk_size
+
+        def send(partition):
+            client = None
+            chunk = {}
+            for row in partition:
+                chunk[row["counter_key"]] = str(row["total"])
+                if len(chunk) >= chunk_size:
+                    client = client or factory()
+                    client.set_many(chunk)
+                    chunk = {}
+            if chunk:
+                client = client or factory()
+                client.set_many(chunk)
+            if client is not None and hasattr(client, "close"):
+                client.close()
+
+        rows.select("counter_key", "total").foreachPartition(send)
+
+    def seed(self) -> None:
+        """Write the opening totals; call once when the store is created."""
+        if self.opening is not None:
+            self._send(self.opening)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        changed = batch.select("counter_key", "total")
+        if self.opening is not None:
+            opening = self.opening.select("counter_key", F.col("total").cast("decimal(38,0)").alias("_open"))
+            total = F.coalesce(F.col("_open"), F.lit(0).cast("decimal(38,0)")) + F.col("total")
+            changed = changed.join(opening, "counter_key", "left").select("counter_key", total.cast("string").alias("total"))
+        self._send(changed)

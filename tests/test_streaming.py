@@ -103,3 +103,19 @@ def test_live_ranking_matches_a_full_recount(spark, tmp_path, k):
         q.awaitTermination()
     got = [tuple(r) for r in ranking.current().orderBy("rank").collect()]
     assert got == [(1, 1, 3), (2, 4, 2), (3, 2, 1)][:k]
+
+
+def test_key_value_sink_upserts_absolute_totals(spark, tmp_path):
+    from shoplens.streaming.stores import KeyValueCounterSink
+    from tests.kv_client import FileClientFactory, read_store
+
+    folder = tmp_path / "kv"
+    folder.mkdir()
+    opening = spark.createDataFrame([("Trade<1>", "100")], "counter_key string, total string")
+    sink = KeyValueCounterSink(FileClientFactory(str(folder)), opening=opening, chunk_size=1)
+    sink.seed()
+    batch = spark.createDataFrame([("shop", "Trade<1>", 3), ("shop", "Trade<2>", 1)], "scope string, counter_key string, total long")
+    sink.write_batch(batch, 0)
+    sink.write_batch(batch, 0)
+    store = read_store(str(folder))
+    assert store == {"Trade<1>": "103", "Trade<2>": "1"}
