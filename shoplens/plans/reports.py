@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import activity, counters, quality, rankings, series, shops, sketches, traffic
+from shoplens.operators import activity, counters, engagement, quality, rankings, series, shops, sketches, traffic
 from shoplens.sources import messages
 from shoplens.tables import read_table
 
@@ -479,3 +479,46 @@ FROM user_pay WHERE shop_id IS NOT NULL AND time_stamp IS NOT NULL
 
 def payment_messages(spark: SparkSession, tables: str) -> DataFrame:
     return messages.payment_messages(_pays(spark, tables))
+
+
+SHOP_CONVERSION_RATE_SQL = """
+SELECT coalesce(p.shop_id, v.shop_id) AS shop_id, coalesce(p.month, v.month) AS month,
+       coalesce(p.n, 0) AS pay_count, coalesce(v.n, 0) AS view_count,
+       CASE WHEN coalesce(v.n, 0) = 0 THEN NULL ELSE CAST(coalesce(p.n, 0) AS DOUBLE) / CAST(v.n AS DOUBLE) END AS conversion
+FROM (SELECT shop_id, strftime(time_stamp, '%Y-%m') AS month, count(*) AS n FROM user_pay
+      WHERE shop_id IS NOT NULL AND time_stamp IS NOT NULL GROUP BY 1, 2) p
+FULL OUTER JOIN (SELECT shop_id, strftime(time_stamp, '%Y-%m') AS month, count(*) AS n FROM user_view
+                 WHERE shop_id IS NOT NULL AND time_stamp IS NOT NULL GROUP BY 1, 2) v
+  ON p.shop_id = v.shop_id AND p.month = v.month
+"""
+
+
+def shop_conversion_rate(spark: SparkSession, tables: str) -> DataFrame:
+    return engagement.shop_conversion_rate(_pays(spark, tables), _views(spark, tables))
+
+
+HOURLY_PAYMENT_PROFILE_SQL = f"""
+SELECT code AS city_code, CAST(hour(p.time_stamp) AS INTEGER) AS hour, count(*) AS pay_count
+FROM user_pay p
+JOIN (SELECT s.shop_id, coalesce(c.city_code, {_S_CITY}) AS code
+      FROM shop_info s LEFT JOIN city_codes c ON c.city_name = {_S_CITY}) k ON k.shop_id = p.shop_id
+WHERE p.time_stamp IS NOT NULL AND code IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def hourly_payment_profile(spark: SparkSession, tables: str) -> DataFrame:
+    return engagement.hourly_payment_profile(_shops(spark, tables), _pays(spark, tables), _codes(spark, tables))
+
+
+REPEAT_PAYER_SHARE_SQL = """
+SELECT shop_id, count(*) AS payers, count(*) FILTER (WHERE days >= 2) AS repeat_payers,
+       CAST(count(*) FILTER (WHERE days >= 2) AS DOUBLE) / count(*) AS repeat_share
+FROM (SELECT shop_id, user_id, count(DISTINCT CAST(time_stamp AS DATE)) AS days FROM user_pay
+      WHERE shop_id IS NOT NULL AND time_stamp IS NOT NULL AND user_id IS NOT NULL GROUP BY 1, 2)
+GROUP BY shop_id
+"""
+
+
+def repeat_payer_share(spark: SparkSession, tables: str) -> DataFrame:
+    return engagement.repeat_payer_share(_pays(spark, tables))

@@ -44,6 +44,9 @@ CASES = [
     ("orphan_fact_report", False),
     ("fact_quality_report", False),
     ("payment_messages", False),
+    ("shop_conversion_rate", False),
+    ("hourly_payment_profile", False),
+    ("repeat_payer_share", False),
 ]
 
 SQL_NAMES = {"backfill_trade_counters": "TRADE_COUNTERS_FROM_PAYMENTS_SQL"}
