@@ -149,7 +149,7 @@ def load_event_file(wh: Warehouse, table: str, delivered: DataFrame) -> DataFram
     again leaves the same rows.
     """
     parsed = lines.parse_event_lines(delivered)
-    return wh.load_parsed(parsed, table, EVENT_COLUMNS, quarantine=f"{table}_rejected")
+    return wh.load_parsed(parsed, table, EVENT_COLUMNS, quarantine=f"{table}_rejected", cluster_by=["shop_id", "time_stamp"])
 
 
 def load_pay_file_overwrite(spark: SparkSession, tables: str) -> DataFrame:

@@ -22,6 +22,10 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Shuffle partitions are sized by AQE at run time: start high on a
+    # cluster (spark.sql.shuffle.partitions of a few per core) and let AQE
+    # coalesce towards this size and split skewed partitions.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
 }
 
 

@@ -58,7 +58,12 @@ class Warehouse:
         return self.read(table)
 
     def load_parsed(
-        self, parsed: DataFrame, table: str, columns: list[str], quarantine: str | None = None
+        self,
+        parsed: DataFrame,
+        table: str,
+        columns: list[str],
+        quarantine: str | None = None,
+        cluster_by: list[str] | None = None,
     ) -> DataFrame:
         """Write accepted and rejected lines of one parse in a single pass.
 
@@ -67,9 +72,15 @@ class Warehouse:
         into two sub-folders; ``table`` is repointed at the accepted rows
         (its columns are ``columns``) and ``quarantine``, if given, at the
         rejected ones (``file_name, line_no, line, reason``).
+
+        ``cluster_by`` sorts each task's rows by those columns before writing
+        (no shuffle), so Parquet's per-row-group minimum and maximum let a
+        filter on the first column skip most of the file.
         """
         folder = self._new_folder(table)
         out = parsed.withColumn("outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
+        if cluster_by:
+            out = out.sortWithinPartitions("outcome", *cluster_by)
         out.write.mode("errorifexists").partitionBy("outcome").parquet(folder)
         schema = T.StructType([parsed.schema[c] for c in columns])
         self._commit(table, f"{folder}/outcome=accepted", schema)

@@ -205,3 +205,15 @@ def test_labels_do_not_depend_on_the_session_time_zone(spark):
         assert spark.range(1).select(label).first()[0] == "2016-03"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_shop_json_matches_the_table_on_generated_data(spark, folder):
+    from tests.conftest import data_dir
+    from shoplens.plans import reports
+    from shoplens.tables import SHOP_COLUMNS, read_table
+
+    table = {r.shop_id: {c: r[c] for c in SHOP_COLUMNS if r[c] is not None}
+             for r in read_table(spark, data_dir(folder), "shop_info").collect()}
+    served = {r.shop_id: json.loads(r.json) for r in reports.shop_list_json(spark, data_dir(folder)).collect()}
+    assert served == table
