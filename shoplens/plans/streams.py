@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.codes import CITY_SCOPE, SHOP_SCOPE
@@ -115,7 +116,10 @@ def skipped_message_report(spark: SparkSession, tables: str) -> DataFrame:
 def publish_payment_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the payment table to a folder standing in for the topic; return what was published."""
     target = run_folder(spark, "publish_payment_messages") + "/user_pay"
-    topic.publish_payment_messages(read_table(spark, tables, "user_pay"), target)
+    pays = read_table(spark, tables, "user_pay").select(
+        "*", F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.row_index").alias("source_row")
+    )
+    topic.publish_payment_messages(pays, target, order_by=["source_file", "source_row"])
     return spark.read.parquet(target).select("key", "value")
 
 

@@ -9,6 +9,8 @@ messages by one rule.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,18 +20,18 @@ from shoplens.functions.timefmt import second_label, strict_timestamp
 TOPIC = "user_pay"
 
 
-def payment_messages(pays: DataFrame) -> DataFrame:
+def payment_messages(pays: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One ``key, value`` message per payment with a shop and a time.
 
     ``key`` is the user id as decimal text (NULL when unknown); ``value`` is
     the shop id, a comma and the time as ``yyyy-MM-dd HH:mm:ss``. Repeated
     payments give repeated messages. A pure projection: no shuffle.
+    ``carry`` names extra columns of ``pays`` to keep after the message.
     """
     return pays.where(F.col("shop_id").isNotNull() & F.col("time_stamp").isNotNull()).select(
         F.col("user_id").cast("string").alias("key"),
-        F.concat_ws(",", F.col("shop_id").cast("string"), second_label(F.col("time_stamp"))).alias(
-            "value"
-        ),
+        F.concat_ws(",", F.col("shop_id").cast("string"), second_label(F.col("time_stamp"))).alias("value"),
+        *carry,
     )
 
 
@@ -71,22 +73,38 @@ def message_report(messages: DataFrame) -> DataFrame:
 
 
 def publish_payment_messages(
-    pays: DataFrame, target: str, fmt: str = "parquet", topic: str = TOPIC, options: dict | None = None
+    pays: DataFrame,
+    target: str,
+    fmt: str = "parquet",
+    topic: str = TOPIC,
+    options: dict | None = None,
+    order_by: Sequence[str] = (),
 ) -> None:
     """Publish the payment table as keyed messages.
 
+    ``order_by`` names columns of ``pays`` giving table order, for a file
+    scan ``_metadata.file_path`` and ``_metadata.row_index``.
+
     With ``fmt='kafka'`` ``target`` is the broker list; every send waits for
-    all in-sync replicas (``acks=all``) and messages go to ``topic``. Any
-    other format writes a folder standing in for the topic, committed by
-    Spark's output protocol, so a failed task never leaves a half-sent file.
-    Each task sends its rows in table order, so messages of one key keep
-    their order within the slice of the table a task reads.
+    all in-sync replicas (``acks=all``) and messages go to ``topic``. Given
+    ``order_by``, each key's messages are sent by one task in table order,
+    as Kafka keeps order only per key and partition; a key with a large
+    share of the table then publishes from one task, which is the order
+    guarantee's price.
+
+    Any other format writes a folder standing in for the topic, committed by
+    Spark's output protocol so a failed task never leaves a half-sent file.
+    Each message carries its table ``position`` (a struct of ``order_by``),
+    so a reader replays any key in table order; no shuffle is needed.
     """
-    messages = payment_messages(pays)
+    messages = payment_messages(pays, carry=order_by)
     if fmt == "kafka":
+        if order_by:
+            messages = messages.repartition("key").sortWithinPartitions(*order_by)
         opts = {"kafka.bootstrap.servers": target, "topic": topic, "kafka.acks": "all", **(options or {})}
-        messages.write.format("kafka").options(**opts).save()
+        messages.select("key", "value").write.format("kafka").options(**opts).save()
         return
-    messages.withColumn("topic", F.lit(topic)).write.format(fmt).options(**(options or {})).mode(
-        "errorifexists"
-    ).save(target)
+    columns = [F.col("key"), F.col("value"), F.lit(topic).alias("topic")]
+    if order_by:
+        columns.append(F.struct(*order_by).alias("position"))
+    messages.select(*columns).write.format(fmt).options(**(options or {})).mode("errorifexists").save(target)

@@ -9,6 +9,7 @@ place. Loading the same input twice leaves the same rows, not twice as many.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+log = logging.getLogger("shoplens.warehouse")
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -87,7 +91,17 @@ class Warehouse:
         if quarantine:
             qschema = T.StructType([parsed.schema[c] for c in ("file_name", "line_no", "line", "reason")])
             self._commit(quarantine, f"{folder}/outcome=rejected", qschema)
+            if log.isEnabledFor(logging.INFO):
+                log.info("%s: %d lines rejected into %s", table, self.rejected_lines(quarantine), quarantine)
         return self.read(table)
 
+    def rejected_lines(self, quarantine: str) -> int:
+        """Number of quarantined lines (answered from Parquet footers)."""
+        return self.read(quarantine).count()
+
+    def rejection_summary(self, quarantine: str) -> DataFrame:
+        """``reason, lines``: quarantined lines per reason."""
+        return self.read(quarantine).groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+
     def read(self, table: str) -> DataFrame:
         return self.spark.table(f"{self.database}.{table}")

@@ -20,6 +20,11 @@ from pyspark.sql import types as T
 SEED_BATCH = -1
 
 
+def decimal_text(total):
+    """Counter text in plain decimal form ('007' becomes '7'); text that is not a number is kept."""
+    return F.coalesce(total.try_cast("decimal(38,0)").cast("string"), total.cast("string"))
+
+
 class CounterTable:
     """Counter totals keyed by ``key_columns``, one partition per batch.
 
@@ -36,7 +41,7 @@ class CounterTable:
         self.opening = opening
         if opening is not None:
             self.key_columns = ["counter_key"]
-            seed = opening.select("counter_key", F.col("total").cast("string").alias("total"))
+            seed = opening.select("counter_key", decimal_text(F.col("total")).alias("total"))
             seed.write.mode("ignore").parquet(self._batch_path(SEED_BATCH))
 
     def _batch_path(self, batch_id: int) -> str:

@@ -119,3 +119,29 @@ def test_key_value_sink_upserts_absolute_totals(spark, tmp_path):
     sink.write_batch(batch, 0)
     store = read_store(str(folder))
     assert store == {"Trade<1>": "103", "Trade<2>": "1"}
+
+
+def test_published_messages_replay_each_key_in_table_order(spark, tmp_path):
+    from shoplens.sources.messages import publish_payment_messages
+    from shoplens.tables import read_table
+    from tests.conftest import data_dir
+
+    pays = read_table(spark, data_dir("sf0.01"), "user_pay").select(
+        "*", F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("r")
+    )
+    target = str(tmp_path / "topic")
+    publish_payment_messages(pays, target, order_by=["f", "r"])
+    published = spark.read.parquet(target)
+
+    def per_key(df, order):
+        seqs = {}
+        for row in df.orderBy(*order).collect():
+            seqs.setdefault(row["key"], []).append(row["value"])
+        return seqs
+
+    expected_rows = pays.where("shop_id IS NOT NULL AND time_stamp IS NOT NULL").select(
+        F.col("user_id").cast("string").alias("key"),
+        F.concat_ws(",", F.col("shop_id").cast("string"), F.substring(F.col("time_stamp").cast("string"), 1, 19)).alias("value"),
+        "r",
+    )
+    assert per_key(published, ["position.f", "position.r"]) == per_key(expected_rows, ["r"])
