@@ -153,11 +153,13 @@ def load_event_file(wh: Warehouse, table: str, delivered: DataFrame) -> DataFram
 
 
 def load_pay_file_overwrite(spark: SparkSession, tables: str) -> DataFrame:
+    """Replace the warehouse payment table with the accepted lines of the payment files."""
     wh = warehouse_for(spark, "load_pay_file_overwrite")
     return load_event_file(wh, "user_pay", read_table(spark, tables, "pay_lines"))
 
 
 def load_view_file_overwrite(spark: SparkSession, tables: str) -> DataFrame:
+    """Replace the warehouse view table with the accepted lines of the view files."""
     wh = warehouse_for(spark, "load_view_file_overwrite")
     return load_event_file(wh, "user_view", read_table(spark, tables, "view_lines"))
 
@@ -193,6 +195,7 @@ def rebuild_shops_from_staging(wh: Warehouse, staged: DataFrame) -> DataFrame:
 
 
 def clean_staged_shops(spark: SparkSession, tables: str) -> DataFrame:
+    """Rebuild the shop table from staging without single quotes; staging is left as it is."""
     wh = warehouse_for(spark, "clean_staged_shops")
     return rebuild_shops_from_staging(wh, read_table(spark, tables, "shop_staged"))
 

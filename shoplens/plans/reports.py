@@ -39,6 +39,7 @@ GROUP BY 1, 2
 
 
 def pay_counts_by_day_shop(spark: SparkSession, tables: str) -> DataFrame:
+    """Payments per shop and calendar day, unknown shops kept."""
     return activity.pay_counts_by_day_shop(_pays(spark, tables))
 
 
@@ -50,6 +51,7 @@ GROUP BY shop_id
 
 
 def shop_pay_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Payments and distinct payment days per shop."""
     return activity.shop_pay_activity(_pays(spark, tables))
 
 
@@ -59,6 +61,7 @@ SELECT cate_3_name, max(per_pay) AS max_pay FROM shop_info GROUP BY cate_3_name
 
 
 def category_max_per_pay(spark: SparkSession, tables: str) -> DataFrame:
+    """Highest spend per head of each third-level category over all cities."""
     return rankings.category_max_per_pay(_shops(spark, tables))
 
 
@@ -68,6 +71,7 @@ SELECT shop_id, count(*) AS view_count FROM user_view WHERE shop_id IS NOT NULL
 
 
 def shop_view_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Page views per shop over the whole history."""
     return activity.shop_view_counts(_views(spark, tables))
 
 
@@ -78,6 +82,7 @@ FROM user_pay WHERE time_stamp IS NOT NULL GROUP BY 1
 
 
 def daily_pay_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Payments per calendar day over all shops."""
     return activity.daily_pay_counts(_pays(spark, tables))
 
 
@@ -88,6 +93,7 @@ FROM user_view WHERE time_stamp IS NOT NULL GROUP BY 1
 
 
 def daily_view_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Page views per calendar day over all shops."""
     return activity.daily_view_counts(_views(spark, tables))
 
 
@@ -98,6 +104,7 @@ FROM shop_info s LEFT JOIN city_codes c ON c.city_name = {_S_CITY}
 
 
 def shop_city_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Each shop's trimmed city and its counter code."""
     return counters.shop_city_codes(_shops(spark, tables), _codes(spark, tables))
 
 
@@ -110,6 +117,7 @@ LEFT JOIN (SELECT shop_id, count(*) AS n FROM user_pay WHERE shop_id IS NOT NULL
 
 
 def shop_revenue_estimate(spark: SparkSession, tables: str) -> DataFrame:
+    """Payments and estimated revenue (payments times spend per head) of every shop."""
     return activity.shop_revenue_estimate(_shops(spark, tables), _pays(spark, tables))
 
 
@@ -127,6 +135,7 @@ FROM counts JOIN codes USING (shop_id) WHERE code IS NOT NULL GROUP BY code
 
 
 def backfill_trade_counters(spark: SparkSession, tables: str) -> DataFrame:
+    """The live counters rebuilt in batch from the payment table, to seed or check them."""
     return counters.backfill_trade_counters(_shops(spark, tables), _pays(spark, tables), _codes(spark, tables))
 
 
@@ -137,6 +146,7 @@ WHERE NOT EXISTS (SELECT 1 FROM user_pay p WHERE p.shop_id = s.shop_id)
 
 
 def shops_without_payments(spark: SparkSession, tables: str) -> DataFrame:
+    """Shops of the dimension that no payment names."""
     return quality.shops_without_payments(_shops(spark, tables), _pays(spark, tables))
 
 
@@ -150,6 +160,7 @@ ORDER BY avg_total DESC NULLS LAST, a.shop_id LIMIT 10
 
 
 def top_shops_by_daily_revenue(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten shops with the highest estimated revenue per active day."""
     return rankings.top_shops_by_daily_revenue(_shops(spark, tables), _pays(spark, tables))
 
 
@@ -167,6 +178,7 @@ WHERE rank <= 3
 
 
 def top_revenue_shops_per_city(spark: SparkSession, tables: str) -> DataFrame:
+    """The three shops of each city with the highest revenue per active day."""
     return rankings.top_revenue_shops_per_city(_shops(spark, tables), _pays(spark, tables))
 
 
@@ -187,10 +199,12 @@ POPULAR_FAST_FOOD_SHOPS_SQL = _popular_sql(rankings.CHINESE_FAST_FOOD)
 
 
 def popular_milk_tea_shops(spark: SparkSession, tables: str) -> DataFrame:
+    """Top five milk-tea shops of the four first-tier cities by rating and relative spend."""
     return rankings.popular_shops(_shops(spark, tables), rankings.MILK_TEA)
 
 
 def popular_fast_food_shops(spark: SparkSession, tables: str) -> DataFrame:
+    """Top five Chinese fast-food shops of the four first-tier cities by rating and relative spend."""
     return rankings.popular_shops(_shops(spark, tables), rankings.CHINESE_FAST_FOOD)
 
 
@@ -210,6 +224,7 @@ WHERE rank <= 5
 
 
 def popular_shops_every_category(spark: SparkSession, tables: str) -> DataFrame:
+    """Top five shops of every third-level category in the four first-tier cities."""
     return rankings.popular_shops_every_category(_shops(spark, tables))
 
 
@@ -222,6 +237,7 @@ ORDER BY v.view_count DESC, v.shop_id LIMIT 50
 
 
 def top_viewed_shops(spark: SparkSession, tables: str) -> DataFrame:
+    """The fifty most-viewed known shops with city and spend per head."""
     return rankings.top_viewed_shops(_shops(spark, tables), _views(spark, tables))
 
 
@@ -233,6 +249,7 @@ FROM ({TOP_VIEWED_SHOPS_SQL}) GROUP BY city_name
 
 
 def top_viewed_by_city(spark: SparkSession, tables: str) -> DataFrame:
+    """The fifty most-viewed shops as one scatter series per city."""
     return series.city_scatter(rankings.top_viewed_shops(_shops(spark, tables), _views(spark, tables)))
 
 
@@ -242,6 +259,7 @@ SELECT {_CITY} AS city_name, sum(per_pay) AS pay FROM shop_info GROUP BY 1
 
 
 def city_spend(spark: SparkSession, tables: str) -> DataFrame:
+    """Summed spend per head of each city's shops."""
     return rankings.city_spend(_shops(spark, tables))
 
 
@@ -256,6 +274,7 @@ ORDER BY everydays
 
 
 def daily_pay_vs_view(spark: SparkSession, tables: str) -> DataFrame:
+    """Payments and views of every day with payments."""
     return traffic.daily_pay_vs_view(_pays(spark, tables), _views(spark, tables))
 
 
@@ -270,6 +289,7 @@ ORDER BY popularity DESC NULLS LAST, cate_2_name NULLS LAST LIMIT 10
 
 
 def category_popularity_by_price(spark: SparkSession, tables: str) -> DataFrame:
+    """Top ten second-level categories by mean rating and relative mean spend."""
     return rankings.category_popularity_by_price(_shops(spark, tables))
 
 
@@ -288,6 +308,7 @@ ORDER BY popularity DESC NULLS LAST, cate_2_name NULLS LAST LIMIT 10
 
 
 def category_popularity_by_revenue(spark: SparkSession, tables: str) -> DataFrame:
+    """Top ten second-level categories by mean rating and relative mean shop revenue."""
     return rankings.category_popularity_by_revenue(_shops(spark, tables), _pays(spark, tables))
 
 
@@ -298,10 +319,12 @@ FROM shop_info
 
 
 def list_shops(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole shop dimension for display."""
     return shops.list_shops(_shops(spark, tables))
 
 
 def shop_list_json(spark: SparkSession, tables: str) -> DataFrame:
+    """The shop dimension as one JSON object per shop."""
     return shops.shop_list_json(_shops(spark, tables))
 
 
@@ -320,18 +343,22 @@ SHOP_VIEWS_ISO_WEEKLY_SQL = _shop_views_sql("CAST(isoyear(d) AS VARCHAR) || '-W'
 
 
 def shop_views_daily(spark: SparkSession, tables: str, shop_id: int = traffic.DEFAULT_SHOP) -> DataFrame:
+    """One shop's views per day, in label order."""
     return traffic.shop_views(_views(spark, tables), shop_id, "day")
 
 
 def shop_views_weekly(spark: SparkSession, tables: str, shop_id: int = traffic.DEFAULT_SHOP) -> DataFrame:
+    """One shop's views per calendar-year week label, in label order."""
     return traffic.shop_views(_views(spark, tables), shop_id, "week")
 
 
 def shop_views_monthly(spark: SparkSession, tables: str, shop_id: int = traffic.DEFAULT_SHOP) -> DataFrame:
+    """One shop's views per month, in label order."""
     return traffic.shop_views(_views(spark, tables), shop_id, "month")
 
 
 def shop_views_iso_weekly(spark: SparkSession, tables: str, shop_id: int = traffic.DEFAULT_SHOP) -> DataFrame:
+    """One shop's views per ISO week, in label order."""
     return traffic.shop_views(_views(spark, tables), shop_id, "iso_week")
 
 
@@ -342,6 +369,7 @@ FROM ({SHOP_VIEWS_MONTHLY_SQL})
 
 
 def view_series(spark: SparkSession, tables: str, shop_id: int = traffic.DEFAULT_SHOP) -> DataFrame:
+    """One shop's monthly views as two aligned arrays for a chart."""
     return series.view_series(_views(spark, tables), shop_id)
 
 
@@ -354,6 +382,7 @@ FROM ({SHOP_VIEWS_MONTHLY_SQL})
 
 
 def view_summary(spark: SparkSession, tables: str, shop_id: int = traffic.DEFAULT_SHOP) -> DataFrame:
+    """Trough, peak and mean of one shop's monthly views."""
     return series.view_summary(_views(spark, tables), shop_id)
 
 
@@ -372,14 +401,17 @@ MONTHLY_VIEWS_ALL_SHOPS_SQL = _views_all_shops_sql("strftime(d, '%Y-%m')")
 
 
 def daily_views_all_shops(spark: SparkSession, tables: str) -> DataFrame:
+    """Views of every shop per day."""
     return activity.views_all_shops(_views(spark, tables), "day")
 
 
 def weekly_views_all_shops(spark: SparkSession, tables: str) -> DataFrame:
+    """Views of every shop per calendar-year week label."""
     return activity.views_all_shops(_views(spark, tables), "week")
 
 
 def monthly_views_all_shops(spark: SparkSession, tables: str) -> DataFrame:
+    """Views of every shop per month."""
     return activity.views_all_shops(_views(spark, tables), "month")
 
 
@@ -393,6 +425,7 @@ FROM ({MONTHLY_VIEWS_ALL_SHOPS_SQL}) GROUP BY shop_id
 
 
 def view_summary_all_shops(spark: SparkSession, tables: str) -> DataFrame:
+    """Trough, peak, mean and month count of every shop's monthly views."""
     return series.view_summary_all_shops(_views(spark, tables))
 
 
@@ -403,6 +436,7 @@ FROM user_pay WHERE shop_id IS NOT NULL AND time_stamp IS NOT NULL GROUP BY 1, 2
 
 
 def monthly_payments_all_shops(spark: SparkSession, tables: str) -> DataFrame:
+    """Payments of every shop per month."""
     return activity.monthly_payments_all_shops(_pays(spark, tables))
 
 
@@ -417,6 +451,7 @@ LEFT JOIN (SELECT shop_id, CAST(time_stamp AS DATE) AS day, count(*) AS view_cou
 
 
 def shop_daily_pay_vs_view(spark: SparkSession, tables: str) -> DataFrame:
+    """Payments and views of each shop on each day it has payments."""
     return traffic.shop_daily_pay_vs_view(_pays(spark, tables), _views(spark, tables))
 
 
@@ -431,6 +466,7 @@ GROUP BY 1, 2
 
 
 def city_daily_payments(spark: SparkSession, tables: str) -> DataFrame:
+    """Payments of known shops per city code and day."""
     return traffic.city_daily_payments(_shops(spark, tables), _pays(spark, tables), _codes(spark, tables))
 
 
@@ -444,6 +480,7 @@ FROM user_view v WHERE shop_id IS NOT NULL AND shop_id NOT IN (SELECT shop_id FR
 
 
 def orphan_fact_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Shop ids named by payments or views but missing from the dimension."""
     return quality.orphan_fact_report(_pays(spark, tables), _views(spark, tables), _shops(spark, tables))
 
 
@@ -464,10 +501,12 @@ FACT_QUALITY_REPORT_SQL = _quality_sql("user_pay") + "UNION ALL" + _quality_sql(
 
 
 def fact_quality_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Nulls, repeats, unknown shops and out-of-span times of both fact tables."""
     return quality.fact_quality_report(_pays(spark, tables), _views(spark, tables), _shops(spark, tables))
 
 
 def approx_distinct_payers_per_shop(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct paying users per shop from a mergeable sketch."""
     return sketches.approx_distinct_payers_per_shop(_pays(spark, tables))
 
 
@@ -478,6 +517,7 @@ FROM user_pay WHERE shop_id IS NOT NULL AND time_stamp IS NOT NULL
 
 
 def payment_messages(spark: SparkSession, tables: str) -> DataFrame:
+    """The payment table as keyed topic messages."""
     return messages.payment_messages(_pays(spark, tables))
 
 
@@ -494,6 +534,7 @@ FULL OUTER JOIN (SELECT shop_id, strftime(time_stamp, '%Y-%m') AS month, count(*
 
 
 def shop_conversion_rate(spark: SparkSession, tables: str) -> DataFrame:
+    """Payments, views and payments per view for each shop and month."""
     return engagement.shop_conversion_rate(_pays(spark, tables), _views(spark, tables))
 
 
@@ -508,6 +549,7 @@ GROUP BY 1, 2
 
 
 def hourly_payment_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Payments of known shops per city code and hour of day."""
     return engagement.hourly_payment_profile(_shops(spark, tables), _pays(spark, tables), _codes(spark, tables))
 
 
@@ -521,4 +563,5 @@ GROUP BY shop_id
 
 
 def repeat_payer_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Payers, payers on two or more days, and their share per shop."""
     return engagement.repeat_payer_share(_pays(spark, tables))

@@ -8,6 +8,7 @@ returns the resulting store or table as a DataFrame.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.functions.codes import CITY_SCOPE, SHOP_SCOPE
 from shoplens.session import run_folder
 from shoplens.sources import messages as topic
-from shoplens.streaming.counters import start_trade_counters
+from shoplens.streaming.counters import skipped_messages, start_trade_counters
 from shoplens.streaming.landing import start_payment_landing
 from shoplens.streaming.ranking import start_live_top_shops
 from shoplens.streaming.source import CATCH_UP_TRIGGER, read_topic_folder
@@ -25,6 +26,7 @@ from shoplens.streaming.stores import CounterTable, RankingTable
 from shoplens.tables import read_table
 
 _WS = "(' ' || chr(9) || chr(12288))"
+log = logging.getLogger("shoplens.streams")
 
 
 def message_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -106,10 +108,12 @@ FROM user_pay WHERE shop_id IS NOT NULL AND time_stamp IS NOT NULL
 
 
 def parse_payment_messages(spark: SparkSession, tables: str) -> DataFrame:
+    """Readable payment messages with shop id, event time and user id."""
     return topic.parse_payment_messages(read_table(spark, tables, "pay_messages"))
 
 
 def skipped_message_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Messages seen, parsed and skipped for an unreadable shop id."""
     return topic.message_report(read_table(spark, tables, "pay_messages"))
 
 
@@ -146,18 +150,23 @@ def run_trade_counters(
         trigger=trigger or CATCH_UP_TRIGGER,
     )
     run_until_caught_up(query)
+    seen = skipped_messages(query)
+    log.info("trade counters: %d messages, %d skipped for an unreadable shop id", seen["messages"], seen["skipped"])
     return store
 
 
 def stream_trade_counters(spark: SparkSession, tables: str) -> DataFrame:
+    """Running payment counters per shop and per city code from the topic."""
     return run_trade_counters(spark, tables).totals().select("scope", "counter_key", "total")
 
 
 def stream_shop_counters(spark: SparkSession, tables: str) -> DataFrame:
+    """Running payment counter per shop from the topic."""
     return run_trade_counters(spark, tables, scopes=(SHOP_SCOPE,)).totals().select("counter_key", "total")
 
 
 def stream_city_counters(spark: SparkSession, tables: str) -> DataFrame:
+    """Running payment counter per city code from the topic."""
     return run_trade_counters(spark, tables, scopes=(CITY_SCOPE,)).totals().select("counter_key", "total")
 
 

@@ -29,9 +29,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(app_name: str = "shoplens", master: str | None = None, conf: dict | None = None) -> SparkSession:
-    """A session with :data:`RECOMMENDED_CONF` applied, plus ``conf`` on top."""
-    builder = SparkSession.builder.appName(app_name)
+def build_session(
+    app_name: str = "shoplens", master: str | None = None, conf: dict | None = None, ui: bool = False
+) -> SparkSession:
+    """A session with :data:`RECOMMENDED_CONF` applied, plus ``conf`` on top.
+
+    The web UI stays off unless ``ui`` is set; batch jobs report through
+    their results and the event log.
+    """
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", str(ui).lower())
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():

@@ -145,3 +145,13 @@ def test_published_messages_replay_each_key_in_table_order(spark, tmp_path):
         "r",
     )
     assert per_key(published, ["position.f", "position.r"]) == per_key(expected_rows, ["r"])
+
+
+def test_compaction_keeps_the_latest_totals(spark, tmp_path):
+    store = CounterTable(spark, str(tmp_path / "store"))
+    schema = "scope string, counter_key string, total long"
+    store.write_batch(spark.createDataFrame([("shop", "Trade<1>", 3), ("shop", "Trade<2>", 1)], schema), 0)
+    store.write_batch(spark.createDataFrame([("shop", "Trade<1>", 5)], schema), 1)
+    store.write_batch(spark.createDataFrame([("shop", "Trade<2>", 9)], schema), 2)
+    snap = store.compact(1, str(tmp_path / "snapshot"))
+    assert as_dict(snap) == {("shop", "Trade<1>"): 5, ("shop", "Trade<2>"): 1}
