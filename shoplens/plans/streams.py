@@ -21,9 +21,9 @@ from shoplens.sources import messages as topic
 from shoplens.streaming.counters import skipped_messages, start_trade_counters
 from shoplens.streaming.landing import start_payment_landing
 from shoplens.streaming.ranking import start_live_top_shops
-from shoplens.streaming.source import CATCH_UP_TRIGGER, read_topic_folder
+from shoplens.streaming.source import CATCH_UP_TRIGGER, read_topic_table
 from shoplens.streaming.stores import CounterTable, RankingTable
-from shoplens.tables import read_table
+from shoplens.tables import read_table, table_path
 
 _WS = "(' ' || chr(9) || chr(12288))"
 log = logging.getLogger("shoplens.streams")
@@ -31,7 +31,7 @@ log = logging.getLogger("shoplens.streams")
 
 def message_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The ``pay_messages`` table of a table folder, read as a stream."""
-    return read_topic_folder(spark, tables, glob="pay_messages.parquet")
+    return read_topic_table(spark, table_path(tables, "pay_messages"))
 
 
 def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:

@@ -27,6 +27,21 @@ def read_topic_folder(spark: SparkSession, folder: str, glob: str | None = None,
     return reader.parquet(folder)
 
 
+def read_topic_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A message table, one Parquet file or a folder of files, read as a stream.
+
+    A folder is watched for new files; a single file is read through its
+    parent folder restricted to that file name.
+    """
+    path = path.rstrip("/")
+    files = spark.read.parquet(path).inputFiles()
+    name = path.rsplit("/", 1)[-1]
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        parent = path.rsplit("/", 1)[0] if "/" in path else "."
+        return read_topic_folder(spark, parent, glob=name, max_files_per_trigger=max_files_per_trigger)
+    return read_topic_folder(spark, path, max_files_per_trigger=max_files_per_trigger)
+
+
 def read_kafka_topic(spark: SparkSession, servers: str, topic: str = TOPIC,
                      starting_offsets: str = "latest", options: dict | None = None) -> DataFrame:
     """Messages of a Kafka topic in the same shape as :func:`read_topic_folder`.

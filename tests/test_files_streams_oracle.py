@@ -48,3 +48,21 @@ def test_stream_job_matches_sql(spark, folder, name, ordered):
     tables = data_dir(folder)
     df = getattr(streams, name)(spark, tables)
     assert_same(df, duck(tables), getattr(streams, f"{name.upper()}_SQL"), ordered=ordered)
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark, tmp_path_factory):
+    """The sf0.01 tables rewritten as Spark folders of several part files."""
+    from shoplens.tables import read_table
+
+    out = tmp_path_factory.mktemp("folder_tables")
+    for name in ("pay_messages", "shop_info", "city_codes", "opening_totals", "user_pay"):
+        read_table(spark, data_dir("sf0.01"), name).repartition(3).write.parquet(str(out / f"{name}.parquet"))
+    return str(out)
+
+
+@pytest.mark.parametrize("name", ["stream_trade_counters", "upsert_counter_store", "land_payment_stream", "live_top_shops"])
+def test_stream_jobs_read_tables_stored_as_folders(spark, folder_tables, name):
+    df = getattr(streams, name)(spark, folder_tables)
+    assert df.count() > 0
+    assert_same(df, duck(folder_tables), getattr(streams, f"{name.upper()}_SQL"), ordered=name == "live_top_shops")
