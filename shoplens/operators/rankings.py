@@ -128,7 +128,9 @@ def category_popularity_by_price(shops: DataFrame, k: int = 10) -> DataFrame:
         F.avg("score").alias("_score"), F.avg("per_pay").alias("avg_pay"), F.max("per_pay").alias("_max")
     )
     scored = stats.select(
-        "cate_2_name", category_popularity(F.col("_score"), F.col("avg_pay"), F.col("_max")).alias("popularity"), "avg_pay"
+        "cate_2_name",
+        category_popularity(F.col("_score"), F.col("avg_pay"), F.col("_max")).alias("popularity"),
+        "avg_pay",
     )
     return top_k(scored, k, F.desc_nulls_last("popularity"), F.asc_nulls_last("cate_2_name"))
 

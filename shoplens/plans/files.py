@@ -26,24 +26,29 @@ from shoplens.tables import SHOP_COLUMNS, read_table
 EVENT_COLUMNS = ["user_id", "shop_id", "time_stamp"]
 
 
-def warehouse_for(spark: SparkSession, job: str) -> Warehouse:
-    """A fresh warehouse database for one run of ``job`` under the shared folder."""
+def warehouse_for(spark: SparkSession, job: str, warehouse: Warehouse | None = None) -> Warehouse:
+    """``warehouse`` if given, else a fresh warehouse database for one run of ``job`` under the shared folder."""
+    if warehouse is not None:
+        return warehouse
     return Warehouse(spark, run_folder(spark, job), database=f"shop_dw_{uuid.uuid4().hex[:10]}")
 
 
-def ingest_shop_file(spark: SparkSession, tables: str) -> DataFrame:
+def ingest_shop_file(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Typed shop rows of the shop file; rejected lines quarantined with a reason."""
     parsed = lines.parse_shop_lines(read_table(spark, tables, "shop_lines"))
-    wh = warehouse_for(spark, "ingest_shop_file")
+    wh = warehouse_for(spark, "ingest_shop_file", warehouse)
     return wh.load_parsed(parsed, "shop_info", ["file_name", "line_no", *SHOP_COLUMNS], quarantine="shop_info_rejected")
 
 
-def ingest_shop_file_narrow(spark: SparkSession, tables: str) -> DataFrame:
+def ingest_shop_file_narrow(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Shop id, city and required spend per head of the shop file; rejects counted in quarantine."""
     parsed = lines.parse_shop_lines_narrow(read_table(spark, tables, "shop_lines"))
-    wh = warehouse_for(spark, "ingest_shop_file_narrow")
+    wh = warehouse_for(spark, "ingest_shop_file_narrow", warehouse)
     return wh.load_parsed(
-        parsed, "shop_spend", ["file_name", "line_no", "shop_id", "city_name", "per_pay"], quarantine="shop_spend_rejected"
+        parsed,
+        "shop_spend",
+        ["file_name", "line_no", "shop_id", "city_name", "per_pay"],
+        quarantine="shop_spend_rejected",
     )
 
 
@@ -126,18 +131,18 @@ LOAD_VIEW_FILE_OVERWRITE_SQL = (
 )
 
 
-def ingest_pay_file(spark: SparkSession, tables: str) -> DataFrame:
+def ingest_pay_file(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Typed payments of the payment files, every line validated, rejects quarantined."""
     parsed = lines.parse_event_lines(read_table(spark, tables, "pay_lines"))
-    wh = warehouse_for(spark, "ingest_pay_file")
+    wh = warehouse_for(spark, "ingest_pay_file", warehouse)
     columns = ["file_name", "line_no", "user_id", "shop_id", "time_stamp", "day"]
     return wh.load_parsed(parsed, "user_pay_lines", columns, quarantine="user_pay_rejected")
 
 
-def ingest_view_file(spark: SparkSession, tables: str) -> DataFrame:
+def ingest_view_file(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Shop and day of each accepted view line; the user field is never parsed."""
     parsed = lines.parse_event_lines(read_table(spark, tables, "view_lines"), parse_user=False)
-    wh = warehouse_for(spark, "ingest_view_file")
+    wh = warehouse_for(spark, "ingest_view_file", warehouse)
     columns = ["file_name", "line_no", "shop_id", "day"]
     return wh.load_parsed(parsed, "user_view_days", columns, quarantine="user_view_rejected")
 
@@ -149,18 +154,20 @@ def load_event_file(wh: Warehouse, table: str, delivered: DataFrame) -> DataFram
     again leaves the same rows.
     """
     parsed = lines.parse_event_lines(delivered)
-    return wh.load_parsed(parsed, table, EVENT_COLUMNS, quarantine=f"{table}_rejected", cluster_by=["shop_id", "time_stamp"])
+    return wh.load_parsed(
+        parsed, table, EVENT_COLUMNS, quarantine=f"{table}_rejected", cluster_by=["shop_id", "time_stamp"]
+    )
 
 
-def load_pay_file_overwrite(spark: SparkSession, tables: str) -> DataFrame:
+def load_pay_file_overwrite(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the warehouse payment table with the accepted lines of the payment files."""
-    wh = warehouse_for(spark, "load_pay_file_overwrite")
+    wh = warehouse_for(spark, "load_pay_file_overwrite", warehouse)
     return load_event_file(wh, "user_pay", read_table(spark, tables, "pay_lines"))
 
 
-def load_view_file_overwrite(spark: SparkSession, tables: str) -> DataFrame:
+def load_view_file_overwrite(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the warehouse view table with the accepted lines of the view files."""
-    wh = warehouse_for(spark, "load_view_file_overwrite")
+    wh = warehouse_for(spark, "load_view_file_overwrite", warehouse)
     return load_event_file(wh, "user_view", read_table(spark, tables, "view_lines"))
 
 
@@ -170,14 +177,16 @@ FROM shop_info
 """
 
 
-def import_shop_table(spark: SparkSession, tables: str, num_partitions: int = 8) -> DataFrame:
+def import_shop_table(
+    spark: SparkSession, tables: str, num_partitions: int = 8, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Import the relational shop table into staging, reading ranges of shop_id in parallel.
 
     The exported ``shop_info`` table stands for the database; with a JDBC
     URL use :func:`shoplens.sources.relational.read_jdbc_in_ranges` instead.
     """
     source = read_table(spark, tables, "shop_info").select(*SHOP_COLUMNS)
-    wh = warehouse_for(spark, "import_shop_table")
+    wh = warehouse_for(spark, "import_shop_table", warehouse)
     return wh.replace("shop_staging", read_in_ranges(source, "shop_id", num_partitions))
 
 
@@ -194,9 +203,9 @@ def rebuild_shops_from_staging(wh: Warehouse, staged: DataFrame) -> DataFrame:
     return wh.replace("shop_info", shops.clean_staged_shops(staged))
 
 
-def clean_staged_shops(spark: SparkSession, tables: str) -> DataFrame:
+def clean_staged_shops(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild the shop table from staging without single quotes; staging is left as it is."""
-    wh = warehouse_for(spark, "clean_staged_shops")
+    wh = warehouse_for(spark, "clean_staged_shops", warehouse)
     return rebuild_shops_from_staging(wh, read_table(spark, tables, "shop_staged"))
 
 
@@ -205,9 +214,9 @@ SELECT replace(city_name, '''', '') AS city_name, sum(per_pay) AS pay FROM shop_
 """
 
 
-def city_spend_from_staged(spark: SparkSession, tables: str) -> DataFrame:
+def city_spend_from_staged(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The warehouse report chain: rebuild the shop table from staging, then sum spend by city."""
-    wh = warehouse_for(spark, "city_spend_from_staged")
+    wh = warehouse_for(spark, "city_spend_from_staged", warehouse)
     cleaned = rebuild_shops_from_staging(wh, read_table(spark, tables, "shop_staged"))
     return rankings.city_spend(cleaned, trim=False)
 
@@ -236,14 +245,14 @@ def revenue_reports(dim: DataFrame, pays: DataFrame, k_revenue: int = 10, k_popu
     return out
 
 
-def revenue_report_from_files(spark: SparkSession, tables: str) -> DataFrame:
+def revenue_report_from_files(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The batch ranking job from delivered shop and payment files.
 
     The shop file is parsed with missing measures as 0, and its first line
     per shop id becomes the shop table, written once and read by all three
     reports.
     """
-    wh = warehouse_for(spark, "revenue_report_from_files")
+    wh = warehouse_for(spark, "revenue_report_from_files", warehouse)
     shop_parsed = lines.parse_shop_lines(read_table(spark, tables, "shop_lines"), missing="zero")
     shop_rows = wh.load_parsed(
         shop_parsed, "shop_lines_accepted", ["file_name", "line_no", *SHOP_COLUMNS], quarantine="shop_info_rejected"
@@ -253,9 +262,11 @@ def revenue_report_from_files(spark: SparkSession, tables: str) -> DataFrame:
     return revenue_reports(dim, pays)
 
 
-def top_viewed_from_files(spark: SparkSession, tables: str, k: int = 50) -> DataFrame:
+def top_viewed_from_files(
+    spark: SparkSession, tables: str, k: int = 50, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The top-viewed job from delivered shop and view files."""
-    wh = warehouse_for(spark, "top_viewed_from_files")
+    wh = warehouse_for(spark, "top_viewed_from_files", warehouse)
     shop_rows = wh.load_parsed(
         lines.parse_shop_lines_narrow(read_table(spark, tables, "shop_lines")),
         "shop_spend",

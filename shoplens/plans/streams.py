@@ -29,7 +29,7 @@ _WS = "(' ' || chr(9) || chr(12288))"
 log = logging.getLogger("shoplens.streams")
 
 
-def message_stream(spark: SparkSession, tables: str) -> DataFrame:
+def _message_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The ``pay_messages`` table of a table folder, read as a stream."""
     return read_topic_table(spark, table_path(tables, "pay_messages"))
 
@@ -141,7 +141,7 @@ def run_trade_counters(
     shops = read_table(spark, tables, "shop_info") if CITY_SCOPE in scopes else None
     codes = read_table(spark, tables, "city_codes") if CITY_SCOPE in scopes else None
     query = start_trade_counters(
-        message_stream(spark, tables),
+        _message_stream(spark, tables),
         store,
         folder + "/checkpoint",
         shops=shops,
@@ -179,7 +179,7 @@ def land_payment_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Readable messages appended to a payment table, exactly once."""
     folder = run_folder(spark, "land_payment_stream")
     query = start_payment_landing(
-        message_stream(spark, tables), folder + "/user_pay", folder + "/checkpoint", trigger=CATCH_UP_TRIGGER
+        _message_stream(spark, tables), folder + "/user_pay", folder + "/checkpoint", trigger=CATCH_UP_TRIGGER
     )
     run_until_caught_up(query)
     return spark.read.parquet(folder + "/user_pay").select("partition", "offset", "user_id", "shop_id", "time_stamp")
@@ -189,6 +189,8 @@ def live_top_shops(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """The live top-k ranking after the topic has been read."""
     folder = run_folder(spark, "live_top_shops")
     ranking = RankingTable(spark, folder + "/ranking", k=k)
-    query = start_live_top_shops(message_stream(spark, tables), ranking, folder + "/checkpoint", trigger=CATCH_UP_TRIGGER)
+    query = start_live_top_shops(
+        _message_stream(spark, tables), ranking, folder + "/checkpoint", trigger=CATCH_UP_TRIGGER
+    )
     run_until_caught_up(query)
     return ranking.current()

@@ -16,7 +16,9 @@ def landed_rows(messages: DataFrame) -> DataFrame:
     return parsed.select("partition", "offset", "user_id", "shop_id", F.col("event_time").alias("time_stamp"))
 
 
-def start_payment_landing(messages: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_payment_landing(
+    messages: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Append landed rows to the Parquet table at ``table``.
 
     The file sink records each batch's files in a log inside the table

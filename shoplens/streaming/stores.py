@@ -197,5 +197,7 @@ class KeyValueCounterSink:
         if self.opening is not None:
             opening = self.opening.select("counter_key", F.col("total").cast("decimal(38,0)").alias("_open"))
             total = F.coalesce(F.col("_open"), F.lit(0).cast("decimal(38,0)")) + F.col("total")
-            changed = changed.join(opening, "counter_key", "left").select("counter_key", total.cast("string").alias("total"))
+            changed = changed.join(opening, "counter_key", "left").select(
+                "counter_key", total.cast("string").alias("total")
+            )
         self._send(changed)
