@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.tables import EVENT_SCHEMA, SHOP_SCHEMA
+
 
 log = logging.getLogger("shoplens.warehouse")
 
@@ -46,6 +48,13 @@ class Warehouse:
             f"LOCATION '{self.root}/{table}/empty'"
         )
 
+    def create_shop_tables(self) -> None:
+        """Create the three warehouse tables, empty, if they are missing:
+        ``shop_info``, ``user_pay`` and ``user_view`` with their fixed schemas."""
+        self.create_table("shop_info", SHOP_SCHEMA)
+        self.create_table("user_pay", EVENT_SCHEMA)
+        self.create_table("user_view", EVENT_SCHEMA)
+
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 

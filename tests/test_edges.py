@@ -217,3 +217,13 @@ def test_shop_json_matches_the_table_on_generated_data(spark, folder):
              for r in read_table(spark, data_dir(folder), "shop_info").collect()}
     served = {r.shop_id: json.loads(r.json) for r in reports.shop_list_json(spark, data_dir(folder)).collect()}
     assert served == table
+
+
+def test_warehouse_tables_are_created_empty_with_fixed_schemas(spark, tmp_path):
+    from shoplens.tables import EVENT_SCHEMA, SHOP_SCHEMA
+
+    wh = Warehouse(spark, str(tmp_path / "wh"), database="created_dw")
+    wh.create_shop_tables()
+    wh.create_shop_tables()
+    assert wh.read("shop_info").schema == SHOP_SCHEMA and wh.read("shop_info").count() == 0
+    assert wh.read("user_pay").schema == EVENT_SCHEMA and wh.read("user_view").count() == 0
