@@ -57,7 +57,7 @@ class CounterTable:
         changed = batch.select(*self.key_columns, "total")
         if self.opening is None:
             return changed
-        opening = self.opening.select("counter_key", F.col("total").cast("decimal(38,0)").alias("_open"))
+        opening = self.opening.select("counter_key", F.col("total").try_cast("decimal(38,0)").alias("_open"))
         joined = changed.join(opening, "counter_key", "left")
         total = (F.coalesce(F.col("_open"), F.lit(0).cast("decimal(38,0)")) + F.col("total")).cast("string")
         return joined.select("counter_key", total.alias("total"))
@@ -195,7 +195,7 @@ class KeyValueCounterSink:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("counter_key", "total")
         if self.opening is not None:
-            opening = self.opening.select("counter_key", F.col("total").cast("decimal(38,0)").alias("_open"))
+            opening = self.opening.select("counter_key", F.col("total").try_cast("decimal(38,0)").alias("_open"))
             total = F.coalesce(F.col("_open"), F.lit(0).cast("decimal(38,0)")) + F.col("total")
             changed = changed.join(opening, "counter_key", "left").select(
                 "counter_key", total.cast("string").alias("total")
