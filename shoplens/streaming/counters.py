@@ -28,6 +28,9 @@ from shoplens.streaming.source import LIVE_TRIGGER
 from shoplens.streaming.stores import CounterTable
 
 PARSE_METRICS = "payment_message_parsing"
+# Largest shop-to-city map (rows) broadcast to the stream's tasks: about
+# 40 bytes a row once hashed, so 2M rows stay under 100 MB per executor.
+BROADCAST_MAP_ROWS = 2_000_000
 
 
 def observed_messages(messages: DataFrame) -> DataFrame:
@@ -41,11 +44,23 @@ def observed_messages(messages: DataFrame) -> DataFrame:
     ).where(F.col("shop_id").isNotNull())
 
 
+def shop_code_map(shops: DataFrame, city_codes: DataFrame, broadcast_rows: int = BROADCAST_MAP_ROWS) -> DataFrame:
+    """``shop_id, city_code`` of shops with a code, for the stream-static join.
+
+    Micro-batches are planned without adaptive execution, so the map's size
+    is checked here, once, when the stream is defined: it is broadcast when
+    it has at most ``broadcast_rows`` rows and otherwise joined by shuffle.
+    """
+    codes = shop_city_codes(shops, city_codes).where(F.col("city_code").isNotNull()).select("shop_id", "city_code")
+    return F.broadcast(codes) if codes.count() <= broadcast_rows else codes
+
+
 def counter_updates(
     messages: DataFrame,
     shops: DataFrame | None = None,
     city_codes: DataFrame | None = None,
     scopes: Sequence[str] = (SHOP_SCOPE, CITY_SCOPE),
+    broadcast_rows: int = BROADCAST_MAP_ROWS,
 ) -> DataFrame:
     """Streaming ``scope, counter_key, total``: running count per counter.
 
@@ -58,8 +73,7 @@ def counter_updates(
     if CITY_SCOPE in scopes:
         if shops is None or city_codes is None:
             raise ValueError("city counters need shops and city_codes")
-        codes = shop_city_codes(shops, city_codes).where(F.col("city_code").isNotNull()).select("shop_id", "city_code")
-        parsed = parsed.join(codes, "shop_id", "left")
+        parsed = parsed.join(shop_code_map(shops, city_codes, broadcast_rows), "shop_id", "left")
         city_row = F.struct(F.lit(CITY_SCOPE).alias("scope"), counter_key(F.col("city_code")).alias("counter_key"))
         rows = [shop_row, city_row] if SHOP_SCOPE in scopes else [city_row]
     else:
