@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.codes import with_city_code
-from shoplens.functions.timefmt import month_label
+from shoplens.functions.timefmt import bucket_label, month_label
 from shoplens.operators.activity import located
 
 
@@ -67,3 +67,18 @@ def repeat_payer_share(pays: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("payers"), F.count(F.when(F.col("days") >= 2, F.lit(1))).alias("repeat_payers")
     )
     return per_shop.withColumn("repeat_share", F.col("repeat_payers") / F.col("payers"))
+
+
+def city_views_by_bucket(
+    shops: DataFrame, views: DataFrame, city_codes: DataFrame, grain: int | str = "week"
+) -> DataFrame:
+    """``city_code, label, view_count``: views of known shops per city code and time bucket.
+
+    Views are counted per shop and bucket first, then joined to the shops'
+    codes and summed, so the join carries one row per shop and bucket.
+    """
+    label = bucket_label(F.to_date("time_stamp"), grain).alias("label")
+    per_shop = located(views).groupBy("shop_id", label).agg(F.count(F.lit(1)).alias("n"))
+    codes = with_city_code(shops.select("shop_id", "city_name"), city_codes).where(F.col("city_code").isNotNull())
+    joined = per_shop.join(codes.select("shop_id", "city_code"), "shop_id")
+    return joined.groupBy("city_code", "label").agg(F.sum("n").alias("view_count"))

@@ -565,3 +565,19 @@ GROUP BY shop_id
 def repeat_payer_share(spark: SparkSession, tables: str) -> DataFrame:
     """Payers, payers on two or more days, and their share per shop."""
     return engagement.repeat_payer_share(_pays(spark, tables))
+
+
+CITY_WEEKLY_VIEWS_SQL = f"""
+SELECT code AS city_code, CAST(year(d) AS VARCHAR) || '-' || CAST(weekofyear(d) AS VARCHAR) AS label,
+       count(*) AS view_count
+FROM (SELECT shop_id, CAST(time_stamp AS DATE) AS d FROM user_view WHERE time_stamp IS NOT NULL) v
+JOIN (SELECT s.shop_id, coalesce(c.city_code, {_S_CITY}) AS code
+      FROM shop_info s LEFT JOIN city_codes c ON c.city_name = {_S_CITY}) k ON k.shop_id = v.shop_id
+WHERE code IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def city_weekly_views(spark: SparkSession, tables: str) -> DataFrame:
+    """Views of known shops per city code and week label, for comparing city traffic."""
+    return engagement.city_views_by_bucket(_shops(spark, tables), _views(spark, tables), _codes(spark, tables), "week")

@@ -47,6 +47,7 @@ CASES = [
     ("shop_conversion_rate", False),
     ("hourly_payment_profile", False),
     ("repeat_payer_share", False),
+    ("city_weekly_views", False),
 ]
 
 SQL_NAMES = {"backfill_trade_counters": "TRADE_COUNTERS_FROM_PAYMENTS_SQL"}
