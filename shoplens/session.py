@@ -29,6 +29,28 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(total_cores: int, largest_shuffle_bytes: int | None = None,
+                target_partition_bytes: int = 256 * 1024**2) -> dict:
+    """Partition settings for a cluster of ``total_cores`` executor cores.
+
+    Shuffles start with enough partitions for every core to take about three
+    waves and for the largest expected shuffle to split into pieces of about
+    ``target_partition_bytes``; adaptive execution then coalesces small
+    shuffles and splits skewed partitions. File splits are sized the same
+    way, so a scan task and a shuffle task hold similar amounts of data and
+    fit executor memory with room to spill.
+    """
+    partitions = 3 * total_cores
+    if largest_shuffle_bytes:
+        partitions = max(partitions, -(-largest_shuffle_bytes // target_partition_bytes))
+    size = f"{target_partition_bytes // 1024**2}m"
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.files.maxPartitionBytes": size,
+    }
+
+
 def build_session(
     app_name: str = "shoplens", master: str | None = None, conf: dict | None = None, ui: bool = False
 ) -> SparkSession:

@@ -227,3 +227,13 @@ def test_warehouse_tables_are_created_empty_with_fixed_schemas(spark, tmp_path):
     wh.create_shop_tables()
     assert wh.read("shop_info").schema == SHOP_SCHEMA and wh.read("shop_info").count() == 0
     assert wh.read("user_pay").schema == EVENT_SCHEMA and wh.read("user_view").count() == 0
+
+
+def test_sizing_grows_with_cores_and_data():
+    from shoplens.session import sizing_conf
+
+    small = sizing_conf(8)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    big = sizing_conf(4000, largest_shuffle_bytes=100 * 1024**4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.files.maxPartitionBytes"] == "256m"
