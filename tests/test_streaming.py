@@ -170,3 +170,22 @@ def test_shop_code_map_is_broadcast_only_under_the_bound(spark, limit, hinted):
     with contextlib.redirect_stdout(out):
         joined.explain(extended=True)
     assert ("ResolvedHint (strategy=broadcast)" in out.getvalue()) == hinted
+
+
+def test_live_one_second_batches_pick_up_new_deliveries(spark, tmp_path):
+    topic, checkpoint = str(tmp_path / "topic"), str(tmp_path / "cp")
+    store = CounterTable(spark, str(tmp_path / "store"))
+    deliver(spark, topic, fx.PAYS[:5])
+    query = start_trade_counters(
+        read_topic_folder(spark, topic), store, checkpoint, shops=fx.shops(spark), city_codes=fx.city_codes(spark)
+    )
+    try:
+        query.processAllAvailable()
+        assert as_dict(store.totals())[("shop", "Trade<1>")] == 3
+        deliver(spark, topic, fx.PAYS[5:], offset=5)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = as_dict(backfill_trade_counters(fx.shops(spark), fx.pays(spark), fx.city_codes(spark)))
+    assert as_dict(store.totals()) == expected
+    assert query.lastProgress is not None
