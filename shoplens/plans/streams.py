@@ -134,7 +134,13 @@ def run_trade_counters(
     with_opening: bool = False,
     trigger: dict | None = None,
 ) -> CounterTable:
-    """Run the counters over the topic until caught up; return the store."""
+    """Run the counters over the topic until caught up; return the store.
+
+    This is the catch-up form, used for backfills and checks: it processes
+    what the topic holds and stops. The standing job is
+    :func:`shoplens.streaming.counters.start_trade_counters` with its default
+    one-second micro-batches.
+    """
     folder = run_folder(spark, "trade_counters")
     opening = read_table(spark, tables, "opening_totals") if with_opening else None
     store = CounterTable(spark, folder + "/store", opening=opening)

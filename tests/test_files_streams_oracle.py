@@ -66,3 +66,46 @@ def test_stream_jobs_read_tables_stored_as_folders(spark, folder_tables, name):
     df = getattr(streams, name)(spark, folder_tables)
     assert df.count() > 0
     assert_same(df, duck(folder_tables), getattr(streams, f"{name.upper()}_SQL"), ordered=name == "live_top_shops")
+
+
+@pytest.fixture(scope="module")
+def five_deliveries(spark, tmp_path_factory):
+    """The sf0.01 topic split into five files, to be read one file per micro-batch."""
+    from shoplens.tables import read_table
+
+    out = tmp_path_factory.mktemp("deliveries")
+    messages = read_table(spark, data_dir("sf0.01"), "pay_messages")
+    messages.repartitionByRange(5, "timestamp", "partition", "offset").write.parquet(str(out / "topic"))
+    return str(out / "topic")
+
+
+def test_counters_over_many_batches_match_sql(spark, five_deliveries, tmp_path):
+    from shoplens.streaming.counters import start_trade_counters
+    from shoplens.streaming.source import CATCH_UP_TRIGGER, read_topic_folder
+    from shoplens.streaming.stores import CounterTable
+    from shoplens.tables import read_table
+
+    tables = data_dir("sf0.01")
+    store = CounterTable(spark, str(tmp_path / "store"))
+    query = start_trade_counters(
+        read_topic_folder(spark, five_deliveries, max_files_per_trigger=1), store, str(tmp_path / "cp"),
+        shops=read_table(spark, tables, "shop_info"), city_codes=read_table(spark, tables, "city_codes"),
+        trigger=CATCH_UP_TRIGGER,
+    )
+    streams.run_until_caught_up(query)
+    assert store.history().select("batch_id").distinct().count() == 5
+    assert_same(store.totals().select("scope", "counter_key", "total"), duck(tables), streams.STREAM_TRADE_COUNTERS_SQL)
+
+
+def test_live_ranking_over_many_batches_matches_sql(spark, five_deliveries, tmp_path):
+    from shoplens.streaming.ranking import start_live_top_shops
+    from shoplens.streaming.source import CATCH_UP_TRIGGER, read_topic_folder
+    from shoplens.streaming.stores import RankingTable
+
+    ranking = RankingTable(spark, str(tmp_path / "ranking"))
+    query = start_live_top_shops(
+        read_topic_folder(spark, five_deliveries, max_files_per_trigger=1), ranking, str(tmp_path / "cp"),
+        trigger=CATCH_UP_TRIGGER,
+    )
+    streams.run_until_caught_up(query)
+    assert_same(ranking.current(), duck(data_dir("sf0.01")), streams.LIVE_TOP_SHOPS_SQL, ordered=False)
