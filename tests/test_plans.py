@@ -61,3 +61,15 @@ def test_facts_are_aggregated_before_the_join(spark):
 def test_view_file_job_parses_only_what_it_needs(spark):
     text = plan(files.shop_views_from_files(spark, data_dir(TABLES)))
     assert "ReadSchema: struct<line:string>" in text
+
+
+def test_without_broadcast_facts_are_still_aggregated_before_the_join(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (reports.orphan_fact_report, reports.top_viewed_shops, reports.city_daily_payments):
+            text = plan(job(spark, data_dir(TABLES)))
+            tree = text.split("\n\n")[0]
+            join_at = tree.index("SortMergeJoin")
+            assert "HashAggregate" in tree[join_at:], job.__name__
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
