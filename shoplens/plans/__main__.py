@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m shoplens.plans JOB TABLES [--out PATH] [--show N]
+    python -m shoplens.plans JOB TABLES [--arg NAME=VALUE ...] [--out PATH] [--show N]
 
 ``TABLES`` is a folder holding ``NAME.parquet`` per table. The result is
 written to ``--out`` as Parquet (replacing it) or printed with ``--show``.
@@ -30,6 +30,15 @@ def jobs() -> dict:
     return found
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    """``name=value`` with integer values as ints."""
+    name, _, value = text.partition("=")
+    try:
+        return name, int(value)
+    except ValueError:
+        return name, value
+
+
 def main(argv: list[str] | None = None) -> None:
     known = jobs()
     parser = argparse.ArgumentParser(prog="python -m shoplens.plans", description=__doc__.split("\n\n")[0])
@@ -37,9 +46,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables", help="folder holding NAME.parquet per table")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    parser.add_argument("--arg", action="append", default=[], metavar="NAME=VALUE",
+                        help="job parameter, for example shop_id=1198 or grain=2; repeatable")
     args = parser.parse_args(argv)
+    params = dict(_parameter(text) for text in args.arg)
+    unknown = set(params) - set(inspect.signature(known[args.job]).parameters)
+    if unknown:
+        parser.error(f"{args.job} takes no parameter {', '.join(sorted(unknown))}")
     spark = build_session(f"shoplens-{args.job}")
-    result = known[args.job](spark, args.tables)
+    result = known[args.job](spark, args.tables, **params)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

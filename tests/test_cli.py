@@ -14,3 +14,10 @@ def test_a_job_writes_its_result(spark, tmp_path):
     out = str(tmp_path / "top")
     main(["top_shops_by_daily_revenue", data_dir("sf0.01"), "--out", out])
     assert spark.read.parquet(out).count() == 10
+
+
+def test_job_parameters_are_passed(spark, tmp_path):
+    out = str(tmp_path / "views")
+    main(["shop_views_from_files", data_dir("sf0.01"), "--arg", "shop_id=1003", "--arg", "grain=1", "--out", out])
+    labels = [r.time_stamp for r in spark.read.parquet(out).collect()]
+    assert labels and all(len(label) == 10 for label in labels)
