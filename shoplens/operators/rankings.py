@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.scoring import category_popularity, shop_popularity
 from shoplens.functions.text import strip_name
-from shoplens.operators.activity import shop_pay_activity, shop_revenue_estimate, shop_view_counts
+from shoplens.operators.activity import shop_event_counts, shop_pay_activity, shop_view_counts
 
 # The four first-tier cities the popularity rankings compare.
 FIRST_TIER_CITIES = ("北京", "上海", "广州", "深圳")
@@ -141,8 +141,10 @@ def category_popularity_by_revenue(shops: DataFrame, pays: DataFrame, k: int = 1
     A shop without payments has revenue 0 and lowers its category's mean;
     ``avg_pay`` stays the mean spend per head.
     """
-    revenue = shop_revenue_estimate(shops, pays)
-    joined = shops.select("shop_id", "cate_2_name", "score", "per_pay").join(revenue, "shop_id")
+    counts = shop_event_counts(pays, "pay_count")
+    joined = shops.select("shop_id", "cate_2_name", "score", "per_pay").join(counts, "shop_id", "left")
+    pay_count = F.coalesce(F.col("pay_count"), F.lit(0).cast("bigint"))
+    joined = joined.withColumn("pay_total", pay_count * F.col("per_pay"))
     stats = joined.groupBy("cate_2_name").agg(
         F.avg("score").alias("_score"),
         F.avg("pay_total").alias("_mean_total"),
