@@ -74,12 +74,3 @@ def parse_number(c: Column | str) -> Column:
     """Decimal number text (no exponent, NaN or infinity) to double; NULL otherwise."""
     c = _col(c)
     return F.when(F.regexp_like(c, F.lit(NUMBER_PATTERN)), c.try_cast("double"))
-
-
-def is_integer_text(c: Column | str, type_name: str = "bigint") -> Column:
-    """True when the text is a decimal integer that fits ``type_name``."""
-    return parse_integer(c, type_name).isNotNull()
-
-
-def is_number_text(c: Column | str) -> Column:
-    return parse_number(c).isNotNull()

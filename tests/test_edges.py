@@ -143,6 +143,7 @@ def test_loading_the_same_file_twice_keeps_one_copy(spark, tmp_path):
         table = wh.load_parsed(parsed, "user_pay", ["user_id", "shop_id", "time_stamp"], quarantine="user_pay_bad")
         assert table.count() == 2
         assert wh.read("user_pay_bad").count() == 1
+        assert [tuple(r) for r in wh.rejection_summary("user_pay_bad").collect()] == [("fewer than 3 fields", 1)]
     assert wh.read("user_pay").columns == ["user_id", "shop_id", "time_stamp"]
 
 
