@@ -54,31 +54,21 @@ def repeat_payer_share(pays: DataFrame) -> DataFrame:
 
     ``payers`` counts distinct known users with a payment; ``repeat_payers``
     those who paid on at least two calendar days; ``repeat_share`` is their
-    ratio. Users are first reduced per (shop, user), so a busy shop is
-    spread over its users before the per-shop count.
+    ratio. Paying on two or more days is the same as the first and last
+    payment days differing, so each (shop, user) needs only its earliest and
+    latest day: one aggregation of fixed-width values, combined map-side,
+    instead of a distinct count of days. A busy shop is spread over its users
+    before the per-shop count.
     """
+    day = F.to_date("time_stamp")
     per_user = (
         located(pays)
         .where(F.col("user_id").isNotNull())
         .groupBy("shop_id", "user_id")
-        .agg(F.count_distinct(F.to_date("time_stamp")).alias("days"))
+        .agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
     )
+    repeat = F.col("first_day") < F.col("last_day")
     per_shop = per_user.groupBy("shop_id").agg(
-        F.count(F.lit(1)).alias("payers"), F.count(F.when(F.col("days") >= 2, F.lit(1))).alias("repeat_payers")
+        F.count(F.lit(1)).alias("payers"), F.count(F.when(repeat, F.lit(1))).alias("repeat_payers")
     )
     return per_shop.withColumn("repeat_share", F.col("repeat_payers") / F.col("payers"))
-
-
-def city_views_by_bucket(
-    shops: DataFrame, views: DataFrame, city_codes: DataFrame, grain: int | str = "week"
-) -> DataFrame:
-    """``city_code, label, view_count``: views of known shops per city code and time bucket.
-
-    Views are counted per shop and bucket first, then joined to the shops'
-    codes and summed, so the join carries one row per shop and bucket.
-    """
-    label = bucket_label(F.to_date("time_stamp"), grain).alias("label")
-    per_shop = located(views).groupBy("shop_id", label).agg(F.count(F.lit(1)).alias("n"))
-    codes = with_city_code(shops.select("shop_id", "city_name"), city_codes).where(F.col("city_code").isNotNull())
-    joined = per_shop.join(codes.select("shop_id", "city_code"), "shop_id")
-    return joined.groupBy("city_code", "label").agg(F.sum("n").alias("view_count"))
