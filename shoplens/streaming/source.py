@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +31,14 @@ def read_topic_folder(spark: SparkSession, folder: str, glob: str | None = None,
 def read_topic_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A message table, one Parquet file or a folder of files, read as a stream.
 
-    A folder is watched for new files; a single file is read through its
-    parent folder restricted to that file name.
+    A folder, empty or not yet created, is watched for new files; a single
+    file is read through its parent folder restricted to that file name.
     """
     path = path.rstrip("/")
-    files = spark.read.parquet(path).inputFiles()
+    try:
+        files = spark.read.schema(MESSAGE_SCHEMA).parquet(path).inputFiles()
+    except AnalysisException:
+        files = []  # not there yet: watch it as a folder
     name = path.rsplit("/", 1)[-1]
     if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
         parent = path.rsplit("/", 1)[0] if "/" in path else "."

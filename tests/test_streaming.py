@@ -189,3 +189,22 @@ def test_live_one_second_batches_pick_up_new_deliveries(spark, tmp_path):
     expected = as_dict(backfill_trade_counters(fx.shops(spark), fx.pays(spark), fx.city_codes(spark)))
     assert as_dict(store.totals()) == expected
     assert query.lastProgress is not None
+
+
+def test_an_empty_topic_folder_is_watched_until_messages_arrive(spark, tmp_path):
+    from shoplens.streaming.source import read_topic_table
+
+    topic = tmp_path / "topic"
+    topic.mkdir()
+    store = CounterTable(spark, str(tmp_path / "store"))
+    query = start_trade_counters(
+        read_topic_table(spark, str(topic)), store, str(tmp_path / "cp"), scopes=("shop",)
+    )
+    try:
+        query.processAllAvailable()
+        assert store.totals().count() == 0
+        deliver(spark, str(topic), fx.PAYS)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert as_dict(store.totals())[("shop", "Trade<1>")] == 3
