@@ -238,3 +238,12 @@ def test_sizing_grows_with_cores_and_data():
     big = sizing_conf(4000, largest_shuffle_bytes=100 * 1024**4)
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     assert big["spark.sql.files.maxPartitionBytes"] == "256m"
+
+
+def test_range_import_of_empty_and_all_null_keys(spark):
+    empty = spark.createDataFrame([], "shop_id bigint, v string")
+    assert relational.read_in_ranges(empty, "shop_id", 4).count() == 0
+    nulls = spark.createDataFrame([(None, "a"), (None, "b")], "shop_id bigint, v string")
+    assert relational.read_in_ranges(nulls, "shop_id", 4).count() == 2
+    one = spark.createDataFrame([(7, "a"), (7, "b"), (None, "c")], "shop_id bigint, v string")
+    assert relational.read_in_ranges(one, "shop_id", 4).count() == 3
