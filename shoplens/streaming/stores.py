@@ -7,7 +7,8 @@ folder if it exists: writing a batch twice leaves the same store. Readers
 take, per key, the row of the highest batch id.
 
 Stores grow by one small folder per batch that changed anything;
-:meth:`CounterTable.compact` folds them into one snapshot.
+:meth:`CounterTable.compact` folds them into a snapshot that readers start
+from, so reading cost stays bounded by the batches since the last snapshot.
 """
 
 from __future__ import annotations
@@ -72,17 +73,60 @@ class CounterTable:
         except AnalysisException:
             return self.spark.createDataFrame([], self._schema())
 
+    def _snapshot_root(self) -> str:
+        return f"{self.path}_snapshots"
+
+    def _latest_snapshot(self) -> tuple[int | None, DataFrame | None]:
+        schema = T.StructType(
+            [f for f in self._schema().fields if f.name != "batch_id"] + [T.StructField("upto", T.LongType())]
+        )
+        try:
+            snapshots = self.spark.read.schema(schema).parquet(self._snapshot_root())
+        except AnalysisException:
+            return None, None
+        upto = snapshots.agg(F.max("upto")).first()[0]
+        if upto is None:
+            return None, None
+        return upto, snapshots.where(F.col("upto") == upto).drop("upto")
+
     def totals(self) -> DataFrame:
-        """Current total per key: the value of its latest batch."""
+        """Current total per key: the value of its latest batch.
+
+        Reading starts from the latest snapshot written by :meth:`compact`
+        and adds only the batches after it (their folders are pruned by
+        batch id, so older batch files are not read).
+        """
+        upto, snapshot = self._latest_snapshot()
+        history = self.history()
+        if upto is not None:
+            history = history.where(F.col("batch_id") > upto).unionByName(
+                snapshot.withColumn("batch_id", F.lit(upto).cast("long"))
+            )
         latest = F.max_by(F.col("total"), F.col("batch_id")).alias("total")
-        return self.history().groupBy(*self.key_columns).agg(latest)
-
-    def compact(self, upto_batch: int, snapshot: str) -> DataFrame:
-        """Write the totals as of ``upto_batch`` to ``snapshot`` (a new folder) and return them."""
-        history = self.history().where(F.col("batch_id") <= upto_batch)
+        return history.groupBy(*self.key_columns).agg(latest)
+
+    def compact(self, upto_batch: int) -> DataFrame:
+        """Fold every batch up to ``upto_batch`` into a snapshot that readers start from.
+
+        Pass a batch the stream has committed. The snapshot is written once
+        per ``upto_batch`` into a folder beside the store; the batch folders
+        it covers are no longer read and may be removed by the store's owner.
+        """
+        totals_then = self.totals_as_of(upto_batch)
+        target = f"{self._snapshot_root()}/upto={upto_batch}"
+        totals_then.write.mode("ignore").parquet(target)
+        return self.spark.read.parquet(target)
+
+    def totals_as_of(self, batch_id: int) -> DataFrame:
+        """Totals as they stood after ``batch_id``."""
+        upto, snapshot = self._latest_snapshot()
+        history = self.history().where(F.col("batch_id") <= batch_id)
+        if upto is not None and upto <= batch_id:
+            history = history.where(F.col("batch_id") > upto).unionByName(
+                snapshot.withColumn("batch_id", F.lit(upto).cast("long"))
+            )
         latest = F.max_by(F.col("total"), F.col("batch_id")).alias("total")
-        history.groupBy(*self.key_columns).agg(latest).write.mode("errorifexists").parquet(snapshot)
-        return self.spark.read.parquet(snapshot)
+        return history.groupBy(*self.key_columns).agg(latest)
 
 
 class RankingTable:

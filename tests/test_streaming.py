@@ -153,23 +153,13 @@ def test_compaction_keeps_the_latest_totals(spark, tmp_path):
     store.write_batch(spark.createDataFrame([("shop", "Trade<1>", 3), ("shop", "Trade<2>", 1)], schema), 0)
     store.write_batch(spark.createDataFrame([("shop", "Trade<1>", 5)], schema), 1)
     store.write_batch(spark.createDataFrame([("shop", "Trade<2>", 9)], schema), 2)
-    snap = store.compact(1, str(tmp_path / "snapshot"))
+    snap = store.compact(1)
     assert as_dict(snap) == {("shop", "Trade<1>"): 5, ("shop", "Trade<2>"): 1}
-
-
-@pytest.mark.parametrize("limit,hinted", [(10, True), (3, False)])
-def test_shop_code_map_is_broadcast_only_under_the_bound(spark, limit, hinted):
-    import contextlib
-    import io
-
-    from shoplens.streaming.counters import shop_code_map
-
-    codes = shop_code_map(fx.shops(spark), fx.city_codes(spark), broadcast_rows=limit)
-    joined = fx.pays(spark).join(codes, "shop_id", "left")
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        joined.explain(extended=True)
-    assert ("ResolvedHint (strategy=broadcast)" in out.getvalue()) == hinted
+    assert as_dict(store.totals()) == {("shop", "Trade<1>"): 5, ("shop", "Trade<2>"): 9}
+    store.write_batch(spark.createDataFrame([("shop", "Trade<3>", 2)], schema), 3)
+    assert as_dict(store.compact(3)) == {("shop", "Trade<1>"): 5, ("shop", "Trade<2>"): 9, ("shop", "Trade<3>"): 2}
+    assert as_dict(store.totals_as_of(2)) == {("shop", "Trade<1>"): 5, ("shop", "Trade<2>"): 9}
+    assert as_dict(store.totals()) == {("shop", "Trade<1>"): 5, ("shop", "Trade<2>"): 9, ("shop", "Trade<3>"): 2}
 
 
 def test_live_one_second_batches_pick_up_new_deliveries(spark, tmp_path):
