@@ -52,18 +52,23 @@ def ingest_shop_file_narrow(spark: SparkSession, tables: str, warehouse: Warehou
     )
 
 
+# DuckDB spelling of the white space trimmed around fields: space, tab, CR, LF, U+3000.
 _FIELD_WS = "' ' || chr(9) || chr(13) || chr(10) || chr(12288)"
 
 
 def _int_ok(x: str, type_name: str = "BIGINT") -> str:
+    """DuckDB test that a text is a decimal integer that fits ``type_name``."""
     return f"(regexp_full_match({x}, '[+-]?[0-9]+') AND TRY_CAST({x} AS {type_name}) IS NOT NULL)"
 
 
 def _num_ok(x: str) -> str:
+    """DuckDB test that a text is a plain decimal number."""
     return rf"regexp_full_match({x}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')"
 
 
 def _shop_file_sql(missing_as_zero: bool) -> str:
+    """DuckDB statement of the accepted shop lines, missing measures as NULL or as 0."""
+
     def measure(x: str, type_name: str) -> str:
         value = f"CASE WHEN {x} = '' THEN NULL ELSE CAST({x} AS {type_name}) END"
         return f"coalesce({value}, 0)" if missing_as_zero else value
@@ -102,7 +107,8 @@ WHERE n >= 4 AND regexp_full_match(a, '[+-]?[0-9]+') AND TRY_CAST(a AS BIGINT) I
 
 
 def _event_sql(table: str, user: bool) -> str:
-    ws = "' ' || chr(9) || chr(13) || chr(10) || chr(12288)"
+    """DuckDB statement of the accepted payment or view lines of ``table``."""
+    ws = _FIELD_WS
     user_check = "AND regexp_full_match(u, '[+-]?[0-9]+') AND TRY_CAST(u AS BIGINT) IS NOT NULL" if user else ""
     return rf"""
 WITH f AS (
