@@ -20,6 +20,7 @@ def line_rows(spark, texts):
 
 
 def test_shop_lines_trim_ignore_extra_fields_and_reject_bad_lines(spark):
+    # Made-up shop lines, deliberately malformed for the test.
     texts = [
         " 1 ,北京　,101,10,4,3,1,美食,休闲茶饮,奶茶,extra",  # padded id, ideographic space, extra field
         "2,上海,102,,,,2,美食,休闲茶饮,\r",  # empty measures and an empty last category, trailing CR
@@ -41,8 +42,9 @@ def test_shop_lines_trim_ignore_extra_fields_and_reject_bad_lines(spark):
 
 
 def test_event_lines_strict_time_and_bom(spark):
+    # Made-up payment lines, deliberately malformed for the test.
     texts = [
-        "﻿1,1003,2016-01-01 10:00:00",
+        "\ufeff1,1003,2016-01-01 10:00:00",
         " 2 , 1004 ,2016-01-02 11:00:00 ,extra",
         "3,1005,2016-02-30 10:00:00",
         "4,1006,2016/03/01 12:00",
@@ -247,3 +249,21 @@ def test_range_import_of_empty_and_all_null_keys(spark):
     assert relational.read_in_ranges(nulls, "shop_id", 4).count() == 2
     one = spark.createDataFrame([(7, "a"), (7, "b"), (None, "c")], "shop_id bigint, v string")
     assert relational.read_in_ranges(one, "shop_id", 4).count() == 3
+
+
+def test_delivered_text_files_load_into_the_warehouse(spark, tmp_path):
+    from shoplens.plans.files import load_event_file
+
+    folder = tmp_path / "delivered"
+    folder.mkdir()
+    # Made-up delivery files with a byte-order mark, CRLF endings and bad lines.
+    (folder / "user_pay_201601.txt").write_bytes(
+        "\ufeff1,1003,2016-01-01 10:00:00\r\n2,1004,2016-01-02 11:00:00\r\nbad line\r\n3,1005,2016-02-30 10:00:00\r\n".encode()
+    )
+    (folder / "user_pay_201602.txt").write_text("4,1003,2016-02-01 09:00:00\n4,1003,2016-02-01 09:00:00\n\n")
+    delivered = lines.read_line_files(spark, str(folder))
+    wh = Warehouse(spark, str(tmp_path / "wh"), database="files_dw")
+    table = load_event_file(wh, "user_pay", delivered)
+    assert sorted((r.user_id, r.shop_id) for r in table.collect()) == [(1, 1003), (2, 1004), (4, 1003), (4, 1003)]
+    bad = sorted((r.file_name, r.line_no) for r in wh.read("user_pay_rejected").collect())
+    assert bad == [("user_pay_201601.txt", 3), ("user_pay_201601.txt", 4), ("user_pay_201602.txt", 3)]

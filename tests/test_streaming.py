@@ -198,3 +198,22 @@ def test_an_empty_topic_folder_is_watched_until_messages_arrive(spark, tmp_path)
     finally:
         query.stop()
     assert as_dict(store.totals())[("shop", "Trade<1>")] == 3
+
+
+def test_counter_stream_writes_into_a_key_value_store(spark, tmp_path):
+    from shoplens.streaming.stores import KeyValueCounterSink
+    from tests.kv_client import FileClientFactory, read_store
+
+    topic, kv = str(tmp_path / "topic"), tmp_path / "kv"
+    kv.mkdir()
+    deliver(spark, topic, fx.PAYS[:5])
+    sink = KeyValueCounterSink(FileClientFactory(str(kv)))
+    for part, offset in ((None, None), (fx.PAYS[5:], 5)):
+        if part:
+            deliver(spark, topic, part, offset)
+        q = start_trade_counters(read_topic_folder(spark, topic), sink, str(tmp_path / "cp"), shops=fx.shops(spark),
+                                 city_codes=fx.city_codes(spark), trigger=CATCH_UP_TRIGGER)
+        q.awaitTermination()
+    expected = {k: str(v) for (_, k), v in as_dict(backfill_trade_counters(fx.shops(spark), fx.pays(spark),
+                                                                          fx.city_codes(spark))).items()}
+    assert read_store(str(kv)) == expected
