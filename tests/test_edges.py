@@ -22,7 +22,7 @@ def line_rows(spark, texts):
 def test_shop_lines_trim_ignore_extra_fields_and_reject_bad_lines(spark):
     # Made-up shop lines, deliberately malformed for the test.
     texts = [
-        " 1 ,北京　,101,10,4,3,1,美食,休闲茶饮,奶茶,extra",  # padded id, ideographic space, extra field
+        " 1 ,北京\u3000,101,10,4,3,1,美食,休闲茶饮,奶茶,extra",  # padded id, ideographic space, extra field
         "2,上海,102,,,,2,美食,休闲茶饮,\r",  # empty measures and an empty last category, trailing CR
         "3,杭州,103,20,3,1",  # short line
         "n/a,杭州,103,20,3,1,0,美食,休闲茶饮,奶茶",  # non-numeric id
