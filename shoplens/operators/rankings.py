@@ -25,6 +25,7 @@ CHINESE_FAST_FOOD = "中式快餐"
 
 
 def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
+    """The first ``k`` rows by ``order``, in that order."""
     return df.orderBy(*order).limit(k)
 
 
