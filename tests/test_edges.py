@@ -267,3 +267,25 @@ def test_delivered_text_files_load_into_the_warehouse(spark, tmp_path):
     assert sorted((r.user_id, r.shop_id) for r in table.collect()) == [(1, 1003), (2, 1004), (4, 1003), (4, 1003)]
     bad = sorted((r.file_name, r.line_no) for r in wh.read("user_pay_rejected").collect())
     assert bad == [("user_pay_201601.txt", 3), ("user_pay_201601.txt", 4), ("user_pay_201602.txt", 3)]
+
+
+def test_a_failed_replacement_leaves_the_old_rows(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"), database="atomic_dw")
+    wh.replace("t", spark.createDataFrame([(1,), (2,)], "v bigint"))
+    failing = spark.range(10).select(
+        F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error(F.lit("load failed"))).cast("bigint").alias("v")
+    )
+    with pytest.raises(Exception):
+        wh.replace("t", failing)
+    assert sorted(r.v for r in wh.read("t").collect()) == [1, 2]
+    wh.replace("t", spark.createDataFrame([(3,)], "v bigint"))
+    assert [r.v for r in wh.read("t").collect()] == [3]
+
+
+def test_work_folders_live_under_the_session_checkpoint_folder(spark):
+    from shoplens.session import run_folder, shared_folder
+
+    root = shared_folder(spark)
+    assert root.rstrip("/").endswith(spark.conf.get("spark.checkpoint.dir").rstrip("/").split("/")[-1])
+    first, second = run_folder(spark, "job"), run_folder(spark, "job")
+    assert first != second and first.startswith(root + "/shoplens/job-")
