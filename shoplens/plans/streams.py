@@ -23,14 +23,16 @@ from shoplens.streaming.landing import start_payment_landing
 from shoplens.streaming.ranking import start_live_top_shops
 from shoplens.streaming.source import CATCH_UP_TRIGGER, read_topic_table
 from shoplens.streaming.stores import CounterTable, RankingTable
-from shoplens.tables import read_table, table_path
+from shoplens.tables import CATALOG_PREFIX, MESSAGE_SCHEMA, read_table, table_path
 
 _WS = "(' ' || chr(9) || chr(12288))"
 log = logging.getLogger("shoplens.streams")
 
 
 def _message_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The ``pay_messages`` table of a table folder, read as a stream."""
+    """The ``pay_messages`` table of a table folder or catalog database, read as a stream."""
+    if tables.startswith(CATALOG_PREFIX):
+        return spark.readStream.table(f"{tables[len(CATALOG_PREFIX):]}.pay_messages").select(*MESSAGE_SCHEMA.names)
     return read_topic_table(spark, table_path(tables, "pay_messages"))
 
 

@@ -1,6 +1,8 @@
-"""Table schemas and the folder-of-tables layout.
+"""Table schemas and where jobs find their tables.
 
 A table folder holds one Parquet file or folder per table, ``NAME.parquet``.
+Alternatively ``catalog:DB`` names a catalog database whose tables are read
+as ``DB.NAME`` (for example a warehouse loaded by the file jobs).
 Schemas are fixed and bound by name; nothing is inferred from text.
 """
 
@@ -73,10 +75,15 @@ COUNTER_TOTAL_SCHEMA = T.StructType(
 )
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` of a table folder."""
+    """Read table ``name`` of a table folder, or of a catalog database given as ``catalog:DB``."""
+    if folder.startswith(CATALOG_PREFIX):
+        return spark.table(f"{folder[len(CATALOG_PREFIX):]}.{name}")
     return spark.read.parquet(table_path(folder, name))

@@ -109,3 +109,14 @@ def test_live_ranking_over_many_batches_matches_sql(spark, five_deliveries, tmp_
     )
     streams.run_until_caught_up(query)
     assert_same(ranking.current(), duck(data_dir("sf0.01")), streams.LIVE_TOP_SHOPS_SQL, ordered=False)
+
+
+def test_stream_jobs_read_a_catalog_database(spark, tmp_path_factory):
+    from shoplens.sources.warehouse import Warehouse
+    from shoplens.tables import read_table
+
+    wh = Warehouse(spark, str(tmp_path_factory.mktemp("catalog")), database="topic_dw")
+    for name in ("pay_messages", "shop_info", "city_codes"):
+        wh.replace(name, read_table(spark, data_dir("sf0.01"), name))
+    df = streams.stream_trade_counters(spark, "catalog:topic_dw")
+    assert_same(df, duck(data_dir("sf0.01")), streams.STREAM_TRADE_COUNTERS_SQL)

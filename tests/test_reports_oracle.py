@@ -66,3 +66,23 @@ def test_report_matches_sql(spark, folder, name, ordered):
 def test_backfill_counters_match_sql(spark, folder):
     tables = data_dir(folder)
     assert_same(reports.backfill_trade_counters(spark, tables), duck(tables), reports.TRADE_COUNTERS_FROM_PAYMENTS_SQL)
+
+
+@pytest.fixture(scope="module")
+def catalog_tables(spark, tmp_path_factory):
+    """The sf0.01 tables copied into a catalog database."""
+    from shoplens.sources.warehouse import Warehouse
+    from shoplens.tables import read_table
+
+    wh = Warehouse(spark, str(tmp_path_factory.mktemp("catalog")), database="report_dw")
+    for name in ("shop_info", "user_pay", "user_view", "city_codes"):
+        wh.replace(name, read_table(spark, data_dir("sf0.01"), name))
+    return "catalog:report_dw"
+
+
+@pytest.mark.parametrize("name,ordered", [("top_shops_by_daily_revenue", True), ("city_daily_payments", False),
+                                          ("daily_pay_vs_view", True), ("backfill_trade_counters", False)])
+def test_reports_read_catalog_tables(spark, catalog_tables, name, ordered):
+    sql = SQL_NAMES.get(name) or f"{name.upper()}_SQL"
+    df = getattr(reports, name)(spark, catalog_tables)
+    assert_same(df, duck(data_dir("sf0.01")), getattr(reports, sql), ordered=ordered)
