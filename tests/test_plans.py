@@ -73,3 +73,25 @@ def test_without_broadcast_facts_are_still_aggregated_before_the_join(spark):
             assert "HashAggregate" in tree[join_at:], job.__name__
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_parsers_and_stream_plans_stay_in_the_jvm(spark):
+    from shoplens.sources import lines
+    from shoplens.sources.messages import parse_payment_messages
+    from shoplens.streaming.counters import counter_updates
+    from shoplens.streaming.source import read_topic_table
+    from shoplens.tables import read_table, table_path
+
+    tables = data_dir(TABLES)
+    frames = [
+        lines.parse_shop_lines(read_table(spark, tables, "shop_lines")),
+        lines.parse_shop_lines_narrow(read_table(spark, tables, "shop_lines")),
+        lines.parse_event_lines(read_table(spark, tables, "pay_lines")),
+        parse_payment_messages(read_table(spark, tables, "pay_messages")),
+        counter_updates(read_topic_table(spark, table_path(tables, "pay_messages")),
+                        read_table(spark, tables, "shop_info"), read_table(spark, tables, "city_codes")),
+    ]
+    for df in frames:
+        text = plan(df)
+        for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "CartesianProduct"):
+            assert node not in text
