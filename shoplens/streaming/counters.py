@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.functions.codes import CITY_SCOPE, SHOP_SCOPE, counter_key
 from shoplens.operators.counters import shop_city_codes
 from shoplens.sources.messages import parse_payment_messages
-from shoplens.streaming.source import LIVE_TRIGGER
+from shoplens.streaming.source import LIVE_TRIGGER, start_with_state_partitions
 from shoplens.streaming.stores import CounterTable
 
 PARSE_METRICS = "payment_message_parsing"
@@ -91,12 +91,14 @@ def start_trade_counters(
     scopes: Sequence[str] = (SHOP_SCOPE, CITY_SCOPE),
     trigger: dict | None = None,
     query_name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the counters; each batch writes its changed counters to ``store``.
 
     ``trigger`` defaults to one-second micro-batches. The checkpoint fixes
-    the state's partitioning on the first run; use a new checkpoint, and a
-    new store, to start counting afresh.
+    the state's partitioning on the first run (``state_partitions``, else
+    the session's shuffle partitions); use a new checkpoint, and a new
+    store, to start counting afresh.
     """
     updates = counter_updates(messages, shops, city_codes, scopes)
     writer = (
@@ -107,7 +109,7 @@ def start_trade_counters(
     )
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start()
+    return start_with_state_partitions(writer, messages.sparkSession, state_partitions)
 
 
 def skipped_messages(query: StreamingQuery) -> dict:

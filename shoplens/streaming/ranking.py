@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.sources.messages import parse_payment_messages
-from shoplens.streaming.source import LIVE_TRIGGER
+from shoplens.streaming.source import LIVE_TRIGGER, start_with_state_partitions
 from shoplens.streaming.stores import RankingTable
 
 
@@ -17,13 +17,13 @@ def payments_per_shop(messages: DataFrame) -> DataFrame:
 
 
 def start_live_top_shops(messages: DataFrame, ranking: RankingTable, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Refresh the whole top-k ranking after each batch."""
-    return (
+    writer = (
         payments_per_shop(messages)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(ranking.write_batch)
         .trigger(**(trigger or LIVE_TRIGGER))
-        .start()
     )
+    return start_with_state_partitions(writer, messages.sparkSession, state_partitions)

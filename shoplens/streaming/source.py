@@ -68,3 +68,24 @@ def read_kafka_topic(spark: SparkSession, servers: str, topic: str = TOPIC,
         "offset",
         F.col("timestamp").cast("timestamp_ntz").alias("timestamp"),
     )
+
+
+def start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None):
+    """Start a stream whose state is split into ``state_partitions`` parts.
+
+    A stateful stream fixes its number of state partitions at its first
+    start, from ``spark.sql.shuffle.partitions``, and keeps it in the
+    checkpoint. Batch jobs on a large cluster want many shuffle partitions
+    and a one-second stream wants few, so the setting is applied only while
+    the stream starts (the query copies the session's settings then) and
+    restored afterwards. ``None`` keeps the session's value.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)

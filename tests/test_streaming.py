@@ -217,3 +217,21 @@ def test_counter_stream_writes_into_a_key_value_store(spark, tmp_path):
     expected = {k: str(v) for (_, k), v in as_dict(backfill_trade_counters(fx.shops(spark), fx.pays(spark),
                                                                           fx.city_codes(spark))).items()}
     assert read_store(str(kv)) == expected
+
+
+def test_state_partitions_are_fixed_at_start_and_the_session_is_restored(spark, tmp_path):
+    import glob
+    import json
+
+    topic, checkpoint = str(tmp_path / "topic"), str(tmp_path / "cp")
+    deliver(spark, topic, fx.PAYS)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    store = CounterTable(spark, str(tmp_path / "store"))
+    q = start_trade_counters(read_topic_folder(spark, topic), store, checkpoint, scopes=("shop",),
+                             trigger=CATCH_UP_TRIGGER, state_partitions=3)
+    q.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    offsets = open(sorted(glob.glob(checkpoint + "/offsets/*"))[0]).read().splitlines()
+    meta = json.loads(offsets[1])
+    assert meta["conf"]["spark.sql.shuffle.partitions"] == "3"
+    assert as_dict(store.totals())[("shop", "Trade<1>")] == 3
