@@ -42,8 +42,8 @@ def _parameter(text: str) -> tuple[str, object]:
 def main(argv: list[str] | None = None) -> None:
     known = jobs()
     parser = argparse.ArgumentParser(prog="python -m shoplens.plans", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", choices=sorted(known))
-    parser.add_argument("tables", help="folder holding NAME.parquet per table")
+    parser.add_argument("job", choices=sorted(known), metavar="JOB", help="job name: " + ", ".join(sorted(known)))
+    parser.add_argument("tables", help="folder holding NAME.parquet per table, or catalog:DB")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--arg", action="append", default=[], metavar="NAME=VALUE",
