@@ -31,6 +31,10 @@ MIN_BYTES = 50
 GROUP_BYTES = 4 << 20
 BUCKET_ENTRIES = 1 << 18
 _CHUNK_BYTES = 1 << 19
+# Bytes of each hash sent besides its bucket. A false match in step 1 only costs
+# time; in step 2 it has a chance of about 4 in 10**12 per window at any size,
+# as buckets hold a constant number of hashes.
+_SENT_BYTES = {1: 4, 2: 7}
 
 RESULT = "doc long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
 _MASK = "group long, bucket long, step int, mask binary"
@@ -60,7 +64,7 @@ def _windows(raw: list[bytes], first: int, length: int) -> Windows:
     data = np.frombuffer(b"".join(raw), np.uint8)
     hashes = PrefixHash(data)
     ends = np.cumsum([len(t) for t in raw])
-    gram = max(1, length * 2 // 5)
+    gram = max(1, length * 4 // 7)
     if len(data) < length:
         empty = np.zeros(0, np.int64)
         return Windows(empty, empty, empty.astype(np.uint64), hashes)
@@ -104,10 +108,12 @@ def _buckets(values: np.ndarray, bits: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(values, edges), [len(values)]])
 
 
-def _send(group: int, values: np.ndarray, repeated: np.ndarray, bits: int) -> pd.DataFrame:
-    at = _buckets(values, bits)
+def _send(group: int, values: np.ndarray, repeated: np.ndarray, bits: int, step: int) -> pd.DataFrame:
+    at, width = _buckets(values, bits), _SENT_BYTES[step]
+    sent = (values << np.uint64(bits)) >> np.uint64(64 - 8 * width)
+    sent = sent.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
     rows = [
-        (bucket, group, values[a:b].tobytes(), np.packbits(repeated[a:b]).tobytes())
+        (bucket, group, sent[a:b].tobytes(), np.packbits(repeated[a:b]).tobytes())
         for bucket, (a, b) in enumerate(zip(at[:-1], at[1:])) if b > a
     ]
     return pd.DataFrame(rows, columns=["bucket", "group", "hashes", "repeated"])
@@ -149,9 +155,11 @@ def _suspects(raw: list[bytes], shared: np.ndarray, length: int) -> tuple[np.nda
 def _settle(rows: pd.DataFrame, step: int) -> pd.DataFrame:
     """One bucket's answer to each group. Step 1: is the hash in two documents? Step 2: is it in an earlier group?"""
     rows = rows.sort_values("group", ignore_index=True)
-    parts = [np.frombuffer(h, np.uint64) for h in rows["hashes"]]
-    sizes = np.array([len(p) for p in parts])
-    values, row = np.concatenate(parts), np.repeat(np.arange(len(parts)), sizes)
+    width = _SENT_BYTES[step]
+    sizes = np.array([len(h) // width for h in rows["hashes"]])
+    padded = np.zeros((sizes.sum(), 8), np.uint8)
+    padded[:, :width] = np.frombuffer(b"".join(rows["hashes"]), np.uint8).reshape(-1, width)
+    values = padded.view("<u8").ravel()
     order = np.argsort(values, kind="stable")
     ordered = values[order]
     first = np.diff(ordered, prepend=~ordered[:1]) != 0
@@ -187,7 +195,7 @@ def remove_repeated_passages(
     starts in a document with a lower id. ``removed`` lists the maximal runs of
     such bytes as ``start, end``; ``kept`` joins the other bytes. Null texts
     count as empty. ``id_col`` must be a long that identifies the rows. Strings
-    are compared by 64-bit hash.
+    are compared by hash.
     """
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     groups = max(1, -(-total // GROUP_BYTES))
@@ -197,13 +205,13 @@ def remove_repeated_passages(
 
     def grams(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         values, repeated = _group_grams(_raw_texts(rows)[1], length)
-        return _send(key[0], values, repeated, bits)
+        return _send(key[0], values, repeated, bits, 1)
 
     def suspects(key: tuple, rows: pd.DataFrame, masks: pd.DataFrame) -> pd.DataFrame:
         _, raw = _raw_texts(rows)
         values, _ = _group_grams(raw, length)
         _, doc, hashes = _suspects(raw, values[_answers(masks, 1, values, bits)], length)
-        return _send(key[0], *_distinct(hashes, doc), bits)
+        return _send(key[0], *_distinct(hashes, doc), bits, 2)
 
     def cut(key: tuple, rows: pd.DataFrame, masks: pd.DataFrame) -> pd.DataFrame:
         ids, raw = _raw_texts(rows)
@@ -230,7 +238,7 @@ def remove_repeated_passages(
         return sent.groupBy("bucket").applyInPandas(lambda rows: _settle(rows, step), _MASK)
 
     by_group = rows.groupBy("group")
-    shared = settle(by_group.applyInPandas(grams, _HASHES), 1).checkpoint()
+    shared = settle(by_group.applyInPandas(grams, _HASHES), 1)
     found = settle(by_group.cogroup(shared.groupBy("group")).applyInPandas(suspects, _HASHES), 2)
     return by_group.cogroup(shared.unionByName(found).groupBy("group")).applyInPandas(cut, RESULT)
 
