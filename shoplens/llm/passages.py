@@ -1,14 +1,15 @@
 """Removal of passages that an earlier document already holds, byte by byte.
 
 Suffixes of all documents are put in order by the polynomial prefix hash of
-their first ``length`` bytes, so equal beginnings stand together. Three passes
-keep the sort small and spread out:
+their first ``length`` bytes, so equal beginnings stand together. Passes over
+the documents keep the sort small and spread out:
 
-1. every window of ``length`` bytes names the least hash among its shorter
-   grams; equal windows name the same one, so only windows whose gram occurs
-   in two documents can repeat;
-2. only those windows are sorted, in buckets of hash values;
-3. each document drops the bytes of windows found in an earlier document.
+1. Every window of ``length`` bytes names the least hash among its shorter
+   grams. Equal windows name the same one, so only windows whose gram occurs in
+   two documents can repeat.
+2. Neighbouring windows that name the same gram form a stretch. If an earlier
+   document holds the whole stretch, all its windows are settled.
+3. Only the windows left are sorted one by one, in buckets of hash values.
 
 Documents are handled in groups of consecutive ids. A group sends each hash
 once, so a passage that a third of all documents hold costs a bucket one entry
@@ -32,22 +33,36 @@ GROUP_BYTES = 4 << 20
 BUCKET_ENTRIES = 1 << 18
 _CHUNK_BYTES = 1 << 19
 # Bytes of each hash sent besides its bucket. A false match in step 1 only costs
-# time; in step 2 it has a chance of about 4 in 10**12 per window at any size,
+# time; in the others it has a chance of about 4 in 10**12 per hash at any size,
 # as buckets hold a constant number of hashes.
-_SENT_BYTES = {1: 4, 2: 7}
+_SENT_BYTES = {1: 4, 2: 7, 3: 7}
 
 RESULT = "doc long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
 _MASK = "group long, bucket long, step int, mask binary"
 _HASHES = "bucket long, group long, hashes binary, repeated binary"
 
 
-class Windows(NamedTuple):
-    """The windows of some documents: where they start, their documents, and hashes."""
+class Stretches(NamedTuple):
+    """Stretches of windows in some documents that lie one after another."""
 
-    start: np.ndarray
-    doc: np.ndarray
-    least: np.ndarray
     hashes: PrefixHash
+    first: np.ndarray  # start of the first window
+    last: np.ndarray  # start of the last window
+    doc: np.ndarray
+    begin: np.ndarray  # start of the document
+    gram: np.ndarray  # hash of the gram that the windows name
+
+    def where(self, keep: np.ndarray) -> Stretches:
+        return Stretches(self.hashes, *(column[keep] for column in self[1:]))
+
+    def whole(self, length: int) -> np.ndarray:
+        return self.hashes.of(self.first, self.last + length)
+
+    def windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """Start of every window, and the index of its stretch."""
+        count = self.last - self.first + 1
+        stretch = np.repeat(np.arange(len(count)), count)
+        return np.arange(len(stretch)) + (self.first - np.cumsum(count) + count)[stretch], stretch
 
 
 def _least_of_run(values: np.ndarray, run: int) -> np.ndarray:
@@ -60,18 +75,19 @@ def _least_of_run(values: np.ndarray, run: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def _windows(raw: list[bytes], first: int, length: int) -> Windows:
+def _stretches(raw: list[bytes], number: int, length: int) -> Stretches:
+    """All windows of consecutive documents, the first of which has the index ``number``."""
     data = np.frombuffer(b"".join(raw), np.uint8)
-    hashes = PrefixHash(data)
-    ends = np.cumsum([len(t) for t in raw])
+    hashes, sizes = PrefixHash(data), np.array([len(t) for t in raw])
     gram = max(1, length * 4 // 7)
-    if len(data) < length:
-        empty = np.zeros(0, np.int64)
-        return Windows(empty, empty, empty.astype(np.uint64), hashes)
-    least = _least_of_run(hashes.windows(gram), length - gram + 1)
-    doc = np.repeat(np.arange(len(raw)), [len(t) for t in raw])[: len(least)]
-    start = np.flatnonzero(np.arange(length, length + len(least)) <= ends[doc])
-    return Windows(start, doc[start] + first, least[start], hashes)
+    least = _least_of_run(hashes.windows(gram), length - gram + 1) if len(data) >= length else np.zeros(0, np.uint64)
+    doc = np.repeat(np.arange(len(raw)), sizes)[: len(least)]
+    ends = np.cumsum(sizes)
+    new = np.flatnonzero((np.diff(least, prepend=~least[:1]) != 0) | (np.diff(doc, prepend=-1) != 0))
+    doc = doc[new]
+    last = np.minimum(np.append(new[1:], len(least))[: len(new)] - 1, ends[doc] - length)
+    out = Stretches(hashes, new, last, doc + number, (ends - sizes)[doc], least[new])
+    return out.where(last >= new)
 
 
 def _raw_texts(rows: pd.DataFrame) -> tuple[np.ndarray, list[bytes]]:
@@ -92,14 +108,27 @@ def _distinct(values: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndar
     return values[first], docs[first] != docs[last[: len(first)]]
 
 
-def _group_grams(raw: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
-    values, docs = [], []
-    for part in _in_parts(raw):
-        w = _windows(raw[part], part.start, length)
-        new = np.flatnonzero((np.diff(w.least, prepend=~w.least[:1]) != 0) | (np.diff(w.doc, prepend=-1) != 0))
-        values.append(w.least[new])
-        docs.append(w.doc[new])
-    return _distinct(np.concatenate(values), np.concatenate(docs)) if values else _distinct(*2 * [np.zeros(0, np.uint64)])
+def _group_stretches(raw: list[bytes], length: int) -> list[Stretches]:
+    return [_stretches(raw[part], part.start, length) for part in _in_parts(raw)]
+
+
+def _joined(arrays: list[np.ndarray], kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *arrays])
+
+
+def _grams(parts: list[Stretches]) -> tuple[np.ndarray, np.ndarray]:
+    return _distinct(_joined([p.gram for p in parts], np.uint64), _joined([p.doc for p in parts], np.int64))
+
+
+def _wholes(parts: list[Stretches], length: int) -> tuple[np.ndarray, np.ndarray]:
+    return _distinct(_joined([p.whole(length) for p in parts], np.uint64), _joined([p.doc for p in parts], np.int64))
+
+
+def _suspects(parts: list[Stretches], masks: pd.DataFrame, bits: int) -> list[Stretches]:
+    """The stretches whose gram occurs in two documents."""
+    grams, _ = _grams(parts)
+    shared = grams[_answers(masks, 1, grams, bits)]
+    return [p.where(_is_in(p.gram, shared)) for p in parts]
 
 
 def _buckets(values: np.ndarray, bits: int) -> np.ndarray:
@@ -136,24 +165,24 @@ def _is_in(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return chosen[np.minimum(np.searchsorted(chosen, values), len(chosen) - 1)] == values
 
 
-def _suspects(raw: list[bytes], shared: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start within its document, document and hash of each window whose least gram is shared."""
-    starts, docs, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for part in _in_parts(raw):
-        w = _windows(raw[part], part.start, length)
-        new = np.flatnonzero(np.diff(w.least, prepend=~w.least[:1]) != 0)
-        runs = np.diff(np.append(new, len(w.least)))
-        at = np.flatnonzero(np.repeat(_is_in(w.least[new], shared), runs))
-        start, doc = w.start[at], w.doc[at]
-        begin = np.concatenate([[0], np.cumsum([len(t) for t in raw[part]])])[doc - part.start]
-        starts.append(start - begin)
-        docs.append(doc)
-        hashes.append(w.hashes.of(start, start + length))
-    return np.concatenate(starts), np.concatenate(docs), np.concatenate(hashes)
+def _windows(
+    parts: list[Stretches], masks: pd.DataFrame, bits: int, length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start in its document, document and hash of each suspect window, and whether its stretch is settled."""
+    wholes, _ = _wholes(parts, length)
+    held = wholes[_answers(masks, 2, wholes, bits)]
+    starts, docs, hashes, settled = [], [], [], []
+    for p in parts:
+        start, stretch = p.windows()
+        starts.append(start - p.begin[stretch])
+        docs.append(p.doc[stretch])
+        settled.append(_is_in(p.whole(length), held)[stretch])
+        hashes.append(p.hashes.of(start, start + length))
+    return _joined(starts, np.int64), _joined(docs, np.int64), _joined(hashes, np.uint64), _joined(settled, bool)
 
 
 def _settle(rows: pd.DataFrame, step: int) -> pd.DataFrame:
-    """One bucket's answer to each group. Step 1: is the hash in two documents? Step 2: is it in an earlier group?"""
+    """One bucket's answer to each group. Step 1: is the hash in two documents? Later: is it in an earlier group?"""
     rows = rows.sort_values("group", ignore_index=True)
     width = _SENT_BYTES[step]
     sizes = np.array([len(h) // width for h in rows["hashes"]])
@@ -204,25 +233,27 @@ def remove_repeated_passages(
     rows = docs.select(_group_of(F.col(id_col), bounds).alias("group"), F.col(id_col).alias("doc"), F.col(text).alias("text"))
 
     def grams(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        values, repeated = _group_grams(_raw_texts(rows)[1], length)
-        return _send(key[0], values, repeated, bits, 1)
+        return _send(key[0], *_grams(_group_stretches(_raw_texts(rows)[1], length)), bits, 1)
+
+    def stretches(key: tuple, rows: pd.DataFrame, masks: pd.DataFrame) -> pd.DataFrame:
+        parts = _suspects(_group_stretches(_raw_texts(rows)[1], length), masks, bits)
+        return _send(key[0], *_wholes(parts, length), bits, 2)
 
-    def suspects(key: tuple, rows: pd.DataFrame, masks: pd.DataFrame) -> pd.DataFrame:
-        _, raw = _raw_texts(rows)
-        values, _ = _group_grams(raw, length)
-        _, doc, hashes = _suspects(raw, values[_answers(masks, 1, values, bits)], length)
-        return _send(key[0], *_distinct(hashes, doc), bits, 2)
+    def windows(key: tuple, rows: pd.DataFrame, masks: pd.DataFrame) -> pd.DataFrame:
+        parts = _suspects(_group_stretches(_raw_texts(rows)[1], length), masks, bits)
+        _, doc, hashes, settled = _windows(parts, masks, bits, length)
+        return _send(key[0], *_distinct(hashes[~settled], doc[~settled]), bits, 3)
 
     def cut(key: tuple, rows: pd.DataFrame, masks: pd.DataFrame) -> pd.DataFrame:
         ids, raw = _raw_texts(rows)
-        values, _ = _group_grams(raw, length)
-        start, doc, hashes = _suspects(raw, values[_answers(masks, 1, values, bits)], length)
-        order = np.argsort(hashes, kind="stable")
-        new = np.diff(hashes[order], prepend=~hashes[order][:1]) != 0
-        earlier = _answers(masks, 2, hashes[order][new], bits)
+        parts = _suspects(_group_stretches(raw, length), masks, bits)
+        start, doc, hashes, repeated = _windows(parts, masks, bits, length)
+        left = np.flatnonzero(~repeated)
+        left = left[np.argsort(hashes[left], kind="stable")]
+        new = np.diff(hashes[left], prepend=~hashes[left][:1]) != 0
+        earlier = _answers(masks, 3, hashes[left][new], bits)
         place = np.cumsum(new) - 1
-        repeated = np.zeros(len(hashes), bool)
-        repeated[order] = earlier[place] | (doc[order] > doc[order][new][place])
+        repeated[left] = earlier[place] | (doc[left] > doc[left][new][place])
         start, doc = start[repeated], doc[repeated]
         edges = np.searchsorted(doc, np.arange(len(raw) + 1))
         out = []
@@ -235,12 +266,15 @@ def remove_repeated_passages(
         return pd.DataFrame(out, columns=["doc", "n_bytes", "removed", "kept"])
 
     def settle(sent: DataFrame, step: int) -> DataFrame:
-        return sent.groupBy("bucket").applyInPandas(lambda rows: _settle(rows, step), _MASK)
+        answers = sent.groupBy("bucket").applyInPandas(lambda rows: _settle(rows, step), _MASK)
+        return answers.repartition("group")
 
+    # The three later passes read the same shuffled documents and answers as the first.
     by_group = rows.groupBy("group")
-    shared = settle(by_group.applyInPandas(grams, _HASHES), 1)
-    found = settle(by_group.cogroup(shared.groupBy("group")).applyInPandas(suspects, _HASHES), 2)
-    return by_group.cogroup(shared.unionByName(found).groupBy("group")).applyInPandas(cut, RESULT)
+    masks = settle(by_group.applyInPandas(grams, _HASHES), 1)
+    masks = masks.unionByName(settle(by_group.cogroup(masks.groupBy("group")).applyInPandas(stretches, _HASHES), 2))
+    masks = masks.unionByName(settle(by_group.cogroup(masks.groupBy("group")).applyInPandas(windows, _HASHES), 3))
+    return by_group.cogroup(masks.groupBy("group")).applyInPandas(cut, RESULT)
 
 
 def _group_of(value: F.Column, bounds: list[float]) -> F.Column:
