@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import languages, lines, near_duplicates, packing, passages
+from shoplens.llm import (
+    exact_search,
+    languages,
+    lines,
+    near_duplicates,
+    nearest,
+    packing,
+    passages,
+    pieces,
+    toxicity,
+    urls,
+    vectors,
+)
 from shoplens.tables import read_table
 
 
@@ -48,3 +60,52 @@ def pack_training_sequences(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "source", packing.token_estimate(F.col("text")).alias("tokens"), F.xxhash64("text").alias("cluster")
     )
     return packing.pack_documents(docs, "tokens")
+
+
+NEIGHBOURS = 20
+QUERY_STEP = 20
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    rows = vectors.usable_vectors(read_table(spark, folder, "embeddings"), "embedding", "vec_id", zero=False)
+    return nearest.nearest_neighbours(rows.where(F.col("id") % QUERY_STEP == 0), rows, NEIGHBOURS)
+
+
+def largest_vector_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector, exactly, with components in 64ths."""
+    rows = vectors.usable_vectors(read_table(spark, folder, "embeddings"), "embedding", "vec_id")
+    whole = F.transform("vector", lambda x: F.floor(x.cast("double") * 64))
+    rows = rows.select("id", whole.alias("vector"))
+    return exact_search.largest_products(rows.where(F.col("id") % QUERY_STEP == 0), rows, NEIGHBOURS)
+
+
+def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to take each web page, by rules on its URL or else by the words in it."""
+    pages = read_table(spark, folder, "pages")
+    titles = pages.select(F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title", 1).alias("text"))
+    return urls.judge_urls(pages, titles)
+
+
+def grade_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity of toxic language in every document.
+
+    The grades to learn from are 0 for clean texts, 1 for toxic texts of good
+    quality and 2 for other toxic texts. At most about ``toxicity.EXAMPLES``
+    labelled documents are used, chosen by a hash of their id.
+    """
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    graded = labels.where(F.col("toxic").isNotNull()).select(
+        "doc_id", F.when(F.col("toxic") == 0, 0).when(F.col("quality") == 0, 2).otherwise(1).alias("grade")
+    )
+    number = max(1, graded.count())
+    chosen = graded.where(F.pmod(F.xxhash64("doc_id"), F.lit(number)) < toxicity.EXAMPLES)
+    model = toxicity.learn_severity(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    return toxicity.grade_texts(docs, model)
+
+
+def encode_documents(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Token ids of every document, and the digest of what they decode to."""
+    table = pieces.read_pieces(model_file or pieces.default_model_file())
+    encoded = pieces.encode_texts(read_table(spark, folder, "documents"), table)
+    return pieces.decode_tokens(encoded, table).select("doc_id", "tokens", F.md5("text").alias("decoded_md5"))
