@@ -78,7 +78,7 @@ def learn_prototypes(
     share = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1_000_000)) / 1_000_000
     chosen = (
         labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), share.alias("share"))
-        .join(counts, "lang")
+        .join(F.broadcast(counts), "lang")  # one row per language
         .where(F.col("share") * F.col("count") < per_language)
         .select("lang", "text")
     )

@@ -102,11 +102,11 @@ def read_pieces(model_file: str) -> PieceTable:
     plain = [
         i for i in range(size)
         if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))
-        and model.get_score(i) > -1e8 and not _MIXED.search(names[i])
+        and not _MIXED.search(names[i])
     ]
     scores = {names[i]: model.get_score(i) for i in plain}
     if all(s == int(s) for s in scores.values()):
-        scores = {p: -math.log(2 - s) for p, s in scores.items()}
+        scores = {p: -math.log(2 + min(-s, size)) for p, s in scores.items()}
     contents = [
         bytes([int(names[i][3:5], 16)]) if model.is_byte(i)
         else b"" if model.is_control(i) or model.is_unknown(i) else names[i].replace(SPACE, " ").encode()
