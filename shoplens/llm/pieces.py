@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -43,11 +44,11 @@ class PieceTable:
     unknown_id: int
     contents: list[bytes]
 
-    @property
+    @cached_property
     def longest(self) -> int:
         return max(map(len, self.ids), default=1)
 
-    @property
+    @cached_property
     def unknown_score(self) -> float:
         return min(self.scores.values(), default=0.0) - 10
 
