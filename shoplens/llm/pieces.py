@@ -26,11 +26,13 @@ from shoplens.llm.lattice import split_words
 SPACE = "▁"
 # Stands for a SPACE sign in the text itself; text from Spark has no lone surrogates.
 _LITERAL_SPACE_SIGN = "\udc81"
-FREQUENT_WORDS = 200_000
+FREQUENT_WORDS = 100_000
 LONGEST_SHARED_WORD = 64
-_REMEMBERED_WORDS = 200_000
+_REMEMBERED_WORDS = 100_000
+_ROWS_AT_ONCE = 500
 _LETTERS = r"[^\W\d_]"
-_WORD = re.compile(rf"{SPACE}*{_LETTERS}+|{SPACE}*(?:(?!{_LETTERS})[^{SPACE}])+|{SPACE}+")
+# No piece mixes letters and other signs, so words can be cut between them.
+_PART = re.compile(rf"{SPACE}*{_LETTERS}+|{SPACE}*(?:(?!{_LETTERS})[^{SPACE}])+|{SPACE}+")
 _MIXED = re.compile(rf"{_LETTERS}(?!{_LETTERS}).|[^{SPACE}](?<!{_LETTERS}){_LETTERS}", re.S)
 
 
@@ -118,8 +120,8 @@ def read_pieces(model_file: str) -> PieceTable:
 
 
 def words_of(text: str) -> list[str]:
-    """The words of a text, each with the spaces before it as SPACE signs; the text counts as having one before it."""
-    return _WORD.findall(SPACE + text.replace(SPACE, _LITERAL_SPACE_SIGN).replace(" ", SPACE))
+    """What stands between the spaces of a text. Each word is encoded with the space before it, the first one too."""
+    return text.replace(SPACE, _LITERAL_SPACE_SIGN).split(" ")
 
 
 def frequent_splits(docs: DataFrame, text: str, table: PieceTable, words: int = FREQUENT_WORDS) -> dict[str, list[int]]:
@@ -138,8 +140,9 @@ def frequent_splits(docs: DataFrame, text: str, table: PieceTable, words: int =
     frequent = counts.orderBy(F.desc("n"), "word").limit(words)
     pieces = docs.sparkSession.createDataFrame(pd.DataFrame(table.scores.items(), columns=["piece", "score"]))
     unknown = F.when(F.length("piece") == 1, table.unknown_score)
-    split = split_words(frequent, pieces, table.longest, unknown)
-    return {row["word"]: table.token_ids(row["pieces"]) for row in split.toLocalIterator()}
+    marked = frequent.select(F.concat(F.lit(SPACE), "word").alias("word"))
+    split = split_words(marked, pieces, table.longest, unknown)
+    return {row["word"][1:]: table.token_ids(row["pieces"]) for row in split.collect()}
 
 
 def encode_texts(docs: DataFrame, table: PieceTable, text: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -153,22 +156,30 @@ def encode_texts(docs: DataFrame, table: PieceTable, text: str = "text", id_col:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shared, met = splits.value, {}
+
+        def rare(word: str) -> list[int]:
+            out: list[int] = []
+            for part in _PART.findall(SPACE + word):
+                ids = met.get(part)
+                if ids is None:
+                    if len(met) >= _REMEMBERED_WORDS:
+                        met.clear()
+                    ids = met[part] = table.token_ids(table.split(part))
+                out += ids
+            return out
+
+        def tokens(text: str | None) -> np.ndarray | None:
+            if text is None:
+                return None
+            out: list[int] = []
+            for word in words_of(text):
+                out += shared.get(word) or rare(word)
+            return np.array(out, np.int32)
+
         for batch in batches:
-            out: list = []
-            for t in batch["text"]:
-                if t is None:
-                    out.append(None)
-                    continue
-                tokens: list[int] = []
-                for word in words_of(t):
-                    ids = shared.get(word) or met.get(word)
-                    if ids is None:
-                        if len(met) >= _REMEMBERED_WORDS:
-                            met.clear()
-                        ids = met[word] = table.token_ids(table.split(word))
-                    tokens += ids
-                out.append(np.array(tokens, np.int32))
-            yield pd.DataFrame({id_col: batch[id_col], "tokens": out})
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                part = batch.iloc[start : start + _ROWS_AT_ONCE]
+                yield pd.DataFrame({id_col: part[id_col], "tokens": [tokens(t) for t in part["text"]]})
 
     rows = docs.select(F.col(id_col), F.col(text).alias("text"))
     return rows.mapInPandas(encode, f"`{id_col}` {kind}, tokens array<int>")
@@ -183,13 +194,14 @@ def decode_tokens(encoded: DataFrame, table: PieceTable, id_col: str = "doc_id")
     kind = encoded.schema[id_col].dataType.simpleString()
     contents = table.contents
 
+    def restore(ids: list[int]) -> str:
+        return b"".join([contents[i] for i in ids])[1:].decode("utf-8", "replace")
+
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [
-                None if ids is None else b"".join([contents[i] for i in ids.tolist()])[1:].decode("utf-8", "replace")
-                for ids in batch["tokens"]
-            ]
-            yield batch.assign(text=texts)
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                part = batch.iloc[start : start + _ROWS_AT_ONCE]
+                yield part.assign(text=[None if ids is None else restore(ids.tolist()) for ids in part["tokens"]])
 
     return encoded.select(id_col, "tokens").mapInPandas(decode, f"`{id_col}` {kind}, tokens array<int>, text string")
 
