@@ -19,9 +19,9 @@ MESSAGE_WHITESPACE = " \t"
 BYTE_ORDER_MARK = "\ufeff"
 
 # An optionally signed run of decimal digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # An optionally signed decimal number without exponent: 12, 12.5, 12., .5
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -15,40 +15,32 @@ SPAN_END = dt.datetime(2017, 1, 1)
 
 
 def _table_quality(name: str, events: DataFrame, shops: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    # Distinct rows with their multiplicity; grouping treats NULLs as equal.
+    # Distinct rows with their multiplicity, then one row per shop; grouping treats NULLs as equal.
     rows = events.groupBy("user_id", "shop_id", "time_stamp").agg(F.count(F.lit(1)).alias("n"))
     t = F.col("time_stamp")
-    out_of_span = t.isNotNull() & ((t < F.lit(start)) | (t >= F.lit(end)))
+    first, last = (F.lit(str(bound)).cast("timestamp_ntz") for bound in (start, end))
 
     def total(cond):
-        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0).cast("bigint"))
+        return F.sum(F.when(cond, F.col("n")).otherwise(0))
 
-    zero = F.lit(0).cast("bigint")
-    stats = rows.agg(
-        F.coalesce(F.sum("n"), zero).alias("row_count"),
+    per_shop = rows.groupBy("shop_id").agg(
+        F.sum("n").alias("row_count"),
         total(F.col("user_id").isNull()).alias("null_user_id"),
-        total(F.col("shop_id").isNull()).alias("null_shop_id"),
         total(t.isNull()).alias("null_time_stamp"),
-        (F.coalesce(F.sum("n"), zero) - F.count(F.lit(1))).alias("repeated_rows"),
-        zero.alias("unknown_shop_rows"),
-        total(out_of_span).alias("out_of_span_rows"),
+        (F.sum("n") - F.count(F.lit(1))).alias("repeated_rows"),
+        total((t < first) | (t >= last)).alias("out_of_span_rows"),
     )
-    # Rows of unknown shops are counted from the raw rows: the anti-join against
-    # the dimension is a map-side lookup when the dimension is small, and the
-    # distinct-row shuffle above is not repeated for it.
-    with_shop = events.where(F.col("shop_id").isNotNull()).select("shop_id")
-    unknown = with_shop.join(shops.select("shop_id"), "shop_id", "left_anti").agg(
-        zero.alias("row_count"),
-        zero.alias("null_user_id"),
-        zero.alias("null_shop_id"),
-        zero.alias("null_time_stamp"),
-        zero.alias("repeated_rows"),
-        F.count(F.lit(1)).alias("unknown_shop_rows"),
-        zero.alias("out_of_span_rows"),
+    known = shops.select("shop_id", F.lit(True).alias("known"))
+    of_shop = F.col("row_count")
+    counts = per_shop.join(known, "shop_id", "left").select(
+        "*",
+        F.when(F.col("shop_id").isNull(), of_shop).otherwise(0).alias("null_shop_id"),
+        F.when(F.col("shop_id").isNotNull() & F.col("known").isNull(), of_shop).otherwise(0).alias("unknown_shop_rows"),
+    )
+    columns = [c for c in counts.columns if c not in ("shop_id", "known")]
+    return counts.agg(*[F.coalesce(F.sum(c), F.lit(0).cast("bigint")).alias(c) for c in columns]).select(
+        F.lit(name).alias("table_name"), "*"
     )
-    # Two one-row partial reports, combined by summing: no join between them.
-    both = stats.unionByName(unknown)
-    return both.agg(*[F.sum(c).alias(c) for c in both.columns]).select(F.lit(name).alias("table_name"), "*")
 
 
 def fact_quality_report(

@@ -70,19 +70,7 @@ def city_scatter(top: DataFrame) -> DataFrame:
     """
     point = F.struct(F.col("view_count").cast("double").alias("v"), F.col("per_pay").cast("double").alias("p"))
 
-    def order(a: Column, b: Column) -> Column:
-        by_views = F.when(a["v"] < b["v"], -1).when(a["v"] > b["v"], 1)
-        by_pay = (
-            F.when(a["p"].isNull() & b["p"].isNull(), 0)
-            .when(a["p"].isNull(), -1)
-            .when(b["p"].isNull(), 1)
-            .when(a["p"] < b["p"], -1)
-            .when(a["p"] > b["p"], 1)
-            .otherwise(0)
-        )
-        return F.coalesce(by_views, by_pay)
-
-    points = F.array_sort(F.collect_list(point), order)
+    points = F.sort_array(F.collect_list(point))
     return top.groupBy(F.col("city_name").alias("name")).agg(points.alias("_p")).select(
         "name", F.lit("scatter").alias("type"), F.transform("_p", lambda p: F.array(p["v"], p["p"])).alias("data")
     )

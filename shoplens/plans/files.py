@@ -19,7 +19,6 @@ from shoplens.operators.activity import shop_pay_activity
 from shoplens.operators.traffic import DEFAULT_SHOP, shop_view_buckets
 from shoplens.session import run_folder
 from shoplens.sources import lines
-from shoplens.sources.relational import read_in_ranges
 from shoplens.sources.warehouse import Warehouse
 from shoplens.tables import SHOP_COLUMNS, read_table
 
@@ -193,7 +192,7 @@ def import_shop_table(
     """
     source = read_table(spark, tables, "shop_info").select(*SHOP_COLUMNS)
     wh = warehouse_for(spark, "import_shop_table", warehouse)
-    return wh.replace("shop_staging", read_in_ranges(source, "shop_id", num_partitions))
+    return wh.replace("shop_staging", source.repartitionByRange(num_partitions, "shop_id"))
 
 
 CLEAN_STAGED_SHOPS_SQL = """

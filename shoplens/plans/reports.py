@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import activity, counters, engagement, quality, rankings, series, shops, sketches, traffic
+from shoplens.operators import activity, counters, engagement, quality, rankings, series, shops, sketches, traffic, trends
 from shoplens.sources import messages
 from shoplens.tables import read_table
 
@@ -581,3 +581,76 @@ GROUP BY 1, 2
 def city_weekly_views(spark: SparkSession, tables: str) -> DataFrame:
     """Views of known shops per city code and week label, for comparing city traffic."""
     return engagement.city_views_by_bucket(_shops(spark, tables), _views(spark, tables), _codes(spark, tables), "week")
+
+
+CATEGORY_SHARE_BY_CITY_SQL = f"""
+WITH c AS (
+  SELECT {_S_CITY} AS city_name, s.cate_3_name, count(*) AS pay_count
+  FROM user_pay p JOIN shop_info s ON s.shop_id = p.shop_id GROUP BY 1, 2
+)
+SELECT *, pay_count / sum(pay_count) OVER (PARTITION BY city_name) AS share FROM c
+"""
+
+
+def category_share_by_city(spark: SparkSession, tables: str) -> DataFrame:
+    """Each third-level category's share of a city's payments."""
+    return trends.category_share_by_city(_pays(spark, tables), _shops(spark, tables))
+
+
+SHOP_VIEW_TREND_SQL = """
+WITH v AS (
+  SELECT shop_id, date_trunc('month', time_stamp) AS m, count(*) AS n FROM user_view
+  WHERE shop_id IS NOT NULL AND time_stamp <> TIMESTAMP '1970-01-01' GROUP BY 1, 2
+), k AS (
+  SELECT shop_id, m FROM v UNION SELECT shop_id, m + INTERVAL 1 MONTH FROM v
+), t AS (
+  SELECT k.shop_id, k.m, coalesce(a.n, 0) AS n, coalesce(b.n, 0) AS p
+  FROM k LEFT JOIN v a ON a.shop_id = k.shop_id AND a.m = k.m
+  LEFT JOIN v b ON b.shop_id = k.shop_id AND b.m = k.m - INTERVAL 1 MONTH
+  WHERE k.m <= (SELECT max(m) FROM v)
+)
+SELECT shop_id, strftime(m, '%Y-%m') AS month, n AS view_count, p AS previous_count, n - p AS change,
+       CASE WHEN p > 0 THEN (n - p) / p END AS change_rate, n < p AS falling
+FROM t
+"""
+
+
+def shop_view_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Month-over-month change of each shop's views, to flag shops whose traffic falls."""
+    return trends.shop_view_trend(_views(spark, tables))
+
+
+PAYER_RETENTION_BY_MONTH_SQL = """
+WITH p AS (
+  SELECT DISTINCT user_id, date_trunc('month', time_stamp) AS m FROM user_pay
+  WHERE user_id IS NOT NULL AND time_stamp <> TIMESTAMP '1970-01-01'
+), f AS (SELECT user_id, min(m) AS f FROM p GROUP BY 1),
+n AS (SELECT f, count(*) AS new_payers FROM f GROUP BY 1)
+SELECT strftime(f.f, '%Y-%m') AS first_month, CAST(date_diff('month', f.f, p.m) AS INTEGER) AS months_later,
+       any_value(n.new_payers) AS new_payers, count(*) AS active_payers, count(*) / any_value(n.new_payers) AS retention
+FROM p JOIN f USING (user_id) JOIN n ON n.f = f.f GROUP BY 1, 2
+"""
+
+
+def payer_retention_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of each month's new payers who pay again in later months."""
+    return trends.payer_retention_by_month(_pays(spark, tables))
+
+
+PAYMENTS_AFTER_VIEWS_SQL = """
+WITH p AS (
+  SELECT shop_id, EXISTS (
+    SELECT 1 FROM user_view v WHERE v.user_id = p.user_id AND v.shop_id = p.shop_id
+      AND v.time_stamp <= p.time_stamp AND v.time_stamp >= p.time_stamp - INTERVAL 7 DAY) AS after_view
+  FROM user_pay p
+  WHERE user_id IS NOT NULL AND time_stamp IS NOT NULL AND shop_id IN (SELECT shop_id FROM shop_info)
+)
+SELECT shop_id, count(*) AS pay_count, count(*) FILTER (after_view) AS after_view_count,
+       count(*) FILTER (after_view) / count(*) AS after_view_share
+FROM p GROUP BY 1
+"""
+
+
+def payments_after_views(spark: SparkSession, tables: str) -> DataFrame:
+    """How many of each shop's payments follow a view of its page by the same user."""
+    return trends.payments_after_views(_pays(spark, tables), _views(spark, tables), _shops(spark, tables))

@@ -100,8 +100,8 @@ class Warehouse:
         if quarantine:
             qschema = T.StructType([parsed.schema[c] for c in ("file_name", "line_no", "line", "reason")])
             self._commit(quarantine, f"{folder}/outcome=rejected", qschema)
-            if log.isEnabledFor(logging.INFO):
-                log.info("%s: %d lines rejected into %s", table, self.rejected_lines(quarantine), quarantine)
+            if rejected := self.rejected_lines(quarantine):
+                log.warning("%s: %d lines rejected into %s", table, rejected, quarantine)
         return self.read(table)
 
     def rejected_lines(self, quarantine: str) -> int:

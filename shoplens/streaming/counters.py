@@ -28,9 +28,8 @@ from shoplens.streaming.source import LIVE_TRIGGER, start_with_state_partitions
 from shoplens.streaming.stores import CounterTable
 
 PARSE_METRICS = "payment_message_parsing"
-# Largest shop-to-city map (rows) broadcast to the stream's tasks: about
-# 40 bytes a row once hashed, so 2M rows stay under 100 MB per executor.
-BROADCAST_MAP_ROWS = 2_000_000
+# Parts into which the messages of one shop split when the city lookup shuffles.
+SHOP_PARTS = 16
 
 
 def observed_messages(messages: DataFrame) -> DataFrame:
@@ -44,15 +43,15 @@ def observed_messages(messages: DataFrame) -> DataFrame:
     ).where(F.col("shop_id").isNotNull())
 
 
-def shop_code_map(shops: DataFrame, city_codes: DataFrame, broadcast_rows: int = BROADCAST_MAP_ROWS) -> DataFrame:
-    """``shop_id, city_code`` of shops with a code, for the stream-static join.
+def shop_code_map(shops: DataFrame, city_codes: DataFrame) -> DataFrame:
+    """``shop_id, part, city_code`` of shops with a code, for the stream-static join.
 
-    Micro-batches are planned without adaptive execution, so the map's size
-    is checked here, once, when the stream is defined: it is broadcast when
-    it has at most ``broadcast_rows`` rows and otherwise joined by shuffle.
+    Each shop has a row for every part, so a busy shop's messages spread over
+    several tasks where Spark finds the map too large to broadcast.
     """
-    codes = shop_city_codes(shops, city_codes).where(F.col("city_code").isNotNull()).select("shop_id", "city_code")
-    return F.broadcast(codes) if codes.count() <= broadcast_rows else codes
+    codes = shop_city_codes(shops, city_codes).where(F.col("city_code").isNotNull())
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SHOP_PARTS - 1))).alias("part")
+    return codes.select("shop_id", parts, "city_code")
 
 
 def counter_updates(
@@ -60,26 +59,29 @@ def counter_updates(
     shops: DataFrame | None = None,
     city_codes: DataFrame | None = None,
     scopes: Sequence[str] = (SHOP_SCOPE, CITY_SCOPE),
-    broadcast_rows: int = BROADCAST_MAP_ROWS,
+    keys: Sequence[str] = ("scope", "counter_key"),
 ) -> DataFrame:
     """Streaming ``scope, counter_key, total``: running count per counter.
 
     Shop counters cover every readable shop id, known or not. City counters
     count messages of shops in ``shops`` by their city code; shops sharing a
-    code share a counter.
+    code share a counter. ``keys`` are the columns that tell counters apart; by
+    ``counter_key`` alone, equal keys of a shop and a city are one counter.
     """
-    parsed = observed_messages(messages).select("shop_id")
+    parsed = observed_messages(messages).select(
+        "shop_id", F.pmod("offset", F.lit(SHOP_PARTS)).cast("int").alias("part")
+    )
     shop_row = F.struct(F.lit(SHOP_SCOPE).alias("scope"), counter_key(F.col("shop_id")).alias("counter_key"))
     if CITY_SCOPE in scopes:
         if shops is None or city_codes is None:
             raise ValueError("city counters need shops and city_codes")
-        parsed = parsed.join(shop_code_map(shops, city_codes, broadcast_rows), "shop_id", "left")
+        parsed = parsed.join(shop_code_map(shops, city_codes), ["shop_id", "part"], "left")
         city_row = F.struct(F.lit(CITY_SCOPE).alias("scope"), counter_key(F.col("city_code")).alias("counter_key"))
         rows = [shop_row, city_row] if SHOP_SCOPE in scopes else [city_row]
     else:
         rows = [shop_row]
     events = parsed.select(F.explode(F.array(*rows)).alias("r")).select("r.*").where(F.col("counter_key").isNotNull())
-    return events.groupBy("scope", "counter_key").agg(F.count(F.lit(1)).alias("total"))
+    return events.groupBy(*keys).agg(F.count(F.lit(1)).alias("total"))
 
 
 def start_trade_counters(
@@ -100,7 +102,7 @@ def start_trade_counters(
     the session's shuffle partitions); use a new checkpoint, and a new
     store, to start counting afresh.
     """
-    updates = counter_updates(messages, shops, city_codes, scopes)
+    updates = counter_updates(messages, shops, city_codes, scopes, store.key_columns)
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)

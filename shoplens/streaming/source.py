@@ -19,8 +19,9 @@ def read_topic_folder(spark: SparkSession, folder: str, glob: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages landed as Parquet files in ``folder`` (``key, value, topic,
     partition, offset, timestamp``). New files are picked up as they arrive;
-    ``glob`` restricts which file names count."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    ``glob`` restricts which file names count. Files delivered late count
+    however old they are."""
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", "36500d")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:

@@ -43,7 +43,16 @@ class CounterTable:
         if opening is not None:
             self.key_columns = ["counter_key"]
             seed = opening.select("counter_key", decimal_text(F.col("total")).alias("total"))
-            seed.write.mode("ignore").parquet(self._batch_path(SEED_BATCH))
+            if not self._is_seeded(seed):
+                seed.write.mode("overwrite").parquet(self._batch_path(SEED_BATCH))
+
+    def _is_seeded(self, seed: DataFrame) -> bool:
+        """Whether the whole seed is there; an interrupted run may have left part of it."""
+        try:
+            there = self.spark.read.schema(seed.schema).parquet(self._batch_path(SEED_BATCH)).count()
+        except AnalysisException:
+            return False
+        return there == seed.count()
 
     def _batch_path(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
@@ -206,6 +215,8 @@ class KeyValueCounterSink:
     store with the opening totals once with :meth:`seed`.
     """
 
+    key_columns = ("counter_key",)
+
     def __init__(self, client_factory, opening: DataFrame | None = None, chunk_size: int = 500):
         self.client_factory = client_factory
         self.opening = opening

@@ -48,6 +48,10 @@ CASES = [
     ("hourly_payment_profile", False),
     ("repeat_payer_share", False),
     ("city_weekly_views", False),
+    ("category_share_by_city", False),
+    ("shop_view_trend", False),
+    ("payer_retention_by_month", False),
+    ("payments_after_views", False),
 ]
 
 SQL_NAMES = {"backfill_trade_counters": "TRADE_COUNTERS_FROM_PAYMENTS_SQL"}
