@@ -33,9 +33,9 @@ def _throw(element, weight, owner, until, size):
     """All darts that arrive before ``until`` of their owner: key (owner and coordinate), time, identity."""
     keys, times, marks = [], [], []
     low, width = 0.0, 1.0
-    region = np.uint64(1)
+    region = np.array([_REGION])
     while (rows := np.flatnonzero(weight > low)).size:
-        state = mix(element[rows] + region * _REGION)
+        state = mix(element[rows] + region)
         time = np.zeros(len(rows))
         while rows.size:
             state = mix(state + _DRAW)
@@ -48,7 +48,7 @@ def _throw(element, weight, owner, until, size):
             keys.append(owner[rows][hit] * size + (place[hit] % np.uint64(size)).astype(np.int64))
             times.append(time[hit])
             marks.append(place[hit])
-        low, width, region = low + width, low + width, region + np.uint64(1)
+        low, width, region = low + width, low + width, region + _REGION
     return np.concatenate(keys), np.concatenate(times), np.concatenate(marks)
 
 

@@ -28,7 +28,7 @@ SPACE = "▁"
 _LITERAL_SPACE_SIGN = "\udc81"
 FREQUENT_WORDS = 100_000
 LONGEST_SHARED_WORD = 64
-_REMEMBERED_WORDS = 100_000
+_REMEMBERED_WORDS = 300_000
 _ROWS_AT_ONCE = 500
 _LETTERS = r"[^\W\d_]"
 # No piece mixes letters and other signs, so words can be cut between them.
@@ -50,6 +50,11 @@ class PieceTable:
     def longest(self) -> int:
         return max(map(len, self.ids), default=1)
 
+    @cached_property
+    def prefixes(self) -> frozenset[str]:
+        """What longer pieces begin with."""
+        return frozenset(piece[:n] for piece in self.ids for n in range(1, len(piece)))
+
     @cached_property
     def unknown_score(self) -> float:
         return min(self.scores.values(), default=0.0) - 10
@@ -69,19 +74,19 @@ class PieceTable:
 
     def split(self, word: str) -> list[str]:
         """The split of one word with the highest total score."""
-        best, start, longest, unknown = [0.0], [0], self.longest, self.unknown_score
-        for end in range(1, len(word) + 1):
-            top, at = -math.inf, end - 1
-            for begin in range(max(0, end - longest), end):
-                score = self.scores.get(word[begin:end])
-                if score is None:
-                    if begin < end - 1:
-                        continue
+        size, scores, prefixes, unknown = len(word), self.scores, self.prefixes, self.unknown_score
+        best, start = [0.0] + [-math.inf] * size, [0] * (size + 1)
+        for begin in range(size):
+            reached = best[begin]
+            for end in range(begin + 1, size + 1):
+                piece = word[begin:end]
+                score = scores.get(piece)
+                if score is None and end == begin + 1:
                     score = unknown
-                if best[begin] + score > top:
-                    top, at = best[begin] + score, begin
-            best.append(top)
-            start.append(at)
+                if score is not None and reached + score > best[end]:
+                    best[end], start[end] = reached + score, begin
+                if piece not in prefixes:
+                    break
         out, end = [], len(word)
         while end:
             out.append(word[start[end] : end])
