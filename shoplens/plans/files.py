@@ -25,21 +25,28 @@ from shoplens.tables import SHOP_COLUMNS, read_table
 EVENT_COLUMNS = ["user_id", "shop_id", "time_stamp"]
 
 
-def warehouse_for(spark: SparkSession, job: str, warehouse: Warehouse | None = None) -> Warehouse:
-    """``warehouse`` if given, else a fresh warehouse database for one run of ``job`` under the shared folder."""
+def warehouse_for(spark: SparkSession, job: str, warehouse: Warehouse | str | None = None) -> Warehouse:
+    """``warehouse`` if given, else a fresh warehouse database for one run of ``job`` under the shared folder.
+
+    A text names a standing warehouse by its folder or as ``FOLDER,DATABASE``.
+    """
+    if isinstance(warehouse, str):
+        root, _, database = warehouse.partition(",")
+        return Warehouse(spark, root, database or "shop_dw")
     if warehouse is not None:
         return warehouse
     return Warehouse(spark, run_folder(spark, job), database=f"shop_dw_{uuid.uuid4().hex[:10]}")
 
 
-def ingest_shop_file(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
+def ingest_shop_file(spark: SparkSession, tables: str, warehouse: Warehouse | str | None = None) -> DataFrame:
     """Typed shop rows of the shop file; rejected lines quarantined with a reason."""
     parsed = lines.parse_shop_lines(read_table(spark, tables, "shop_lines"))
     wh = warehouse_for(spark, "ingest_shop_file", warehouse)
-    return wh.load_parsed(parsed, "shop_info", ["file_name", "line_no", *SHOP_COLUMNS], quarantine="shop_info_rejected")
+    returned = ["file_name", "line_no", *SHOP_COLUMNS]
+    return wh.load_parsed(parsed, "shop_info", SHOP_COLUMNS, quarantine="shop_info_rejected", returned=returned)
 
 
-def ingest_shop_file_narrow(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
+def ingest_shop_file_narrow(spark: SparkSession, tables: str, warehouse: Warehouse | str | None = None) -> DataFrame:
     """Shop id, city and required spend per head of the shop file; rejects counted in quarantine."""
     parsed = lines.parse_shop_lines_narrow(read_table(spark, tables, "shop_lines"))
     wh = warehouse_for(spark, "ingest_shop_file_narrow", warehouse)
@@ -136,15 +143,15 @@ LOAD_VIEW_FILE_OVERWRITE_SQL = (
 )
 
 
-def ingest_pay_file(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
+def ingest_pay_file(spark: SparkSession, tables: str, warehouse: Warehouse | str | None = None) -> DataFrame:
     """Typed payments of the payment files, every line validated, rejects quarantined."""
     parsed = lines.parse_event_lines(read_table(spark, tables, "pay_lines"))
     wh = warehouse_for(spark, "ingest_pay_file", warehouse)
-    columns = ["file_name", "line_no", "user_id", "shop_id", "time_stamp", "day"]
-    return wh.load_parsed(parsed, "user_pay_lines", columns, quarantine="user_pay_rejected")
+    returned = ["file_name", "line_no", *EVENT_COLUMNS, "day"]
+    return wh.load_parsed(parsed, "user_pay", EVENT_COLUMNS, quarantine="user_pay_rejected", returned=returned)
 
 
-def ingest_view_file(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
+def ingest_view_file(spark: SparkSession, tables: str, warehouse: Warehouse | str | None = None) -> DataFrame:
     """Shop and day of each accepted view line; the user field is never parsed."""
     parsed = lines.parse_event_lines(read_table(spark, tables, "view_lines"), parse_user=False)
     wh = warehouse_for(spark, "ingest_view_file", warehouse)
@@ -164,13 +171,13 @@ def load_event_file(wh: Warehouse, table: str, delivered: DataFrame) -> DataFram
     )
 
 
-def load_pay_file_overwrite(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
+def load_pay_file_overwrite(spark: SparkSession, tables: str, warehouse: Warehouse | str | None = None) -> DataFrame:
     """Replace the warehouse payment table with the accepted lines of the payment files."""
     wh = warehouse_for(spark, "load_pay_file_overwrite", warehouse)
     return load_event_file(wh, "user_pay", read_table(spark, tables, "pay_lines"))
 
 
-def load_view_file_overwrite(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
+def load_view_file_overwrite(spark: SparkSession, tables: str, warehouse: Warehouse | str | None = None) -> DataFrame:
     """Replace the warehouse view table with the accepted lines of the view files."""
     wh = warehouse_for(spark, "load_view_file_overwrite", warehouse)
     return load_event_file(wh, "user_view", read_table(spark, tables, "view_lines"))
@@ -208,7 +215,7 @@ def rebuild_shops_from_staging(wh: Warehouse, staged: DataFrame) -> DataFrame:
     return wh.replace("shop_info", shops.clean_staged_shops(staged))
 
 
-def clean_staged_shops(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
+def clean_staged_shops(spark: SparkSession, tables: str, warehouse: Warehouse | str | None = None) -> DataFrame:
     """Rebuild the shop table from staging without single quotes; staging is left as it is."""
     wh = warehouse_for(spark, "clean_staged_shops", warehouse)
     return rebuild_shops_from_staging(wh, read_table(spark, tables, "shop_staged"))
@@ -219,7 +226,7 @@ SELECT replace(city_name, '''', '') AS city_name, sum(per_pay) AS pay FROM shop_
 """
 
 
-def city_spend_from_staged(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
+def city_spend_from_staged(spark: SparkSession, tables: str, warehouse: Warehouse | str | None = None) -> DataFrame:
     """The warehouse report chain: rebuild the shop table from staging, then sum spend by city."""
     wh = warehouse_for(spark, "city_spend_from_staged", warehouse)
     cleaned = rebuild_shops_from_staging(wh, read_table(spark, tables, "shop_staged"))
@@ -250,7 +257,7 @@ def revenue_reports(dim: DataFrame, pays: DataFrame, k_revenue: int = 10, k_popu
     return out
 
 
-def revenue_report_from_files(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
+def revenue_report_from_files(spark: SparkSession, tables: str, warehouse: Warehouse | str | None = None) -> DataFrame:
     """The batch ranking job from delivered shop and payment files.
 
     The shop file is parsed with missing measures as 0, and its first line

@@ -60,6 +60,9 @@ class Warehouse:
 
     def _commit(self, table: str, folder: str, schema: T.StructType) -> None:
         self.create_table(table, schema)
+        there = self.read(table).columns
+        if there != schema.names:
+            raise ValueError(f"table {table} has the columns {there}, not {schema.names}")
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
 
@@ -77,6 +80,7 @@ class Warehouse:
         columns: list[str],
         quarantine: str | None = None,
         cluster_by: list[str] | None = None,
+        returned: list[str] | None = None,
     ) -> DataFrame:
         """Write accepted and rejected lines of one parse in a single pass.
 
@@ -89,6 +93,9 @@ class Warehouse:
         ``cluster_by`` sorts each task's rows by those columns before writing
         (no shuffle), so Parquet's per-row-group minimum and maximum let a
         filter on the first column skip most of the file.
+
+        ``returned`` names other columns of ``parsed`` to return, such as the
+        place of each line, which the table itself doesn't have.
         """
         folder = self._new_folder(table)
         out = parsed.withColumn("outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
@@ -102,7 +109,11 @@ class Warehouse:
             self._commit(quarantine, f"{folder}/outcome=rejected", qschema)
             if rejected := self.rejected_lines(quarantine):
                 log.warning("%s: %d lines rejected into %s", table, rejected, quarantine)
-        return self.read(table)
+        if not returned:
+            return self.read(table)
+        if self.read(table).isEmpty():
+            return self.spark.createDataFrame([], T.StructType([parsed.schema[c] for c in returned]))
+        return self.spark.read.parquet(f"{folder}/outcome=accepted").select(*returned)
 
     def rejected_lines(self, quarantine: str) -> int:
         """Number of quarantined lines (answered from Parquet footers)."""

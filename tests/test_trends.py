@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.text import parse_integer
 from shoplens.operators import quality, trends
+from shoplens.plans import files
 from shoplens.streaming.counters import start_trade_counters
 from shoplens.streaming.source import CATCH_UP_TRIGGER, read_topic_folder
 from shoplens.streaming.stores import SEED_BATCH, CounterTable
-from shoplens.tables import MESSAGE_SCHEMA
+from shoplens.tables import MESSAGE_SCHEMA, SHOP_COLUMNS
 from tests import fixtures
+from tests.conftest import data_dir
 
 
 def at(text):
@@ -83,7 +85,7 @@ def deliver(spark, folder, name, shops, age_days=0):
 
 
 def test_late_files_and_shared_keys_are_counted(spark, tmp_path):
-    topic, opening = str(tmp_path / "topic"), spark.createDataFrame([("Trade1", "10"), ("Trade8", "4")], "counter_key string, total string")
+    topic, opening = str(tmp_path / "topic"), spark.createDataFrame([("Trade<1>", "10"), ("Trade<8>", "4")], "counter_key string, total string")
     shops = fixtures.shops(spark).where("shop_id = 2").withColumn("city_name", F.lit("1"))
     codes = fixtures.city_codes(spark, [("1", "1")])
     # An interrupted run left half of the opening totals.
@@ -96,4 +98,14 @@ def test_late_files_and_shared_keys_are_counted(spark, tmp_path):
         )
         query.awaitTermination()
     # Shop 1 sold three times and city "1" (shop 2) twice: 10 + 3 + 2.
-    assert rows(store.totals()) == [("Trade1", "15"), ("Trade2", "2"), ("Trade8", "4")]
+    assert rows(store.totals()) == [("Trade<1>", "15"), ("Trade<2>", "2"), ("Trade<8>", "4")]
+
+
+def test_a_standing_warehouse_keeps_each_table_s_columns(spark, tmp_path):
+    tables, warehouse = data_dir("sf0.001"), f"{tmp_path}/dw,standing_dw"
+    assert files.ingest_shop_file(spark, tables, warehouse=warehouse).columns == ["file_name", "line_no", *SHOP_COLUMNS]
+    assert files.clean_staged_shops(spark, tables, warehouse=warehouse).columns == SHOP_COLUMNS
+    assert files.ingest_shop_file(spark, tables, warehouse=warehouse).columns == ["file_name", "line_no", *SHOP_COLUMNS]
+    once = files.load_pay_file_overwrite(spark, tables, warehouse=warehouse).count()
+    assert files.ingest_pay_file(spark, tables, warehouse=warehouse).count() == once
+    assert spark.table("standing_dw.user_pay").count() == once
