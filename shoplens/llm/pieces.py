@@ -138,7 +138,8 @@ def frequent_splits(docs: DataFrame, text: str, table: PieceTable, words: int =
             for t in batch["text"]:
                 found.update(words_of(t))
             kept = {w: n for w, n in found.items() if len(w) <= LONGEST_SHARED_WORD and _LITERAL_SPACE_SIGN not in w}
-            yield pd.DataFrame({"word": list(kept), "n": list(kept.values())}, columns=["word", "n"]).astype({"n": int})
+            if kept:
+                yield pd.DataFrame({"word": list(kept), "n": list(kept.values())})
 
     texts = docs.where(F.col(text).isNotNull()).select(F.col(text).alias("text"))
     counts = texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
