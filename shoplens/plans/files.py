@@ -303,7 +303,7 @@ def shop_views_from_files(
     """One shop's views per day (1), week (2) or month (3) read from the view files."""
     resolve_grain(grain)
     parsed = lines.parse_event_lines(read_table(spark, tables, "view_lines"), parse_user=False)
-    return shop_view_buckets(lines.accepted(parsed), shop_id, grain, day="day").orderBy("time_stamp")
+    return shop_view_buckets(lines.accepted(parsed), shop_id, grain).orderBy("time_stamp")
 
 
 SHOP_VIEWS_FROM_FILES_SQL = (

@@ -8,7 +8,6 @@ with it.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -71,20 +70,14 @@ def shared_folder(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
     Read from ``spark.checkpoint.dir`` (or a folder set with
-    ``SparkContext.setCheckpointDir``). In local mode, where one machine is
-    the whole cluster, an unset folder is replaced by a fresh temporary one;
-    on a cluster an unset folder is an error, because a machine-local folder
-    would not survive the loss of that machine.
+    ``SparkContext.setCheckpointDir``). An unset folder is an error, because a
+    machine-local one would not survive the loss of that machine.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if path:
         return path.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="shoplens-")
-        spark.sparkContext.setCheckpointDir(path)
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder such as hdfs:///checkpoints")
 
 
