@@ -47,7 +47,7 @@ def shop_view_trend(views: DataFrame) -> DataFrame:
     to the latest month in which any shop was viewed.
     """
     monthly = _timed(views.where(F.col("shop_id").isNotNull())).groupBy("shop_id", _month_number().alias("m")).count()
-    latest = monthly.agg(F.max("m").alias("latest"))
+    not_yet = monthly.agg((F.max("m") + 1).alias("m"))
     zero = F.lit(0).cast("long")
     both = monthly.select("shop_id", "m", F.col("count").alias("now"), zero.alias("before")).unionByName(
         monthly.select("shop_id", (F.col("m") + 1).alias("m"), zero.alias("now"), F.col("count").alias("before"))
@@ -55,7 +55,7 @@ def shop_view_trend(views: DataFrame) -> DataFrame:
     change = F.col("view_count") - F.col("previous_count")
     return (
         both.groupBy("shop_id", "m").agg(F.sum("now").alias("view_count"), F.sum("before").alias("previous_count"))
-        .join(F.broadcast(latest), F.col("m") <= F.col("latest"))
+        .join(F.broadcast(not_yet), "m", "left_anti")
         .select(
             "shop_id", _month_label(F.col("m")).alias("month"), "view_count", "previous_count", change.alias("change"),
             F.when(F.col("previous_count") > 0, change / F.col("previous_count")).alias("change_rate"),
