@@ -1,15 +1,16 @@
 """Removal of passages that an earlier document already holds, byte by byte.
 
-Suffixes of all documents are put in order by the polynomial prefix hash of
-their first ``length`` bytes, so equal beginnings stand together. Passes over
-the documents keep the sort small and spread out:
+Suffixes of all documents are sorted, so that those with equal beginnings stand
+together. Passes over the documents keep the sort small and spread out:
 
 1. Every window of ``length`` bytes names the least hash among its shorter
    grams. Equal windows name the same one, so only windows whose gram occurs in
    two documents can repeat.
 2. Neighbouring windows that name the same gram form a stretch. If an earlier
    document holds the whole stretch, all its windows are settled.
-3. Only the windows left are sorted one by one, in buckets of hash values.
+3. The text of each other stretch goes, once, to a bucket chosen by its gram.
+   There the suffixes that begin in it are sorted, and compared byte by byte
+   where their hashes agree.
 
 Documents are handled in groups of consecutive ids. A group sends each hash
 once, so a passage that a third of all documents hold costs a bucket one entry
@@ -18,7 +19,7 @@ per group, and the first group that holds a hash settles it for all later ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,20 +27,22 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.hashing import PrefixHash, chunks
+from shoplens.llm.hashing import PrefixHash, chunks, mix
+from shoplens.llm.suffixes import sort_suffixes
 
 MIN_BYTES = 50
 GROUP_BYTES = 4 << 20
 BUCKET_ENTRIES = 1 << 18
 _CHUNK_BYTES = 1 << 19
 # Bytes of each hash sent besides its bucket. A false match in step 1 only costs
-# time; in the others it has a chance of about 4 in 10**12 per hash at any size,
-# as buckets hold a constant number of hashes.
-_SENT_BYTES = {1: 4, 2: 7, 3: 7}
+# time; in step 2 it has a chance of about 4 in 10**12 per hash at any size, as
+# buckets hold a constant number of hashes.
+_SENT_BYTES = {1: 4, 2: 7}
 
 RESULT = "doc long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
 _MASK = "group long, bucket long, step int, mask binary"
 _HASHES = "bucket long, group long, hashes binary, repeated binary"
+_TEXTS = "bucket long, group long, texts binary, sizes binary, docs binary, grams binary"
 
 
 class Stretches(NamedTuple):
@@ -58,11 +61,11 @@ class Stretches(NamedTuple):
     def whole(self, length: int) -> np.ndarray:
         return self.hashes.of(self.first, self.last + length)
 
-    def windows(self) -> tuple[np.ndarray, np.ndarray]:
-        """Start of every window, and the index of its stretch."""
-        count = self.last - self.first + 1
-        stretch = np.repeat(np.arange(len(count)), count)
-        return np.arange(len(stretch)) + (self.first - np.cumsum(count) + count)[stretch], stretch
+
+def _each(start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``count`` consecutive numbers from each ``start``, and which start each belongs to."""
+    owner = np.repeat(np.arange(len(count)), count)
+    return np.arange(len(owner)) + (start - np.cumsum(count) + count)[owner], owner
 
 
 def _least_of_run(values: np.ndarray, run: int) -> np.ndarray:
@@ -83,10 +86,11 @@ def _stretches(raw: list[bytes], number: int, length: int) -> Stretches:
     least = _least_of_run(hashes.windows(gram), length - gram + 1) if len(data) >= length else np.zeros(0, np.uint64)
     doc = np.repeat(np.arange(len(raw)), sizes)[: len(least)]
     ends = np.cumsum(sizes)
+    # Least hashes are small; mixed again, they spread over all buckets.
     new = np.flatnonzero((np.diff(least, prepend=~least[:1]) != 0) | (np.diff(doc, prepend=-1) != 0))
     doc = doc[new]
     last = np.minimum(np.append(new[1:], len(least))[: len(new)] - 1, ends[doc] - length)
-    out = Stretches(hashes, new, last, doc + number, (ends - sizes)[doc], least[new])
+    out = Stretches(hashes, new, last, doc + number, (ends - sizes)[doc], mix(least[new]))
     return out.where(last >= new)
 
 
@@ -165,24 +169,91 @@ def _is_in(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return chosen[np.minimum(np.searchsorted(chosen, values), len(chosen) - 1)] == values
 
 
-def _windows(
-    parts: list[Stretches], masks: pd.DataFrame, bits: int, length: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start in its document, document and hash of each suspect window, and whether its stretch is settled."""
+class Texts(NamedTuple):
+    """The suspect stretches of a group, and the distinct texts among them that no earlier group holds."""
+
+    start: np.ndarray  # of each stretch in its document
+    count: np.ndarray  # windows of each stretch
+    doc: np.ndarray
+    text: np.ndarray  # number of the stretch's text; texts are sorted by gram
+    first: np.ndarray  # stretch that stands for each text: one of the first document with it
+    gram: np.ndarray
+    open: np.ndarray  # texts that no earlier group holds
+
+
+def _texts(parts: list[Stretches], masks: pd.DataFrame, bits: int, length: int) -> Texts:
     wholes, _ = _wholes(parts, length)
     held = wholes[_answers(masks, 2, wholes, bits)]
-    starts, docs, hashes, settled = [], [], [], []
-    for p in parts:
-        start, stretch = p.windows()
-        starts.append(start - p.begin[stretch])
-        docs.append(p.doc[stretch])
-        settled.append(_is_in(p.whole(length), held)[stretch])
-        hashes.append(p.hashes.of(start, start + length))
-    return _joined(starts, np.int64), _joined(docs, np.int64), _joined(hashes, np.uint64), _joined(settled, bool)
+    whole, gram = _joined([p.whole(length) for p in parts], np.uint64), _joined([p.gram for p in parts], np.uint64)
+    order = np.lexsort((whole, gram))
+    new = np.diff(whole[order], prepend=~whole[order][:1]) != 0
+    text = np.zeros(len(order), np.int64)
+    text[order] = np.cumsum(new) - 1
+    first = order[new]
+    return Texts(
+        _joined([p.first - p.begin for p in parts], np.int64), _joined([p.last - p.first + 1 for p in parts], np.int64),
+        _joined([p.doc for p in parts], np.int64), text, first, gram[first], ~_is_in(whole[first], held),
+    )
+
+
+def _send_texts(group: int, raw: list[bytes], found: Texts, bits: int, length: int) -> pd.DataFrame:
+    data, sizes = np.frombuffer(b"".join(raw), np.uint8), np.array([len(t) for t in raw])
+    sent, gram = found.first[found.open], found.gram[found.open]
+    doc, size = found.doc[sent], found.count[sent] + length - 1
+    begin, at = (np.cumsum(sizes) - sizes)[doc] + found.start[sent], _buckets(gram, bits)
+    rows = [
+        (bucket, group, data[_each(begin[a:b], size[a:b])[0]].tobytes(), size[a:b].tobytes(), doc[a:b].tobytes(), gram[a:b].tobytes())
+        for bucket, (a, b) in enumerate(zip(at[:-1], at[1:])) if b > a
+    ]
+    return pd.DataFrame(rows, columns=["bucket", "group", "texts", "sizes", "docs", "grams"])
+
+
+def _repeated_windows(found: Texts, masks: pd.DataFrame, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and document of every window that an earlier document holds."""
+    count = found.count[found.first]
+    sent = np.where(found.open, count, 0)
+    place = np.cumsum(sent) - sent
+    at, mine = _buckets(found.gram, bits), masks[masks["step"] == 3]
+    edges = np.append(place, sent.sum())[at]
+    answer = np.zeros(sent.sum(), bool)
+    for bucket, mask in zip(mine["bucket"], mine["mask"]):
+        a, b = edges[bucket], edges[bucket + 1]
+        answer[a:b] = np.unpackbits(np.frombuffer(mask, np.uint8), count=b - a)
+    # Later documents with the same text repeat all of it.
+    settled = ~found.open[found.text] | (found.doc > found.doc[found.first][found.text])
+    start, stretch = _each(found.start, found.count)
+    repeated = settled[stretch]
+    left = np.flatnonzero(~repeated)
+    owner = stretch[left]
+    repeated[left] = answer[place[found.text[owner]] + start[left] - found.start[owner]]
+    return start[repeated], found.doc[stretch[repeated]]
+
+
+def _compare_texts(rows: pd.DataFrame, length: int) -> pd.DataFrame:
+    """One bucket's answer to each group: which windows of its texts does an earlier document hold?"""
+    rows = rows.sort_values("group", ignore_index=True)
+    size, doc = (np.frombuffer(b"".join(rows[c]), np.int64) for c in ("sizes", "docs"))
+    gram = np.frombuffer(b"".join(rows["grams"]), np.uint64)
+    texts = np.array([len(s) // 8 for s in rows["sizes"]])
+    holder = np.repeat(np.arange(len(rows)), texts) << 32 | doc
+    at, text = _each(np.cumsum(size) - size, size - length + 1)
+    # A gram that only one text names has nothing to be compared with.
+    _, kind, named = np.unique(gram, return_inverse=True, return_counts=True)
+    some = np.flatnonzero((named > 1)[kind][text])
+    some = some[np.argsort(holder[text[some]], kind="stable")]
+    order, equal = sort_suffixes(np.frombuffer(b"".join(rows["texts"]), np.uint8), at[some], kind[text[some]], length)
+    order = some[order]
+    earliest = np.flatnonzero(~equal)[np.cumsum(~equal) - 1]
+    out = np.zeros(len(at), bool)
+    out[order] = holder[text[order]] > holder[text[order[earliest]]]
+    cuts = np.split(out, np.cumsum(np.bincount(np.repeat(np.arange(len(rows)), texts)[text], minlength=len(rows)))[:-1])
+    return pd.DataFrame(
+        {"group": rows["group"], "bucket": rows["bucket"], "step": 3, "mask": [np.packbits(c).tobytes() for c in cuts]}
+    )
 
 
 def _settle(rows: pd.DataFrame, step: int) -> pd.DataFrame:
-    """One bucket's answer to each group. Step 1: is the hash in two documents? Later: is it in an earlier group?"""
+    """One bucket's answer to each group. Step 1: is the hash in two documents? Step 2: is it in an earlier group?"""
     rows = rows.sort_values("group", ignore_index=True)
     width = _SENT_BYTES[step]
     sizes = np.array([len(h) // width for h in rows["hashes"]])
@@ -223,8 +294,7 @@ def remove_repeated_passages(
     A byte is removed if it lies in a string of ``length`` UTF-8 bytes that also
     starts in a document with a lower id. ``removed`` lists the maximal runs of
     such bytes as ``start, end``; ``kept`` joins the other bytes. Null texts
-    count as empty. ``id_col`` must be a long that identifies the rows. Strings
-    are compared by hash.
+    count as empty. ``id_col`` must be a long that identifies the rows.
     """
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     groups = max(1, -(-total // GROUP_BYTES))
@@ -239,22 +309,15 @@ def remove_repeated_passages(
         parts = _suspects(_group_stretches(_raw_texts(rows)[1], length), masks, bits)
         return _send(key[0], *_wholes(parts, length), bits, 2)
 
-    def windows(key: tuple, rows: pd.DataFrame, masks: pd.DataFrame) -> pd.DataFrame:
-        parts = _suspects(_group_stretches(_raw_texts(rows)[1], length), masks, bits)
-        _, doc, hashes, settled = _windows(parts, masks, bits, length)
-        return _send(key[0], *_distinct(hashes[~settled], doc[~settled]), bits, 3)
+    def texts(key: tuple, rows: pd.DataFrame, masks: pd.DataFrame) -> pd.DataFrame:
+        raw = _raw_texts(rows)[1]
+        parts = _suspects(_group_stretches(raw, length), masks, bits)
+        return _send_texts(key[0], raw, _texts(parts, masks, bits, length), bits, length)
 
     def cut(key: tuple, rows: pd.DataFrame, masks: pd.DataFrame) -> pd.DataFrame:
         ids, raw = _raw_texts(rows)
         parts = _suspects(_group_stretches(raw, length), masks, bits)
-        start, doc, hashes, repeated = _windows(parts, masks, bits, length)
-        left = np.flatnonzero(~repeated)
-        left = left[np.argsort(hashes[left], kind="stable")]
-        new = np.diff(hashes[left], prepend=~hashes[left][:1]) != 0
-        earlier = _answers(masks, 3, hashes[left][new], bits)
-        place = np.cumsum(new) - 1
-        repeated[left] = earlier[place] | (doc[left] > doc[left][new][place])
-        start, doc = start[repeated], doc[repeated]
+        start, doc = _repeated_windows(_texts(parts, masks, bits, length), masks, bits)
         edges = np.searchsorted(doc, np.arange(len(raw) + 1))
         out = []
         for i, data in enumerate(raw):
@@ -265,15 +328,16 @@ def remove_repeated_passages(
                         b"".join(data[a:b] for a, b in keep)))
         return pd.DataFrame(out, columns=["doc", "n_bytes", "removed", "kept"])
 
-    def settle(sent: DataFrame, step: int) -> DataFrame:
-        answers = sent.groupBy("bucket").applyInPandas(lambda rows: _settle(rows, step), _MASK)
-        return answers.repartition("group")
+    def settle(sent: DataFrame, answer: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+        return sent.groupBy("bucket").applyInPandas(answer, _MASK).repartition("group")
 
     # The three later passes read the same shuffled documents and answers as the first.
     by_group = rows.groupBy("group")
-    masks = settle(by_group.applyInPandas(grams, _HASHES), 1)
-    masks = masks.unionByName(settle(by_group.cogroup(masks.groupBy("group")).applyInPandas(stretches, _HASHES), 2))
-    masks = masks.unionByName(settle(by_group.cogroup(masks.groupBy("group")).applyInPandas(windows, _HASHES), 3))
+    masks = settle(by_group.applyInPandas(grams, _HASHES), lambda sent: _settle(sent, 1))
+    more = by_group.cogroup(masks.groupBy("group")).applyInPandas(stretches, _HASHES)
+    masks = masks.unionByName(settle(more, lambda sent: _settle(sent, 2)))
+    more = by_group.cogroup(masks.groupBy("group")).applyInPandas(texts, _TEXTS)
+    masks = masks.unionByName(settle(more, lambda sent: _compare_texts(sent, length)))
     return by_group.cogroup(masks.groupBy("group")).applyInPandas(cut, RESULT)
 
 
