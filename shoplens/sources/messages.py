@@ -72,6 +72,12 @@ def message_report(messages: DataFrame) -> DataFrame:
     )
 
 
+def in_key_order(messages: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Each key's messages in one partition, sorted by ``order_by``; those without a key spread over all."""
+    spread = F.when(F.col("key").isNull(), F.xxhash64(*order_by))
+    return messages.repartition("key", spread).sortWithinPartitions(*order_by)
+
+
 def publish_payment_messages(
     pays: DataFrame,
     target: str,
@@ -90,7 +96,8 @@ def publish_payment_messages(
     ``order_by``, each key's messages are sent by one task in table order,
     as Kafka keeps order only per key and partition; a key with a large
     share of the table then publishes from one task, which is the order
-    guarantee's price.
+    guarantee's price. Messages without a key need no order and go out from
+    all tasks.
 
     Any other format writes a folder standing in for the topic, committed by
     Spark's output protocol so a failed task never leaves a half-sent file.
@@ -100,7 +107,7 @@ def publish_payment_messages(
     messages = payment_messages(pays, carry=order_by)
     if fmt == "kafka":
         if order_by:
-            messages = messages.repartition("key").sortWithinPartitions(*order_by)
+            messages = in_key_order(messages, order_by)
         opts = {"kafka.bootstrap.servers": target, "topic": topic, "kafka.acks": "all", **(options or {})}
         messages.select("key", "value").write.format("kafka").options(**opts).save()
         return

@@ -1,31 +1,8 @@
-"""Import of a relational table in parallel ranges of a numeric key.
-
-The split follows the JDBC source's convention: ``num_partitions`` ranges of
-equal width between ``lower`` and ``upper``; the first range also takes NULL
-keys and everything below ``lower``, the last everything from its start up.
-Every row falls in exactly one range whatever the bounds, so no row is lost
-or read twice.
-"""
+"""Import of a relational table over JDBC in parallel ranges of a numeric key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def range_predicates(column: str, lower: int, upper: int, num_partitions: int) -> list[str]:
-    """SQL predicates covering every value of ``column`` exactly once."""
-    if num_partitions < 1:
-        raise ValueError("num_partitions must be at least 1")
-    if num_partitions == 1 or upper - lower < 2:
-        return ["1 = 1"]
-    num_partitions = min(num_partitions, upper - lower)
-    stride = (upper - lower) // num_partitions
-    bounds = [lower + stride * i for i in range(1, num_partitions)]
-    preds = [f"`{column}` < {bounds[0]} OR `{column}` IS NULL"]
-    preds += [f"`{column}` >= {lo} AND `{column}` < {hi}" for lo, hi in zip(bounds, bounds[1:])]
-    preds.append(f"`{column}` >= {bounds[-1]}")
-    return preds
 
 
 def read_jdbc_in_ranges(
@@ -38,29 +15,12 @@ def read_jdbc_in_ranges(
     num_partitions: int,
     properties: dict | None = None,
 ) -> DataFrame:
-    """Read a database table over JDBC, one task per range of ``column``."""
-    return spark.read.jdbc(
-        url, table, predicates=range_predicates(column, lower, upper, num_partitions), properties=properties or {}
-    )
+    """Read a whole database table, one task per range of ``column``.
 
-
-def read_in_ranges(source: DataFrame, column: str, num_partitions: int, lower: int | None = None,
-                   upper: int | None = None) -> DataFrame:
-    """Read any DataFrame source (for example an exported table) in key ranges.
-
-    Each range is a filter that the source can push down; the union of the
-    ranges is the whole source. Missing bounds are taken from the key's
-    minimum and maximum, one single-row aggregate that Parquet answers from
-    its footers.
+    ``lower`` and ``upper`` only set the width of the ranges: the first also
+    takes NULL and smaller keys, the last all greater ones.
     """
-    if lower is None or upper is None:
-        lo, hi = source.agg(F.min(column), F.max(column)).first()
-        lower = lo if lower is None else lower
-        upper = (hi + 1 if hi is not None else None) if upper is None else upper
-    if lower is None or upper is None:
-        return source
-    parts = [source.where(p) for p in range_predicates(column, int(lower), int(upper), num_partitions)]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionAll(part)
-    return result
+    return spark.read.jdbc(
+        url, table, column=column, lowerBound=lower, upperBound=upper, numPartitions=num_partitions,
+        properties=properties or {},
+    )

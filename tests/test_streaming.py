@@ -147,6 +147,25 @@ def test_published_messages_replay_each_key_in_table_order(spark, tmp_path):
     assert per_key(published, ["position.f", "position.r"]) == per_key(expected_rows, ["r"])
 
 
+def test_messages_without_a_key_spread_and_the_others_keep_their_order(spark):
+    from shoplens.sources.messages import in_key_order
+
+    rows = [(None if i % 2 else str(i % 6), i) for i in range(400)]
+    # Spark would join partitions as small as these.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sent = in_key_order(spark.createDataFrame(rows, "key string, r int").repartition(3), ["r"])
+        placed = sent.select("key", "r", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(r["r"] for r in placed) == list(range(400))
+    tasks = {key: {r["task"] for r in placed if r["key"] == key} for key in (None, "0", "2", "4")}
+    assert len(tasks[None]) > 1 and all(len(tasks[key]) == 1 for key in ("0", "2", "4"))
+    for key in ("0", "2", "4"):
+        order = [r["r"] for r in placed if r["key"] == key]
+        assert order == sorted(order)
+
+
 def test_compaction_keeps_the_latest_totals(spark, tmp_path):
     store = CounterTable(spark, str(tmp_path / "store"))
     schema = "scope string, counter_key string, total long"

@@ -1,11 +1,10 @@
-"""Small units: grain names, range predicates and the number rules."""
+"""Small units: grain names and the number rules."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import parse_integer, parse_number
 from shoplens.functions.timefmt import resolve_grain, strict_timestamp
-from shoplens.sources.relational import range_predicates
 
 
 @pytest.mark.parametrize("grain,name", [(1, "day"), (2, "week"), (3, "month"), ("iso_week", "iso_week"), ("day", "day")])
@@ -19,15 +18,6 @@ def test_unknown_grains_are_errors(grain):
         resolve_grain(grain)
 
 
-def test_range_predicates_shape():
-    assert range_predicates("id", 0, 100, 1) == ["1 = 1"]
-    preds = range_predicates("id", 0, 100, 4)
-    assert preds[0] == "`id` < 25 OR `id` IS NULL" and preds[-1] == "`id` >= 75" and len(preds) == 4
-    assert len(range_predicates("id", 0, 3, 10)) == 3
-    with pytest.raises(ValueError):
-        range_predicates("id", 0, 10, 0)
-
-
 def test_number_rules(spark):
     texts = ["12", "+12", "-0", "1.5", "1.", ".5", "1e3", "NaN", "Infinity", " 1", "1,0", "", None,
              "99999999999999999999", "0x10", "١٢"]
