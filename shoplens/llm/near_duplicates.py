@@ -24,6 +24,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 # 24 bands of 5 rows miss a pair with similarity 0.8 once in 14,000 times.
 BANDS, ROWS = 24, 5
+# Texts that show which shingles are common; a better guess only saves time.
+SAMPLE_BYTES = 8 << 20
 _CHUNK_BYTES = 1 << 20
 _DRAW = np.uint64(0xA0761D6478BD642F)
 _REGION = np.uint64(0xE7037ED1A0B428DB)
@@ -108,8 +110,8 @@ def candidate_pairs(bands: DataFrame) -> DataFrame:
 
     In each bucket every document is paired with two representatives: the
     lowest id and one drawn by a hash that differs from band to band. A bucket
-    thus yields pairs in proportion to its size, and what one bucket's
-    representatives miss, those of the others link.
+    thus yields pairs in proportion to its size. What the representatives miss
+    is left to ``pairs_between_classes``.
     """
     buckets = bands.select("doc", F.explode("bands").alias("bucket"))
     heads = (
@@ -124,6 +126,16 @@ def candidate_pairs(bands: DataFrame) -> DataFrame:
     )
 
 
+def _shingle_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
+    """The sorted distinct shingles of each text, as 32-bit hashes."""
+    raw = [t.lower().encode("utf-8", "surrogatepass") for t in texts]
+    for part in chunks(np.array([len(t) + 1 for t in raw]), _CHUNK_BYTES):
+        shingle, owner = shingle_hashes(raw[part], words)
+        ends = np.searchsorted(owner, np.arange(part.stop - part.start + 1))
+        low = (shingle >> np.uint64(32)).astype(np.uint32)
+        yield from (np.unique(low[a:b]) for a, b in zip(ends[:-1], ends[1:]))
+
+
 def similar_pairs(
     pairs: DataFrame, docs: DataFrame, text: str, id_col: str,
     words: int = SHINGLE_WORDS, min_similarity: float = MIN_SIMILARITY,
@@ -132,13 +144,7 @@ def similar_pairs(
 
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            raw = [t.lower().encode("utf-8", "surrogatepass") for t in batch["text"]]
-            sets = []
-            for part in chunks(np.array([len(t) + 1 for t in raw]), _CHUNK_BYTES):
-                shingle, owner = shingle_hashes(raw[part], words)
-                ends = np.searchsorted(owner, np.arange(part.stop - part.start + 1))
-                low = (shingle >> np.uint64(32)).astype(np.uint32)
-                sets += [np.unique(low[a:b]).tobytes() for a, b in zip(ends[:-1], ends[1:])]
+            sets = [s.tobytes() for s in _shingle_sets(batch["text"].tolist(), words)]
             yield pd.DataFrame({"doc": batch["doc"], "set": sets})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -167,6 +173,76 @@ def similar_pairs(
     return both.select("a", "b", "x", "y").mapInPandas(compare, "a long, b long")
 
 
+def _common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several of a sample of ``texts(doc, text)`` hold, sorted, and how many hold each."""
+
+    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [s.view(np.int32) for s in _shingle_sets(batch["text"].tolist(), words)]
+            yield pd.DataFrame({"shingle": np.concatenate([np.zeros(0, np.int32), *sets])})
+
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    one_in = -(-total // SAMPLE_BYTES) or 1
+    sample = texts.where(F.pmod(F.xxhash64("doc"), F.lit(one_in)) == 0)
+    found = sample.mapInPandas(shingles, "shingle int").groupBy("shingle").count().where("count > 1").toPandas()
+    shingle = found["shingle"].to_numpy(np.int32).view(np.uint32)
+    order = np.argsort(shingle)
+    return shingle[order], found["count"].to_numpy(np.int64)[order]
+
+
+def pairs_between_classes(
+    bands: DataFrame, roots: DataFrame, docs: DataFrame, text: str, id_col: str,
+    words: int = SHINGLE_WORDS, min_similarity: float = MIN_SIMILARITY,
+) -> DataFrame:
+    """``a, b``: documents of different classes that may be similar, from ``bands(doc, bands)`` and ``roots(node, root)``.
+
+    Only documents that share a bucket with another class take part. Similar
+    sets have one of their rarest shingles in common, early enough in both for
+    the rest to reach the similarity. So what thousands of documents share
+    brings none of them together, and no similar pair is missed.
+    """
+    t = min_similarity
+    known = bands.join(roots.withColumnRenamed("node", "doc"), "doc", "left")
+    buckets = known.select("doc", F.coalesce("root", "doc").alias("class"), F.explode("bands").alias("bucket"))
+    mixed = buckets.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    members = buckets.join(mixed.select("bucket"), "bucket").select("doc", "class").distinct()
+    texts = docs.select(F.col(id_col).alias("doc"), F.col(text).alias("text")).join(members, "doc").checkpoint()
+    common, holders = _common_shingles(texts, words)
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sizes, first = [], []
+            for found in _shingle_sets(batch["text"].tolist(), words):
+                at = np.minimum(np.searchsorted(common, found), max(0, len(common) - 1))
+                held = np.where(common[at] == found, holders[at], 0) if len(common) else np.zeros(len(found))
+                few = len(found) - int(np.ceil(t * len(found) - 1e-6)) + 1
+                sizes.append(len(found))
+                first.append(found[np.argsort(held, kind="stable")][:few].view(np.int32))
+            yield pd.DataFrame({"doc": batch["doc"], "class": batch["class"], "size": sizes, "rarest": first})
+
+    rows = (
+        texts.mapInPandas(rarest, "doc long, class long, size long, rarest array<int>").checkpoint()
+        .select("doc", "class", "size", F.posexplode("rarest").alias("place", "shingle"))
+        .withColumn("left", F.col("size") - F.col("place"))
+    )
+    # Members of a shingle's largest class meet all others, but not each other.
+    largest = (
+        rows.groupBy("shingle", "class").count().groupBy("shingle")
+        .agg(F.max_by("class", "count").alias("largest"), F.count("*").alias("classes")).where("classes > 1")
+    )
+    rows = rows.join(largest, "shingle").withColumn("main", F.col("class") == F.col("largest")).checkpoint()
+    sides = F.when(F.col("main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    smaller = rows.where(F.col("left") * (1 + t) >= F.col("size") * 2 * t - 1e-6).select(
+        "shingle", F.explode(sides).alias("main"), F.col("doc").alias("x"), F.col("class").alias("x_class"),
+        F.col("size").alias("x_size"), F.col("left").alias("x_left"),
+    )
+    reach = F.least("x_left", "left") * (1 + t) >= (F.col("x_size") + F.col("size")) * t - 1e-6
+    return (
+        smaller.join(rows, ["shingle", "main"]).where((F.col("x_class") != F.col("class")) & (F.col("x_size") <= F.col("size")) & reach)
+        .select(F.least("x", "doc").alias("a"), F.greatest("x", "doc").alias("b")).distinct()
+    )
+
+
 def near_duplicate_classes(docs: DataFrame, text: str = "text", id_col: str = "doc_id") -> DataFrame:
     """``id_col, class_id`` for every document; ``class_id`` is the lowest id of its class.
 
@@ -178,8 +254,11 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", id_col: str = "d
     """
     rows = _distinct_texts(docs, text, id_col)
     heads = rows.groupBy("same").agg(F.min("doc").alias("head"), F.min_by("bands", "doc").alias("bands"))
-    pairs = candidate_pairs(heads.select(F.col("head").alias("doc"), "bands")).checkpoint()
-    roots = connected_components(similar_pairs(pairs, docs, text, id_col))
+    bands = heads.select(F.col("head").alias("doc"), "bands")
+    roots = connected_components(similar_pairs(candidate_pairs(bands).checkpoint(), docs, text, id_col))
+    pairs = pairs_between_classes(bands, roots, docs, text, id_col).checkpoint()
+    links = roots.select(F.col("root").alias("a"), F.col("node").alias("b"))
+    roots = connected_components(links.unionByName(similar_pairs(pairs, docs, text, id_col)))
     classes = (
         rows.select("doc", "same").join(heads.select("same", "head"), "same")
         .join(roots.withColumnRenamed("node", "head"), "head", "left")

@@ -79,6 +79,17 @@ def test_near_duplicate_classes_match_brute_force(docs):
     assert got == {3 * i: 3 * r for i, r in enumerate(root)}
 
 
+def test_near_copies_are_found_among_many_texts_of_one_template(spark):
+    # Made-up texts: all share 300 words; copies 2k and 2k + 1 also share 20 of their other 40.
+    template = [f"t{i}" for i in range(300)]
+    texts = [
+        " ".join(template + [f"p{i // 2}x{j}" for j in range(20)] + [f"d{i}x{j}" for j in range(20)]) for i in range(400)
+    ]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(table).collect()}
+    assert got == {i: i - i % 2 for i in range(400)}
+
+
 def test_signatures_agree_as_often_as_weighted_sets_overlap():
     import numpy as np
 
