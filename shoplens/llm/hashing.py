@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -67,6 +69,45 @@ def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         yield slice(start, len(sizes))
 
 
+# Scripts written without spaces between words: Thai to Tibetan, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = re.compile(
+    "[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+    "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+)
+
+
+class _Plain(dict):
+    """What stands for each character, by its code; found when first asked for."""
+
+    def __missing__(self, code: int) -> str:
+        char = chr(code)
+        kind = unicodedata.category(char)
+        if code < 128:
+            plain = char
+        elif kind[0] in "PSZ" or kind == "Cc":
+            plain = " "
+        elif kind == "Cf":  # invisible, such as a soft hyphen
+            plain = ""
+        else:
+            plain = f" {char} " if _UNSPACED.match(char) else char
+        self[code] = plain
+        return plain
+
+
+_PLAIN = _Plain()
+
+
+def plain_bytes(text: str) -> bytes:
+    """``text`` in lower case as UTF-8, with blanks for non-ASCII punctuation, symbols and spaces.
+
+    Characters of scripts without spaces between words stand alone, as words of their own.
+    """
+    text = text.lower()
+    if not text.isascii():
+        text = text.translate(_PLAIN)
+    return text.encode("utf-8", "surrogatepass")
+
+
 @lru_cache(1)
 def _is_word_byte() -> np.ndarray:
     """Letters, digits and all bytes of non-ASCII characters."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.hashing import chunks, mix, shingle_hashes
+from shoplens.llm.hashing import chunks, mix, plain_bytes, shingle_hashes
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -80,7 +80,7 @@ def signatures(
 
 def band_keys(texts: list[str], words: int = SHINGLE_WORDS, bands: int = BANDS, rows: int = ROWS) -> list:
     """For each text, one hash per band of its signature; None for a text without words."""
-    raw = [t.lower().encode("utf-8", "surrogatepass") for t in texts]
+    raw = [plain_bytes(t) for t in texts]
     out: list = []
     for part in chunks(np.array([len(t) + 1 for t in raw]), _CHUNK_BYTES):
         shingle, owner = shingle_hashes(raw[part], words)
@@ -128,7 +128,7 @@ def candidate_pairs(bands: DataFrame) -> DataFrame:
 
 def _shingle_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingles of each text, as 32-bit hashes."""
-    raw = [t.lower().encode("utf-8", "surrogatepass") for t in texts]
+    raw = [plain_bytes(t) for t in texts]
     for part in chunks(np.array([len(t) + 1 for t in raw]), _CHUNK_BYTES):
         shingle, owner = shingle_hashes(raw[part], words)
         ends = np.searchsorted(owner, np.arange(part.stop - part.start + 1))
@@ -248,7 +248,8 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", id_col: str = "d
 
     Two documents are linked if their texts are equal or their runs of five
     words have a Jaccard similarity of at least 0.8, compared in lower case and
-    without punctuation. Classes are the connected components. A null text or
+    without punctuation; a character of a script without spaces, such as
+    Chinese, counts as a word. Classes are the connected components. A null text or
     one without words is linked to equal texts only; a null text is alone.
     ``id_col`` must be a long that identifies the rows.
     """

@@ -90,6 +90,19 @@ def test_near_copies_are_found_among_many_texts_of_one_template(spark):
     assert got == {i: i - i % 2 for i in range(400)}
 
 
+def test_near_copies_may_differ_in_punctuation_of_any_script(spark):
+    # Made-up texts: the second of each pair has other quotes, dashes and spaces, or one other character.
+    words = [f"w{i}" for i in range(40)]
+    chinese = "".join(chr(0x4E00 + 37 * i) for i in range(120))
+    texts = [
+        " ".join(f'"{w}" -' for w in words), "\u00a0".join(f"\u201c{w[0]}\u00ad{w[1:]}\u201d \u2014" for w in words),
+        chinese, chinese[:60] + "\u3002" + chinese[61:],
+    ]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(table).collect()}
+    assert got == {0: 0, 1: 0, 2: 2, 3: 2}
+
+
 def test_signatures_agree_as_often_as_weighted_sets_overlap():
     import numpy as np
 
