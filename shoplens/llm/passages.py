@@ -10,7 +10,9 @@ together. Passes over the documents keep the sort small and spread out:
    document holds the whole stretch, all its windows are settled.
 3. The text of each other stretch goes, once, to a bucket chosen by its gram.
    There the suffixes that begin in it are sorted, and compared byte by byte
-   where their hashes agree.
+   where their hashes agree. A gram that thousands of stretches name, such as a
+   common phrase in ever different texts, would crowd one bucket. Its windows go
+   one by one to buckets chosen by their own hashes.
 
 Documents are handled in groups of consecutive ids. A group sends each hash
 once, so a passage that a third of all documents hold costs a bucket one entry
@@ -33,15 +35,19 @@ from shoplens.llm.suffixes import sort_suffixes
 MIN_BYTES = 50
 GROUP_BYTES = 4 << 20
 BUCKET_ENTRIES = 1 << 18
+# A gram that more stretches name than this is spread over many buckets.
+CROWDED = 1 << 12
 _CHUNK_BYTES = 1 << 19
 # Bytes of each hash sent besides its bucket. A false match in step 1 only costs
 # time; in step 2 it has a chance of about 4 in 10**12 per hash at any size, as
 # buckets hold a constant number of hashes.
 _SENT_BYTES = {1: 4, 2: 7}
+# The buckets of step 1 also answer which grams are crowded, under this number.
+_CROWDED_STEP = 4
 
 RESULT = "doc long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
 _MASK = "group long, bucket long, step int, mask binary"
-_HASHES = "bucket long, group long, hashes binary, repeated binary"
+_HASHES = "bucket long, group long, hashes binary, repeated binary, named binary"
 _TEXTS = "bucket long, group long, texts binary, sizes binary, docs binary, grams binary"
 
 
@@ -54,6 +60,7 @@ class Stretches(NamedTuple):
     doc: np.ndarray
     begin: np.ndarray  # start of the document
     gram: np.ndarray  # hash of the gram that the windows name
+    crowded: np.ndarray  # whether too many stretches name it for one bucket
 
     def where(self, keep: np.ndarray) -> Stretches:
         return Stretches(self.hashes, *(column[keep] for column in self[1:]))
@@ -90,7 +97,7 @@ def _stretches(raw: list[bytes], number: int, length: int) -> Stretches:
     new = np.flatnonzero((np.diff(least, prepend=~least[:1]) != 0) | (np.diff(doc, prepend=-1) != 0))
     doc = doc[new]
     last = np.minimum(np.append(new[1:], len(least))[: len(new)] - 1, ends[doc] - length)
-    out = Stretches(hashes, new, last, doc + number, (ends - sizes)[doc], mix(least[new]))
+    out = Stretches(hashes, new, last, doc + number, (ends - sizes)[doc], mix(least[new]), np.zeros(len(new), bool))
     return out.where(last >= new)
 
 
@@ -103,13 +110,14 @@ def _in_parts(raw: list[bytes]) -> Iterator[slice]:
     return chunks(np.array([len(t) for t in raw]), _CHUNK_BYTES)
 
 
-def _distinct(values: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct values, and whether each occurs in more than one document (``docs`` ascend)."""
+def _distinct(values: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct values, whether each occurs in more than one document (``docs`` ascend), and how often."""
     order = np.argsort(values, kind="stable")
     values, docs = values[order], docs[order]
     first = np.flatnonzero(np.diff(values, prepend=~values[:1]) != 0)
     last = np.append(first[1:], len(values)) - 1
-    return values[first], docs[first] != docs[last[: len(first)]]
+    last = last[: len(first)]
+    return values[first], docs[first] != docs[last], last - first + 1
 
 
 def _group_stretches(raw: list[bytes], length: int) -> list[Stretches]:
@@ -120,19 +128,28 @@ def _joined(arrays: list[np.ndarray], kind: type) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *arrays])
 
 
-def _grams(parts: list[Stretches]) -> tuple[np.ndarray, np.ndarray]:
+def _grams(parts: list[Stretches]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return _distinct(_joined([p.gram for p in parts], np.uint64), _joined([p.doc for p in parts], np.int64))
 
 
-def _wholes(parts: list[Stretches], length: int) -> tuple[np.ndarray, np.ndarray]:
+def _wholes(parts: list[Stretches], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return _distinct(_joined([p.whole(length) for p in parts], np.uint64), _joined([p.doc for p in parts], np.int64))
 
 
 def _suspects(parts: list[Stretches], masks: pd.DataFrame, bits: int) -> list[Stretches]:
     """The stretches whose gram occurs in two documents."""
-    grams, _ = _grams(parts)
-    shared = grams[_answers(masks, 1, grams, bits)]
-    return [p.where(_is_in(p.gram, shared)) for p in parts]
+    grams, _, _ = _grams(parts)
+    shared, crowded = (grams[_answers(masks, step, grams, bits)] for step in (1, _CROWDED_STEP))
+    return [p._replace(crowded=_is_in(p.gram, crowded)).where(_is_in(p.gram, shared)) for p in parts]
+
+
+def _spread(part: Stretches, held: np.ndarray, length: int) -> Stretches:
+    """``part`` with the windows of crowded grams one by one, named by their own hashes; ``held`` stretches stay whole."""
+    single = part.crowded & ~_is_in(part.whole(length), held)
+    first, owner = _each(part.first, np.where(single, part.last - part.first + 1, 1))
+    part, single = part.where(owner), single[owner]
+    part = part._replace(first=first, last=np.where(single, first, part.last))
+    return part._replace(gram=np.where(single, part.whole(length), part.gram))
 
 
 def _buckets(values: np.ndarray, bits: int) -> np.ndarray:
@@ -141,15 +158,19 @@ def _buckets(values: np.ndarray, bits: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(values, edges), [len(values)]])
 
 
-def _send(group: int, values: np.ndarray, repeated: np.ndarray, bits: int, step: int) -> pd.DataFrame:
+def _send(
+    group: int, values: np.ndarray, repeated: np.ndarray, count: np.ndarray, bits: int, step: int
+) -> pd.DataFrame:
     at, width = _buckets(values, bits), _SENT_BYTES[step]
     sent = (values << np.uint64(bits)) >> np.uint64(64 - 8 * width)
     sent = sent.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
+    # How often a hash occurs matters in step 1 only, and only as a power of two.
+    named = np.ceil(np.log2(count)).astype(np.uint8) if step == 1 else np.zeros(0, np.uint8)
     rows = [
-        (bucket, group, sent[a:b].tobytes(), np.packbits(repeated[a:b]).tobytes())
+        (bucket, group, sent[a:b].tobytes(), np.packbits(repeated[a:b]).tobytes(), named[a:b].tobytes())
         for bucket, (a, b) in enumerate(zip(at[:-1], at[1:])) if b > a
     ]
-    return pd.DataFrame(rows, columns=["bucket", "group", "hashes", "repeated"])
+    return pd.DataFrame(rows, columns=["bucket", "group", "hashes", "repeated", "named"])
 
 
 def _answers(masks: pd.DataFrame, step: int, values: np.ndarray, bits: int) -> np.ndarray:
@@ -182,8 +203,9 @@ class Texts(NamedTuple):
 
 
 def _texts(parts: list[Stretches], masks: pd.DataFrame, bits: int, length: int) -> Texts:
-    wholes, _ = _wholes(parts, length)
+    wholes, _, _ = _wholes(parts, length)
     held = wholes[_answers(masks, 2, wholes, bits)]
+    parts = [_spread(p, held, length) for p in parts]
     whole, gram = _joined([p.whole(length) for p in parts], np.uint64), _joined([p.gram for p in parts], np.uint64)
     order = np.lexsort((whole, gram))
     new = np.diff(whole[order], prepend=~whole[order][:1]) != 0
@@ -252,8 +274,12 @@ def _compare_texts(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     )
 
 
-def _settle(rows: pd.DataFrame, step: int) -> pd.DataFrame:
-    """One bucket's answer to each group. Step 1: is the hash in two documents? Step 2: is it in an earlier group?"""
+def _settle(rows: pd.DataFrame, step: int, most: int = 0) -> pd.DataFrame:
+    """One bucket's answer to each group.
+
+    Step 1: is the hash in two documents, and does it occur more than about
+    ``most`` times? Step 2: is it in an earlier group?
+    """
     rows = rows.sort_values("group", ignore_index=True)
     width = _SENT_BYTES[step]
     sizes = np.array([len(h) // width for h in rows["hashes"]])
@@ -267,15 +293,18 @@ def _settle(rows: pd.DataFrame, step: int) -> pd.DataFrame:
         repeated = np.concatenate(
             [np.unpackbits(np.frombuffer(r, np.uint8), count=n) for r, n in zip(rows["repeated"], sizes)]
         ).astype(bool)
-        answer = repeated[order] | ~first | ~np.append(first[1:], True)
+        often = 2.0 ** np.frombuffer(b"".join(rows["named"]), np.uint8)[order]
+        crowded = np.add.reduceat(often, np.flatnonzero(first)) > most
+        answers = {1: repeated[order] | ~first | ~np.append(first[1:], True), _CROWDED_STEP: crowded[np.cumsum(first) - 1]}
     else:
-        answer = ~first
-    out = np.zeros(len(values), bool)
-    out[order] = answer
-    cuts = np.split(out, np.cumsum(sizes)[:-1])
-    return pd.DataFrame(
-        {"group": rows["group"], "bucket": rows["bucket"], "step": step, "mask": [np.packbits(c).tobytes() for c in cuts]}
-    )
+        answers = {step: ~first}
+    masks = []
+    for number, answer in answers.items():
+        out = np.zeros(len(values), bool)
+        out[order] = answer
+        cuts = np.split(out, np.cumsum(sizes)[:-1])
+        masks += [(g, b, number, np.packbits(c).tobytes()) for g, b, c in zip(rows["group"], rows["bucket"], cuts) if c.any()]
+    return pd.DataFrame(masks, columns=["group", "bucket", "step", "mask"])
 
 
 def _covered(starts: np.ndarray, length: int) -> np.ndarray:
@@ -302,6 +331,8 @@ def remove_repeated_passages(
     bounds = docs.stat.approxQuantile(id_col, [i / groups for i in range(1, groups)], 0.2 / groups) if groups > 1 else []
     rows = docs.select(_group_of(F.col(id_col), bounds).alias("group"), F.col(id_col).alias("doc"), F.col(text).alias("text"))
 
+    most = CROWDED
+
     def grams(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return _send(key[0], *_grams(_group_stretches(_raw_texts(rows)[1], length)), bits, 1)
 
@@ -333,7 +364,7 @@ def remove_repeated_passages(
 
     # The three later passes read the same shuffled documents and answers as the first.
     by_group = rows.groupBy("group")
-    masks = settle(by_group.applyInPandas(grams, _HASHES), lambda sent: _settle(sent, 1))
+    masks = settle(by_group.applyInPandas(grams, _HASHES), lambda sent: _settle(sent, 1, most))
     more = by_group.cogroup(masks.groupBy("group")).applyInPandas(stretches, _HASHES)
     masks = masks.unionByName(settle(more, lambda sent: _settle(sent, 2)))
     more = by_group.cogroup(masks.groupBy("group")).applyInPandas(texts, _TEXTS)

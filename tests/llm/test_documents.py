@@ -59,6 +59,28 @@ def test_repeated_passages_match_brute_force(spark, docs, monkeypatch, group_byt
     assert got == {3 * i: w for i, w in enumerate(want)}
 
 
+def test_a_common_phrase_in_different_texts_does_not_fill_one_bucket(spark, monkeypatch):
+    # Made-up texts: all hold the same 40 bytes between others; every tenth repeats the surroundings of the one before.
+    pick = random.Random(3)
+    phrase, texts = "Licensed under the terms of this notice ", []
+    for i in range(400):
+        texts.append(texts[-1] if i % 10 == 9 else f"{pick.random()} {pick.random()} {phrase}{pick.random()} {pick.random()}")
+    texts = [t + f" {i}" for i, t in enumerate(texts)]
+    compare = passages._compare_texts
+
+    def compare_few(rows, length):
+        assert sum(map(len, rows["texts"])) < 15_000, "too much text in one bucket"
+        return compare(rows, length)
+
+    monkeypatch.setattr(passages, "_compare_texts", compare_few)
+    monkeypatch.setattr(passages, "GROUP_BYTES", 5000)
+    monkeypatch.setattr(passages, "BUCKET_ENTRIES", 50)
+    monkeypatch.setattr(passages, "CROWDED", 100, raising=False)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc"]: (r["n_bytes"], bytes(r["kept"])) for r in passages.remove_repeated_passages(table).collect()}
+    assert got == dict(enumerate(repeated_bytes(texts, 50)))
+
+
 def test_near_duplicate_classes_match_brute_force(docs):
     texts = made_up_texts()
 
