@@ -83,8 +83,7 @@ def largest_vector_products(spark: SparkSession, folder: str) -> DataFrame:
 def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to take each web page, by rules on its URL or else by the words in it."""
     pages = read_table(spark, folder, "pages")
-    titles = pages.select(F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title", 1).alias("text"))
-    return urls.judge_urls(pages, titles)
+    return urls.judge_urls(pages, pages.select(urls.visible_text(F.col("html")).alias("text")))
 
 
 def grade_toxicity(spark: SparkSession, folder: str) -> DataFrame:

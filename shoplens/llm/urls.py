@@ -7,9 +7,12 @@ split into words by the most probable sequence of single words.
 
 from __future__ import annotations
 
+import html
 import math
+import re
 from collections.abc import Mapping
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +30,20 @@ UNWANTED_WORDS = (
     "ads", "adult", "bet", "casino", "gambling", "pills", "poker", "porn", "sex", "spam", "track", "xxx",
 )
 LONGEST_WORD = 20
+# Comments, scripts and styles with all they hold, and single tags; what is never closed runs to the end.
+_MARKUP = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[a-z/!?][^>]*(?:>|\Z)")
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def visible_text(pages: Column) -> Column:
+    """The title and text of HTML pages, without markup, scripts and styles."""
+
+    def strip(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: html.unescape(_MARKUP.sub(" ", t)), na_action="ignore")
+
+    return F.pandas_udf(strip, "string")(pages)
+
+
 def host_of(url: Column) -> Column:
     """What stands between the first ``://`` and the next ``/``, ``?`` or ``#``, in lower case; else empty."""
     host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
@@ -60,7 +74,7 @@ def word_scores(texts: DataFrame, sure: tuple[str, ...] = UNWANTED_WORDS) -> Dat
         F.length("piece").between(2, LONGEST_WORD)
     )
     counts = words.groupBy("piece").count()
-    total = words.agg(F.count("*").alias("total"))
+    total = counts.agg(F.sum("count").alias("total"))
     scores = counts.join(F.broadcast(total), F.lit(True)).select(
         "piece", F.log(F.col("count") / F.col("total")).alias("score")
     )
