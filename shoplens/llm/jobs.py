@@ -55,11 +55,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_training_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Place of every document in sequences of 2,048 tokens; equal texts never share one."""
-    docs = read_table(spark, folder, "documents").select(
-        "doc_id", "source", packing.token_estimate(F.col("text")).alias("tokens"), F.xxhash64("text").alias("cluster")
-    )
-    return packing.pack_documents(docs, "tokens")
+    """Place of every document in sequences of 2,048 tokens; near-duplicates never share one."""
+    docs = read_table(spark, folder, "documents")
+    sized = docs.select("doc_id", "source", packing.token_estimate(F.col("text")).alias("tokens"))
+    classes = near_duplicates.near_duplicate_classes(docs).withColumnRenamed("class_id", "cluster")
+    return packing.pack_documents(sized.join(classes, "doc_id"), "tokens")
 
 
 NEIGHBOURS = 20

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.llm import languages, lines, near_duplicates, packing, passages, pieces, toxicity
+from shoplens.llm import jobs, languages, lines, near_duplicates, packing, passages, pieces, toxicity
 from shoplens.llm.components import connected_components
 from tests.conftest import data_dir
 
@@ -189,6 +189,14 @@ def test_packing_fills_bins_and_keeps_conflicts_apart(spark):
     assert placed.where("bin_id is null").count() == 2
 
 
+def test_near_copies_never_share_a_training_sequence(spark, tmp_path):
+    # Made-up texts: one text with a different last word in each copy, all from different sources.
+    rows = [(i, " ".join(f"w{j}" for j in range(60)) + f" end{i}", f"s{i}") for i in range(8)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    placed = jobs.pack_training_sequences(spark, str(tmp_path)).collect()
+    assert len(placed) == len({r["bin_id"] for r in placed}) == 8
+
+
 def test_best_fit_takes_the_tightest_bin_without_conflict():
     # Room left after the first two: 4 and 3. The third fits 3 best but conflicts there.
     assert packing.best_fit([6, 7, 3], [1, 2, 2], 10) == [0, 1, 0]
