@@ -17,6 +17,7 @@ from shoplens.llm import (
     toxicity,
     urls,
     vectors,
+    whitening,
 )
 from shoplens.tables import read_table
 
@@ -80,6 +81,31 @@ def largest_vector_products(spark: SparkSession, folder: str) -> DataFrame:
     return exact_search.largest_products(rows.where(F.col("id") % QUERY_STEP == 0), rows, NEIGHBOURS)
 
 
+WHITENED_COMPONENTS = 4
+STEPS_PER_UNIT = 256
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four strongest whitened components of every embedding, one row each.
+
+    Components are rounded down to 256ths before anything is learned, and equal
+    vectors count once. ``deviation`` is null where it doesn't fit 64 bits.
+    """
+    usable = vectors.usable_vectors(read_table(spark, folder, "embeddings"), "embedding", "vec_id")
+    rows = whitening.whole_vectors(usable, STEPS_PER_UNIT)
+    distinct = rows.select("vector").distinct().checkpoint()
+    learned = whitening.fit_whitening(distinct, WHITENED_COMPONENTS)
+    share = F.array(*[F.lit(float(v / learned.total_variance)) for v in learned.variances]).cast("array<double>")
+    return whitening.whiten(rows, learned).select(
+        F.col("id").alias("vec_id"), F.col("deviation").try_cast("long").alias("deviation"),
+        F.posexplode("whitened").alias("place", "whitened"),
+    ).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(learned.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(share, F.col("place")).alias("explained"),
+        F.lit(whitening.identity_error(distinct, learned)).alias("identity_error"),
+    )
+
+
 def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to take each web page, by rules on its URL or else by the words in it."""
     pages = read_table(spark, folder, "pages")
