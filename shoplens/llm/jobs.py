@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.llm import (
     exact_search,
     languages,
+    licenses,
     lines,
     near_duplicates,
     nearest,
@@ -40,6 +41,11 @@ def clean_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.remove_shared_lines(docs).select("doc_id", "text", "removed_lines")
 
 
+def scan_document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences named or quoted in every document, to keep text that may not be used out of a collection."""
+    return licenses.scan_licenses(read_table(spark, folder, "documents"))
+
+
 def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without the 50-byte strings of earlier ones, as counts and a digest."""
     cut = passages.remove_repeated_passages(read_table(spark, folder, "documents"))
