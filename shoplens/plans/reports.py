@@ -3,9 +3,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import activity, counters, engagement, quality, rankings, series, shops, sketches, traffic, trends
+from shoplens.operators import (
+    activity,
+    counters,
+    customers,
+    engagement,
+    forecasts,
+    quality,
+    rankings,
+    series,
+    shops,
+    sketches,
+    traffic,
+    trends,
+)
 from shoplens.sources import messages
 from shoplens.tables import read_table
 
@@ -654,3 +669,32 @@ FROM p GROUP BY 1
 def payments_after_views(spark: SparkSession, tables: str) -> DataFrame:
     """How many of each shop's payments follow a view of its page by the same user."""
     return trends.payments_after_views(_pays(spark, tables), _views(spark, tables), _shops(spark, tables))
+
+
+RELATED_SHOPS_SQL = """
+WITH v AS (
+  SELECT DISTINCT user_id, shop_id FROM user_pay
+  WHERE user_id IS NOT NULL AND shop_id IN (SELECT shop_id FROM shop_info)
+), n AS (SELECT shop_id, count(*) AS payers FROM v GROUP BY 1),
+s AS (
+  SELECT a.shop_id, b.shop_id AS related_shop_id, count(*) AS shared_payers
+  FROM v a JOIN v b ON a.user_id = b.user_id AND a.shop_id <> b.shop_id GROUP BY 1, 2
+), t AS (
+  SELECT s.*, shared_payers / (x.payers + y.payers - shared_payers) AS similarity
+  FROM s JOIN n x ON x.shop_id = s.shop_id JOIN n y ON y.shop_id = s.related_shop_id
+)
+SELECT shop_id, CAST(row_number() OVER (PARTITION BY shop_id ORDER BY similarity DESC, related_shop_id) AS INTEGER) AS rank,
+       related_shop_id, shared_payers, similarity
+FROM t QUALIFY rank <= 10
+"""
+
+
+def related_shops(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """For every shop, the ten shops that share its customers most, to recommend on its page."""
+    return customers.related_shops(_pays(spark, tables), _shops(spark, tables), k)
+
+
+def forecast_shop_payments(spark: SparkSession, tables: str, first_day: str = "2016-12-18", days: int = 14) -> DataFrame:
+    """Expected payments of every shop on each of the next 14 days, beside what happened."""
+    day = dt.date.fromisoformat(first_day)
+    return forecasts.forecast_shop_payments(_pays(spark, tables), _shops(spark, tables), day, days)

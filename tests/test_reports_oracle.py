@@ -52,6 +52,7 @@ CASES = [
     ("shop_view_trend", False),
     ("payer_retention_by_month", False),
     ("payments_after_views", False),
+    ("related_shops", False),
 ]
 
 SQL_NAMES = {"backfill_trade_counters": "TRADE_COUNTERS_FROM_PAYMENTS_SQL"}
