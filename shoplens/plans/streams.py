@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.functions.codes import CITY_SCOPE, SHOP_SCOPE
 from shoplens.session import run_folder
 from shoplens.sources import messages as topic
-from shoplens.streaming.counters import skipped_messages, start_trade_counters
+from shoplens.streaming.city_trade import STORE_KEYS, start_city_trade
+from shoplens.streaming.counters import start_trade_counters
 from shoplens.streaming.landing import start_payment_landing
 from shoplens.streaming.ranking import start_live_top_shops
 from shoplens.streaming.source import CATCH_UP_TRIGGER, read_topic_table
@@ -103,6 +104,21 @@ LIVE_TOP_SHOPS_SQL = (
     "ORDER BY payments DESC, shop_id LIMIT 10"
 )
 
+LIVE_CITY_TRADE_BY_HOUR_SQL = rf"""
+WITH m AS (
+  SELECT DISTINCT key, value, trim(split_part(value, ',', 1), ' ' || chr(9)) AS sid,
+         trim(string_split(value, ',')[2], ' ' || chr(9)) AS ts
+  FROM pay_messages
+), p AS (
+  SELECT CAST(sid AS BIGINT) AS shop_id, date_trunc('hour', try_strptime(ts, '%Y-%m-%d %H:%M:%S')) AS hour
+  FROM m WHERE regexp_full_match(sid, '[+-]?[0-9]+') AND TRY_CAST(sid AS BIGINT) IS NOT NULL
+    AND regexp_full_match(ts, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+)
+SELECT coalesce(c.city_code, trim(s.city_name, {_WS})) AS city_code, CAST(hour AS TIMESTAMP) AS hour, count(*) AS pay_count
+FROM p JOIN shop_info s ON s.shop_id = p.shop_id LEFT JOIN city_codes c ON c.city_name = trim(s.city_name, {_WS})
+WHERE hour IS NOT NULL AND s.city_name IS NOT NULL GROUP BY 1, 2
+"""
+
 PUBLISH_PAYMENT_MESSAGES_SQL = """
 SELECT CAST(user_id AS VARCHAR) AS key, CAST(shop_id AS VARCHAR) || ',' || strftime(time_stamp, '%Y-%m-%d %H:%M:%S') AS value
 FROM user_pay WHERE shop_id IS NOT NULL AND time_stamp IS NOT NULL
@@ -158,7 +174,7 @@ def run_trade_counters(
         trigger=trigger or CATCH_UP_TRIGGER,
     )
     run_until_caught_up(query)
-    seen = skipped_messages(query)
+    seen = store.message_counts()
     log.info("trade counters: %d messages, %d skipped for an unreadable shop id", seen["messages"], seen["skipped"])
     return store
 
@@ -183,6 +199,22 @@ def upsert_counter_store(spark: SparkSession, tables: str) -> DataFrame:
     return run_trade_counters(spark, tables, with_opening=True).totals().select("counter_key", "total")
 
 
+def live_city_trade_by_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """Payments per city and hour of the live trade chart, each payment counted once.
+
+    This run ends when the topic has been read; ``python -m shoplens.streaming
+    city_trade_by_hour`` keeps the chart up to date.
+    """
+    folder = run_folder(spark, "live_city_trade_by_hour")
+    store = CounterTable(spark, folder + "/store", key_columns=STORE_KEYS)
+    query = start_city_trade(
+        _message_stream(spark, tables), store, folder + "/checkpoint", read_table(spark, tables, "shop_info"),
+        read_table(spark, tables, "city_codes"), trigger=CATCH_UP_TRIGGER,
+    )
+    run_until_caught_up(query)
+    return store.totals().withColumnRenamed("total", "pay_count")
+
+
 def land_payment_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Readable messages appended to a payment table, exactly once."""
     folder = run_folder(spark, "land_payment_stream")

@@ -25,24 +25,13 @@ from shoplens.functions.codes import CITY_SCOPE, SHOP_SCOPE, counter_key
 from shoplens.operators.counters import shop_city_codes
 from shoplens.sources.messages import parse_payment_messages
 from shoplens.streaming.source import LIVE_TRIGGER, start_with_state_partitions
-from shoplens.streaming.stores import CounterTable
+from shoplens.streaming.stores import MESSAGES_KEY, SKIPPED_KEY, CounterTable
 
-PARSE_METRICS = "payment_message_parsing"
+STREAM_SCOPE = "stream"
 # Parts into which the messages of one shop split when the city lookup shuffles.
 SHOP_PARTS = 16
 
 
-def observed_messages(messages: DataFrame) -> DataFrame:
-    """Parsed messages, with per-batch counts of messages seen and skipped
-    published as observed metrics named :data:`PARSE_METRICS`."""
-    parsed = parse_payment_messages(messages, keep_unreadable=True)
-    return parsed.observe(
-        PARSE_METRICS,
-        F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(F.col("shop_id").isNull(), F.lit(1))).alias("skipped"),
-    ).where(F.col("shop_id").isNotNull())
-
-
 def shop_code_map(shops: DataFrame, city_codes: DataFrame) -> DataFrame:
     """``shop_id, part, city_code`` of shops with a code, for the stream-static join.
 
@@ -67,8 +56,12 @@ def counter_updates(
     count messages of shops in ``shops`` by their city code; shops sharing a
     code share a counter. ``keys`` are the columns that tell counters apart; by
     ``counter_key`` alone, equal keys of a shop and a city are one counter.
+
+    Two more counters, of scope ``stream``, count the messages read and those
+    skipped for an unreadable shop id. Like all totals they are part of the
+    stream's state and so span restarts.
     """
-    parsed = observed_messages(messages).select(
+    parsed = parse_payment_messages(messages, keep_unreadable=True).select(
         "shop_id", F.pmod("offset", F.lit(SHOP_PARTS)).cast("int").alias("part")
     )
     shop_row = F.struct(F.lit(SHOP_SCOPE).alias("scope"), counter_key(F.col("shop_id")).alias("counter_key"))
@@ -80,6 +73,8 @@ def counter_updates(
         rows = [shop_row, city_row] if SHOP_SCOPE in scopes else [city_row]
     else:
         rows = [shop_row]
+    skipped = F.when(F.col("shop_id").isNull(), SKIPPED_KEY)
+    rows += [F.struct(F.lit(STREAM_SCOPE).alias("scope"), key.alias("counter_key")) for key in (F.lit(MESSAGES_KEY), skipped)]
     events = parsed.select(F.explode(F.array(*rows)).alias("r")).select("r.*").where(F.col("counter_key").isNotNull())
     return events.groupBy(*keys).agg(F.count(F.lit(1)).alias("total"))
 
@@ -112,14 +107,3 @@ def start_trade_counters(
     if query_name:
         writer = writer.queryName(query_name)
     return start_with_state_partitions(writer, messages.sparkSession, state_partitions)
-
-
-def skipped_messages(query: StreamingQuery) -> dict:
-    """Messages seen and skipped over the batches this run has in its recent progress."""
-    seen = skipped = 0
-    for progress in query.recentProgress:
-        metrics = (progress.observedMetrics or {}).get(PARSE_METRICS)
-        if metrics is not None:
-            seen += metrics["messages"] or 0
-            skipped += metrics["skipped"] or 0
-    return {"messages": seen, "skipped": skipped}

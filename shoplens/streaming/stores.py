@@ -6,9 +6,10 @@ absolute values into a folder named after the batch id, replacing that
 folder if it exists: writing a batch twice leaves the same store. Readers
 take, per key, the row of the highest batch id.
 
-Stores grow by one small folder per batch that changed anything;
-:meth:`CounterTable.compact` folds them into a snapshot that readers start
-from, so reading cost stays bounded by the batches since the last snapshot.
+Stores grow by one small folder per batch that changed anything. A standing
+job sets ``compact_every``: the store then folds its batches into a snapshot
+that readers start from, and removes the folders that the same job wrote and
+an earlier snapshot covers, so a store that runs for years stays small.
 """
 
 from __future__ import annotations
@@ -18,7 +19,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.sources.folders import finished_folders, remove_folder
+
 SEED_BATCH = -1
+# Counters of the stream itself, kept beside the payment counters: messages read, and those without a readable shop id.
+MESSAGES_KEY, SKIPPED_KEY = "messages", "skipped"
 
 
 def decimal_text(total):
@@ -29,17 +34,26 @@ def decimal_text(total):
 class CounterTable:
     """Counter totals keyed by ``key_columns``, one partition per batch.
 
+    A key column is text unless its type follows its name (``hour timestamp_ntz``).
     With ``opening`` (``counter_key, total`` as decimal text) the store is
     seeded once with those totals, and every written total is the opening
     total plus the stream's count, as decimal text.
+
+    With ``compact_every``, each batch whose number is a multiple of it first
+    folds the batches before it into a snapshot.
     """
 
     def __init__(self, spark: SparkSession, path: str, key_columns=("scope", "counter_key"),
-                 opening: DataFrame | None = None):
+                 opening: DataFrame | None = None, compact_every: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.key_columns = list(key_columns)
+        self.key_types = dict((c.split(" ", 1) + ["string"])[:2] for c in key_columns)
+        self.key_columns = list(self.key_types)
         self.opening = opening
+        self.compact_every = compact_every
+        # Folders this object wrote, by the last batch they hold.
+        self._own_batches: dict[int, str] = {}
+        self._own_snapshots: dict[int, str] = {}
         if opening is not None:
             self.key_columns = ["counter_key"]
             seed = opening.select("counter_key", decimal_text(F.col("total")).alias("total"))
@@ -59,7 +73,8 @@ class CounterTable:
 
     def _schema(self) -> T.StructType:
         total = T.StringType() if self.opening is not None else T.LongType()
-        fields = [T.StructField(c, T.StringType()) for c in self.key_columns]
+        keys = ", ".join(f"{c} {self.key_types.get(c, 'string')}" for c in self.key_columns)
+        fields = T.StructType.fromDDL(keys).fields
         return T.StructType(fields + [T.StructField("total", total), T.StructField("batch_id", T.LongType())])
 
     def rows_to_write(self, batch: DataFrame) -> DataFrame:
@@ -74,29 +89,63 @@ class CounterTable:
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch's changed counters; idempotent for a given ``batch_id``."""
+        if self.compact_every and batch_id and batch_id % self.compact_every == 0:
+            self.compact(batch_id - 1)
+            self._remove_covered()
         self.rows_to_write(batch).write.mode("overwrite").parquet(self._batch_path(batch_id))
+        self._own_batches[batch_id] = self._batch_path(batch_id)
 
-    def history(self) -> DataFrame:
+    def _remove_covered(self) -> None:
+        """Remove own batch folders and snapshots that the snapshot before the latest makes needless.
+
+        The latest one may be too new for readers that have just begun, so
+        what it alone covers stays until the next.
+        """
+        if len(self._own_snapshots) < 2:
+            return
+        previous = sorted(self._own_snapshots)[-2]
+        for own, covered in ((self._own_batches, previous + 1), (self._own_snapshots, previous)):
+            for last in [b for b in own if b < covered]:
+                remove_folder(self.spark, own.pop(last))
+
+    def _stored(self) -> DataFrame:
         try:
             return self.spark.read.schema(self._schema()).parquet(self.path)
         except AnalysisException:
             return self.spark.createDataFrame([], self._schema())
 
+    def _payments_only(self, rows: DataFrame) -> DataFrame:
+        if "counter_key" not in self.key_columns:
+            return rows
+        return rows.where(~F.col("counter_key").isin(MESSAGES_KEY, SKIPPED_KEY))
+
+    def history(self) -> DataFrame:
+        """Every stored row with its ``batch_id``."""
+        return self._payments_only(self._stored())
+
     def _snapshot_root(self) -> str:
         return f"{self.path}_snapshots"
 
-    def _latest_snapshot(self) -> tuple[int | None, DataFrame | None]:
-        schema = T.StructType(
-            [f for f in self._schema().fields if f.name != "batch_id"] + [T.StructField("upto", T.LongType())]
-        )
-        try:
-            snapshots = self.spark.read.schema(schema).parquet(self._snapshot_root())
-        except AnalysisException:
-            return None, None
-        upto = snapshots.agg(F.max("upto")).first()[0]
-        if upto is None:
+    def _latest_snapshot(self, upto: int | None = None) -> tuple[int | None, DataFrame | None]:
+        """The latest finished snapshot, of those that end with batch ``upto`` or earlier if given."""
+        found = [int(name.split("=")[1]) for name in finished_folders(self.spark, self._snapshot_root())]
+        found = [last for last in found if upto is None or last <= upto]
+        if not found:
             return None, None
-        return upto, snapshots.where(F.col("upto") == upto).drop("upto")
+        schema = T.StructType([f for f in self._schema().fields if f.name != "batch_id"])
+        return max(found), self.spark.read.schema(schema).parquet(f"{self._snapshot_root()}/upto={max(found)}")
+
+    def _all_totals(self, upto: int | None = None) -> DataFrame:
+        last, snapshot = self._latest_snapshot(upto)
+        history = self._stored()
+        if upto is not None:
+            history = history.where(F.col("batch_id") <= upto)
+        if last is not None:
+            history = history.where(F.col("batch_id") > last).unionByName(
+                snapshot.withColumn("batch_id", F.lit(last).cast("long"))
+            )
+        latest = F.max_by(F.col("total"), F.col("batch_id")).alias("total")
+        return history.groupBy(*self.key_columns).agg(latest)
 
     def totals(self) -> DataFrame:
         """Current total per key: the value of its latest batch.
@@ -105,37 +154,30 @@ class CounterTable:
         and adds only the batches after it (their folders are pruned by
         batch id, so older batch files are not read).
         """
-        upto, snapshot = self._latest_snapshot()
-        history = self.history()
-        if upto is not None:
-            history = history.where(F.col("batch_id") > upto).unionByName(
-                snapshot.withColumn("batch_id", F.lit(upto).cast("long"))
-            )
-        latest = F.max_by(F.col("total"), F.col("batch_id")).alias("total")
-        return history.groupBy(*self.key_columns).agg(latest)
+        return self._payments_only(self._all_totals())
+
+    def message_counts(self) -> dict[str, int]:
+        """Messages the stream has read since it first started, and those it skipped for an unreadable shop id."""
+        stored = self._all_totals().where(F.col("counter_key").isin(MESSAGES_KEY, SKIPPED_KEY)).collect()
+        return {MESSAGES_KEY: 0, SKIPPED_KEY: 0} | {r["counter_key"]: int(r["total"]) for r in stored}
 
     def compact(self, upto_batch: int) -> DataFrame:
         """Fold every batch up to ``upto_batch`` into a snapshot that readers start from.
 
         Pass a batch the stream has committed. The snapshot is written once
-        per ``upto_batch`` into a folder beside the store; the batch folders
+        per ``upto_batch`` into a folder beside the store; one that an
+        interrupted run left unfinished is written again. The batch folders
         it covers are no longer read and may be removed by the store's owner.
         """
-        totals_then = self.totals_as_of(upto_batch)
         target = f"{self._snapshot_root()}/upto={upto_batch}"
-        totals_then.write.mode("ignore").parquet(target)
-        return self.spark.read.parquet(target)
+        if f"upto={upto_batch}" not in finished_folders(self.spark, self._snapshot_root()):
+            self._all_totals(upto_batch).write.mode("overwrite").parquet(target)
+            self._own_snapshots[upto_batch] = target
+        return self._payments_only(self.spark.read.parquet(target))
 
     def totals_as_of(self, batch_id: int) -> DataFrame:
-        """Totals as they stood after ``batch_id``."""
-        upto, snapshot = self._latest_snapshot()
-        history = self.history().where(F.col("batch_id") <= batch_id)
-        if upto is not None and upto <= batch_id:
-            history = history.where(F.col("batch_id") > upto).unionByName(
-                snapshot.withColumn("batch_id", F.lit(upto).cast("long"))
-            )
-        latest = F.max_by(F.col("total"), F.col("batch_id")).alias("total")
-        return history.groupBy(*self.key_columns).agg(latest)
+        """Totals as they stood after ``batch_id``, if its batches or a snapshot up to it are still there."""
+        return self._payments_only(self._all_totals(batch_id))
 
 
 class RankingTable:
@@ -248,7 +290,7 @@ class KeyValueCounterSink:
             self._send(self.opening)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("counter_key", "total")
+        changed = batch.where(~F.col("counter_key").isin(MESSAGES_KEY, SKIPPED_KEY)).select("counter_key", "total")
         if self.opening is not None:
             opening = self.opening.select("counter_key", F.col("total").try_cast("decimal(38,0)").alias("_open"))
             total = F.coalesce(F.col("_open"), F.lit(0).cast("decimal(38,0)")) + F.col("total")

@@ -31,6 +31,7 @@ STREAM_CASES = [
     ("upsert_counter_store", False),
     ("land_payment_stream", False),
     ("live_top_shops", True),
+    ("live_city_trade_by_hour", False),
 ]
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators.counters import backfill_trade_counters
-from shoplens.streaming.counters import skipped_messages, start_trade_counters
+from shoplens.streaming.counters import start_trade_counters
 from shoplens.streaming.landing import start_payment_landing
 from shoplens.streaming.ranking import start_live_top_shops
 from shoplens.streaming.source import CATCH_UP_TRIGGER, read_topic_folder
@@ -78,8 +78,11 @@ def test_skipped_messages_are_reported(spark, tmp_path):
     rows.append(("9", "shop1,2016-01-01 10:00:00", "user_pay", 0, 3, rows[0][5]))
     spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(topic)
     store = CounterTable(spark, str(tmp_path / "store"))
-    query = run_counters(spark, topic, store, str(tmp_path / "cp"))
-    assert skipped_messages(query) == {"messages": 4, "skipped": 1}
+    run_counters(spark, topic, store, str(tmp_path / "cp"))
+    assert store.message_counts() == {"messages": 4, "skipped": 1}
+    deliver(spark, topic, fx.PAYS[3:], offset=4)
+    run_counters(spark, topic, store, str(tmp_path / "cp"))
+    assert store.message_counts() == {"messages": 4 + len(fx.PAYS) - 3, "skipped": 1}
 
 
 def test_landing_is_exactly_once_across_restarts(spark, tmp_path):
