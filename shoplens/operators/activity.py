@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.text import strip_name
 from shoplens.functions.timefmt import bucket_label, month_label
 
 
@@ -90,3 +91,17 @@ def shop_revenue_estimate(shops: DataFrame, pays: DataFrame) -> DataFrame:
     joined = shops.select("shop_id", "per_pay").join(counts, "shop_id", "left")
     pay_count = F.coalesce(F.col("pay_count"), F.lit(0).cast("bigint"))
     return joined.select("shop_id", pay_count.alias("pay_count"), (pay_count * F.col("per_pay")).alias("pay_total"))
+
+
+def city_activity(shops: DataFrame, pays: DataFrame, views: DataFrame) -> DataFrame:
+    """``city_name, shop_count, pay_count, view_count`` for each trimmed city name of ``shops``, NULL included.
+
+    A repeated shop row counts once; a shop listed under two cities counts, with its events, in both.
+    """
+    listed = shops.select(strip_name("city_name").alias("city_name"), "shop_id").distinct()
+    joined = listed.join(shop_event_counts(pays, "pays"), "shop_id", "left").join(shop_event_counts(views, "views"), "shop_id", "left")
+    return joined.groupBy("city_name").agg(
+        F.count(F.lit(1)).alias("shop_count"),
+        F.coalesce(F.sum("pays"), F.lit(0)).alias("pay_count"),
+        F.coalesce(F.sum("views"), F.lit(0)).alias("view_count"),
+    )

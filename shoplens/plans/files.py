@@ -1,9 +1,11 @@
 """Ingest, warehouse loads and the end-to-end jobs that start from delivered files.
 
-Delivered files are read as ``file_name, line_no, line`` rows (a table of
-lines here, or :func:`shoplens.sources.lines.read_line_files` over real
-files). Parsed rows are written once, accepted and rejected lines side by
-side, and the warehouse tables are repointed at the new data in one commit.
+Delivered files are read as ``file_name, line_no, line`` rows. Jobs take the
+paths of text files (``shop_files``, ``pay_files``, ``view_files``: a file, folder
+or pattern, several separated by commas) or else read the tables of lines in
+the table folder. Parsed rows are written once, accepted and rejected lines
+side by side, and the warehouse tables are repointed at the new data in one
+commit.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.timefmt import resolve_grain
 from shoplens.operators import rankings, shops
-from shoplens.operators.activity import shop_pay_activity
+from shoplens.operators.activity import city_activity, shop_pay_activity
 from shoplens.operators.traffic import DEFAULT_SHOP, shop_view_buckets
 from shoplens.session import run_folder
 from shoplens.sources import lines
@@ -38,6 +40,11 @@ def warehouse_for(spark: SparkSession, job: str, warehouse: Warehouse | str | No
     return Warehouse(spark, run_folder(spark, job), database=f"shop_dw_{uuid.uuid4().hex[:10]}")
 
 
+def delivered_lines(spark: SparkSession, tables: str, name: str, paths: str | None = None) -> DataFrame:
+    """The lines of the text files at ``paths``, or else table ``name`` of the table folder."""
+    return lines.read_line_files(spark, paths.split(",")) if paths else read_table(spark, tables, name)
+
+
 def ingest_shop_file(spark: SparkSession, tables: str, warehouse: Warehouse | str | None = None) -> DataFrame:
     """Typed shop rows of the shop file; rejected lines quarantined with a reason."""
     parsed = lines.parse_shop_lines(read_table(spark, tables, "shop_lines"))
@@ -257,7 +264,10 @@ def revenue_reports(dim: DataFrame, pays: DataFrame, k_revenue: int = 10, k_popu
     return out
 
 
-def revenue_report_from_files(spark: SparkSession, tables: str, warehouse: Warehouse | str | None = None) -> DataFrame:
+def revenue_report_from_files(
+    spark: SparkSession, tables: str, warehouse: Warehouse | str | None = None,
+    shop_files: str | None = None, pay_files: str | None = None,
+) -> DataFrame:
     """The batch ranking job from delivered shop and payment files.
 
     The shop file is parsed with missing measures as 0, and its first line
@@ -265,28 +275,29 @@ def revenue_report_from_files(spark: SparkSession, tables: str, warehouse: Wareh
     reports.
     """
     wh = warehouse_for(spark, "revenue_report_from_files", warehouse)
-    shop_parsed = lines.parse_shop_lines(read_table(spark, tables, "shop_lines"), missing="zero")
+    shop_parsed = lines.parse_shop_lines(delivered_lines(spark, tables, "shop_lines", shop_files), missing="zero")
     shop_rows = wh.load_parsed(
         shop_parsed, "shop_lines_accepted", ["file_name", "line_no", *SHOP_COLUMNS], quarantine="shop_info_rejected"
     )
     dim = wh.replace("shop_info", lines.first_line_per_shop(shop_rows).select(*SHOP_COLUMNS))
-    pays = load_event_file(wh, "user_pay", read_table(spark, tables, "pay_lines"))
+    pays = load_event_file(wh, "user_pay", delivered_lines(spark, tables, "pay_lines", pay_files))
     return revenue_reports(dim, pays)
 
 
 def top_viewed_from_files(
-    spark: SparkSession, tables: str, k: int = 50, warehouse: Warehouse | None = None
+    spark: SparkSession, tables: str, k: int = 50, warehouse: Warehouse | str | None = None,
+    shop_files: str | None = None, view_files: str | None = None,
 ) -> DataFrame:
     """The top-viewed job from delivered shop and view files."""
     wh = warehouse_for(spark, "top_viewed_from_files", warehouse)
     shop_rows = wh.load_parsed(
-        lines.parse_shop_lines_narrow(read_table(spark, tables, "shop_lines")),
+        lines.parse_shop_lines_narrow(delivered_lines(spark, tables, "shop_lines", shop_files)),
         "shop_spend",
         ["file_name", "line_no", "shop_id", "city_name", "per_pay"],
         quarantine="shop_spend_rejected",
     )
     views = wh.load_parsed(
-        lines.parse_event_lines(read_table(spark, tables, "view_lines"), parse_user=False),
+        lines.parse_event_lines(delivered_lines(spark, tables, "view_lines", view_files), parse_user=False),
         "user_view_days",
         ["file_name", "line_no", "shop_id", "day"],
         quarantine="user_view_rejected",
@@ -298,11 +309,11 @@ def top_viewed_from_files(
 
 
 def shop_views_from_files(
-    spark: SparkSession, tables: str, shop_id: int = DEFAULT_SHOP, grain: int | str = 3
+    spark: SparkSession, tables: str, shop_id: int = DEFAULT_SHOP, grain: int | str = 3, view_files: str | None = None
 ) -> DataFrame:
     """One shop's views per day (1), week (2) or month (3) read from the view files."""
     resolve_grain(grain)
-    parsed = lines.parse_event_lines(read_table(spark, tables, "view_lines"), parse_user=False)
+    parsed = lines.parse_event_lines(delivered_lines(spark, tables, "view_lines", view_files), parse_user=False)
     return shop_view_buckets(lines.accepted(parsed), shop_id, grain).orderBy("time_stamp")
 
 
@@ -350,3 +361,53 @@ SELECT d.shop_id, d.city_name, d.per_pay, c.view_count
 FROM (SELECT shop_id, count(*) AS view_count FROM v GROUP BY shop_id) c JOIN dim d ON d.shop_id = c.shop_id
 ORDER BY c.view_count DESC, d.shop_id LIMIT 50
 """
+
+
+def _loaded_events_sql(table: str) -> str:
+    return f"SELECT shop_id, count(*) AS n FROM ({_event_sql(table, user=True)}) GROUP BY 1"
+
+
+REFRESH_WAREHOUSE_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT trim(replace(city_name, '''', ''), ' ' || chr(9) || chr(12288)) AS city_name, shop_id FROM shop_staged
+)
+SELECT city_name, count(*) AS shop_count, CAST(coalesce(sum(p.n), 0) AS BIGINT) AS pay_count,
+       CAST(coalesce(sum(v.n), 0) AS BIGINT) AS view_count
+FROM s LEFT JOIN ({_loaded_events_sql("pay_lines")}) p ON p.shop_id = s.shop_id
+LEFT JOIN ({_loaded_events_sql("view_lines")}) v ON v.shop_id = s.shop_id
+GROUP BY city_name
+"""
+
+
+def load_warehouse(wh: Warehouse, staged_shops: DataFrame, pay_lines: DataFrame, view_lines: DataFrame) -> None:
+    """Replace the shop, payment and view tables of ``wh`` as one unit.
+
+    Nothing changes before all three are written, so a load that fails leaves
+    the tables of the load before. Rejected lines land in
+    ``user_pay_rejected`` and ``user_view_rejected``.
+    """
+    loads = [wh.stage("shop_info", shops.clean_staged_shops(staged_shops))]
+    events = {"user_pay": pay_lines, "user_view": view_lines}
+    for table, delivered in events.items():
+        loads += wh.stage_parsed(
+            lines.parse_event_lines(delivered), table, EVENT_COLUMNS, f"{table}_rejected", ["shop_id", "time_stamp"]
+        )
+    wh.switch(loads)
+    for table in events:
+        wh.report_rejected(table, f"{table}_rejected")
+
+
+def refresh_warehouse(
+    spark: SparkSession, tables: str, warehouse: Warehouse | str | None = None,
+    pay_files: str | None = None, view_files: str | None = None,
+) -> DataFrame:
+    """Load all deliveries into a warehouse in one run, then count shops, payments and views per city.
+
+    Shops come from the staging table, which is only read.
+    """
+    wh = warehouse_for(spark, "refresh_warehouse", warehouse)
+    load_warehouse(
+        wh, read_table(spark, tables, "shop_staged"), delivered_lines(spark, tables, "pay_lines", pay_files),
+        delivered_lines(spark, tables, "view_lines", view_files),
+    )
+    return city_activity(wh.read("shop_info"), wh.read("user_pay"), wh.read("user_view"))

@@ -19,6 +19,7 @@ FILE_CASES = [
     ("shop_views_from_files", True),
     ("revenue_report_from_files", False),
     ("top_viewed_from_files", True),
+    ("refresh_warehouse", False),
 ]
 
 STREAM_CASES = [
