@@ -105,3 +105,29 @@ def city_activity(shops: DataFrame, pays: DataFrame, views: DataFrame) -> DataFr
         F.coalesce(F.sum("pays"), F.lit(0)).alias("pay_count"),
         F.coalesce(F.sum("views"), F.lit(0)).alias("view_count"),
     )
+
+
+def activity_summary(pays: DataFrame) -> DataFrame:
+    """``shop_id, days_from, pay_times, days``: payments per shop with their days as a bitmap.
+
+    Summaries of different payments can be merged without these. ``days_from``
+    numbers the stretches of 32,768 days that one bitmap covers.
+    """
+    day = F.datediff("time_stamp", F.lit("1970-01-01"))
+    return located(pays).groupBy("shop_id", F.bitmap_bucket_number(day).alias("days_from")).agg(
+        F.count(F.lit(1)).alias("pay_times"), F.bitmap_construct_agg(F.bitmap_bit_position(day)).alias("days")
+    )
+
+
+def merge_summaries(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The summary of the payments behind both summaries."""
+    return one.unionByName(other).groupBy("shop_id", "days_from").agg(
+        F.sum("pay_times").alias("pay_times"), F.bitmap_or_agg("days").alias("days")
+    )
+
+
+def summarized_activity(summary: DataFrame) -> DataFrame:
+    """``shop_id, pay_times, date_times`` as :func:`shop_pay_activity` gives them, from a summary."""
+    return summary.groupBy("shop_id").agg(
+        F.sum("pay_times").alias("pay_times"), F.sum(F.bitmap_count("days")).alias("date_times")
+    )

@@ -14,10 +14,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.functions.timefmt import resolve_grain
 from shoplens.operators import rankings, shops
-from shoplens.operators.activity import city_activity, shop_pay_activity
+from shoplens.operators.activity import (
+    activity_summary,
+    city_activity,
+    merge_summaries,
+    shop_pay_activity,
+    summarized_activity,
+)
 from shoplens.operators.traffic import DEFAULT_SHOP, shop_view_buckets
 from shoplens.session import run_folder
 from shoplens.sources import lines
@@ -411,3 +418,53 @@ def refresh_warehouse(
         delivered_lines(spark, tables, "view_lines", view_files),
     )
     return city_activity(wh.read("shop_info"), wh.read("user_pay"), wh.read("user_view"))
+
+
+SUMMARY_SCHEMA = T.StructType(
+    [
+        T.StructField("shop_id", T.LongType()),
+        T.StructField("days_from", T.LongType()),
+        T.StructField("pay_times", T.LongType()),
+        T.StructField("days", T.BinaryType()),
+    ]
+)
+MERGED_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
+REJECTED_SCHEMA = "line_no bigint, line string, reason string, file_name string"
+
+INCREMENTAL_SHOP_ACTIVITY_SQL = (
+    "SELECT shop_id, count(*) AS pay_times, count(DISTINCT day) AS date_times FROM (" + INGEST_PAY_FILE_SQL + ") GROUP BY shop_id"
+)
+
+
+def rejected_folder(wh: Warehouse) -> str:
+    return f"{wh.root}/shop_activity_rejected"
+
+
+def merge_deliveries(wh: Warehouse, delivered: DataFrame) -> DataFrame:
+    """Add the payment files in ``delivered`` to the saved summary of ``wh``; return each shop's activity so far.
+
+    Only files that were not merged before are parsed, and no earlier payment
+    is read: the new files' summary joins the saved one. The summary and the list of
+    merged files change together. Rejected lines are kept per file under
+    :func:`rejected_folder`, where a repeated attempt replaces them.
+    """
+    wh.create_table("shop_activity", SUMMARY_SCHEMA)
+    wh.create_table("merged_pay_files", MERGED_SCHEMA)
+    summary, merged = wh.read("shop_activity"), wh.read("merged_pay_files")
+    new = delivered.join(merged, "file_name", "left_anti")
+    files = new.select("file_name").distinct()
+    if not files.isEmpty():
+        parsed = lines.parse_event_lines(new)
+        rejected = lines.rejected(parsed).write.partitionBy("file_name").option("partitionOverwriteMode", "dynamic")
+        rejected.mode("overwrite").parquet(rejected_folder(wh))
+        added = merge_summaries(summary, activity_summary(lines.accepted(parsed))).select(*SUMMARY_SCHEMA.names)
+        wh.switch([wh.stage("shop_activity", added), wh.stage("merged_pay_files", merged.unionByName(files))])
+    return summarized_activity(wh.read("shop_activity"))
+
+
+def incremental_shop_activity(
+    spark: SparkSession, tables: str, warehouse: Warehouse | str | None = None, pay_files: str | None = None
+) -> DataFrame:
+    """Payments and active days of each shop, kept up to date from every newly delivered payment file."""
+    wh = warehouse_for(spark, "incremental_shop_activity", warehouse)
+    return merge_deliveries(wh, delivered_lines(spark, tables, "pay_lines", pay_files))

@@ -15,12 +15,15 @@ from shoplens.operators import (
     forecasts,
     quality,
     rankings,
+    returns,
     series,
+    sessions,
     shops,
     sketches,
     traffic,
     trends,
 )
+from shoplens.session import run_folder
 from shoplens.sources import messages
 from shoplens.tables import read_table
 
@@ -698,3 +701,37 @@ def forecast_shop_payments(spark: SparkSession, tables: str, first_day: str = "2
     """Expected payments of every shop on each of the next 14 days, beside what happened."""
     day = dt.date.fromisoformat(first_day)
     return forecasts.forecast_shop_payments(_pays(spark, tables), _shops(spark, tables), day, days)
+
+
+def payment_gap_quantiles(spark: SparkSession, tables: str, summaries: str | None = None) -> DataFrame:
+    """Median and 90 % quantile of the days until customers come back, per shop, per category and overall.
+
+    ``summaries`` is a new folder for the per-shop sketches, by default one under
+    the shared folder; quantiles of other groups follow from it with
+    :func:`shoplens.operators.returns.gap_quantiles`.
+    """
+    folder = summaries or run_folder(spark, "payment_gap_quantiles")
+    known = _shops(spark, tables)
+    returns.gap_summaries(returns.payment_gaps(_pays(spark, tables), known)).write.parquet(folder)
+    return returns.gap_quantiles(spark.read.parquet(folder), known)
+
+
+VIEW_SESSIONS_SQL = """
+WITH v AS (
+  SELECT * FROM user_view
+  WHERE user_id IS NOT NULL AND shop_id IS NOT NULL AND time_stamp <> TIMESTAMP '1970-01-01'
+), b AS (
+  SELECT *, coalesce(time_stamp - lag(time_stamp) OVER w >= INTERVAL 30 MINUTE, true) AS begins
+  FROM v WINDOW w AS (PARTITION BY user_id ORDER BY time_stamp)
+), n AS (
+  SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY user_id ORDER BY time_stamp ROWS UNBOUNDED PRECEDING) AS visit FROM b
+)
+SELECT user_id, min(time_stamp) AS session_start, max(time_stamp) AS session_end, count(*) AS view_count,
+       count(DISTINCT shop_id) AS shop_count
+FROM n GROUP BY user_id, visit
+"""
+
+
+def view_sessions(spark: SparkSession, tables: str, gap_minutes: int = sessions.GAP_MINUTES) -> DataFrame:
+    """Each user's page views grouped into visits, with their length, views and shops."""
+    return sessions.view_sessions(_views(spark, tables), gap_minutes)

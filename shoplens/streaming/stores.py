@@ -31,6 +31,13 @@ def decimal_text(total):
     return F.coalesce(total.try_cast("decimal(38,0)").cast("string"), total.cast("string"))
 
 
+def payment_counters(rows: DataFrame) -> DataFrame:
+    """``rows`` without the counters of the stream itself."""
+    if "counter_key" not in rows.columns:
+        return rows
+    return rows.where(~F.col("counter_key").isin(MESSAGES_KEY, SKIPPED_KEY))
+
+
 class CounterTable:
     """Counter totals keyed by ``key_columns``, one partition per batch.
 
@@ -39,18 +46,21 @@ class CounterTable:
     seeded once with those totals, and every written total is the opening
     total plus the stream's count, as decimal text.
 
+    ``total_type`` is the type of the totals; it can be a struct of several.
+
     With ``compact_every``, each batch whose number is a multiple of it first
     folds the batches before it into a snapshot.
     """
 
     def __init__(self, spark: SparkSession, path: str, key_columns=("scope", "counter_key"),
-                 opening: DataFrame | None = None, compact_every: int | None = None):
+                 opening: DataFrame | None = None, compact_every: int | None = None, total_type: str = "bigint"):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key_types = dict((c.split(" ", 1) + ["string"])[:2] for c in key_columns)
         self.key_columns = list(self.key_types)
         self.opening = opening
         self.compact_every = compact_every
+        self.total_type = "string" if opening is not None else total_type
         # Folders this object wrote, by the last batch they hold.
         self._own_batches: dict[int, str] = {}
         self._own_snapshots: dict[int, str] = {}
@@ -72,10 +82,8 @@ class CounterTable:
         return f"{self.path}/batch_id={batch_id}"
 
     def _schema(self) -> T.StructType:
-        total = T.StringType() if self.opening is not None else T.LongType()
-        keys = ", ".join(f"{c} {self.key_types.get(c, 'string')}" for c in self.key_columns)
-        fields = T.StructType.fromDDL(keys).fields
-        return T.StructType(fields + [T.StructField("total", total), T.StructField("batch_id", T.LongType())])
+        keys = "".join(f"{c} {self.key_types.get(c, 'string')}, " for c in self.key_columns)
+        return T.StructType.fromDDL(f"{keys}total {self.total_type}, batch_id bigint")
 
     def rows_to_write(self, batch: DataFrame) -> DataFrame:
         """The absolute totals a batch of changed counters stores."""
@@ -114,14 +122,9 @@ class CounterTable:
         except AnalysisException:
             return self.spark.createDataFrame([], self._schema())
 
-    def _payments_only(self, rows: DataFrame) -> DataFrame:
-        if "counter_key" not in self.key_columns:
-            return rows
-        return rows.where(~F.col("counter_key").isin(MESSAGES_KEY, SKIPPED_KEY))
-
     def history(self) -> DataFrame:
         """Every stored row with its ``batch_id``."""
-        return self._payments_only(self._stored())
+        return payment_counters(self._stored())
 
     def _snapshot_root(self) -> str:
         return f"{self.path}_snapshots"
@@ -154,7 +157,7 @@ class CounterTable:
         and adds only the batches after it (their folders are pruned by
         batch id, so older batch files are not read).
         """
-        return self._payments_only(self._all_totals())
+        return payment_counters(self._all_totals())
 
     def message_counts(self) -> dict[str, int]:
         """Messages the stream has read since it first started, and those it skipped for an unreadable shop id."""
@@ -173,11 +176,17 @@ class CounterTable:
         if f"upto={upto_batch}" not in finished_folders(self.spark, self._snapshot_root()):
             self._all_totals(upto_batch).write.mode("overwrite").parquet(target)
             self._own_snapshots[upto_batch] = target
-        return self._payments_only(self.spark.read.parquet(target))
+        return payment_counters(self.spark.read.parquet(target))
+
+    def restore(self, totals: DataFrame, batch_id: int) -> None:
+        """Make the store hold exactly ``totals``, as they stood after ``batch_id``."""
+        target = f"{self._snapshot_root()}/upto={batch_id}"
+        self.rows_to_write(totals).write.mode("overwrite").parquet(target)
+        self._own_snapshots[batch_id] = target
 
     def totals_as_of(self, batch_id: int) -> DataFrame:
         """Totals as they stood after ``batch_id``, if its batches or a snapshot up to it are still there."""
-        return self._payments_only(self._all_totals(batch_id))
+        return payment_counters(self._all_totals(batch_id))
 
 
 class RankingTable:

@@ -20,6 +20,7 @@ FILE_CASES = [
     ("revenue_report_from_files", False),
     ("top_viewed_from_files", True),
     ("refresh_warehouse", False),
+    ("incremental_shop_activity", False),
 ]
 
 STREAM_CASES = [

@@ -53,6 +53,7 @@ CASES = [
     ("payer_retention_by_month", False),
     ("payments_after_views", False),
     ("related_shops", False),
+    ("view_sessions", False),
 ]
 
 SQL_NAMES = {"backfill_trade_counters": "TRADE_COUNTERS_FROM_PAYMENTS_SQL"}
