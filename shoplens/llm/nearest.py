@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -119,7 +118,8 @@ def nearest_neighbours(
     Both tables have ``id, vector`` with finite components of one length. At
     least a share ``recall`` of the true neighbours is found on the calibration
     queries. Scores are exact; ties go to the lower id. A row with the query's
-    id is not a candidate, and a query with ``k`` candidates or fewer gets all.
+    id is not a candidate; every query gets ``k`` rows, or all candidates if there
+    are fewer. Rows with equal ids are candidates of their own.
 
     The tree is fitted on about ``sample_rows`` rows chosen by a hash of their
     id. The number of leaves grows with the square root of the number of rows,
@@ -161,11 +161,21 @@ def nearest_neighbours(
                     break
         visits += [order[cell] for cell in row["cells"]]
     widest = int(np.quantile(visits, recall, method="higher")) if visits else len(tree.children)
+    held = {r["cell"]: r["count"] for r in placed.groupBy("cell").count().collect()}  # one row per leaf
+
+    def leaves_for(query: np.ndarray) -> list[int]:
+        """The first ``widest`` leaves, and more until they hold ``k`` rows besides the query."""
+        cells, rows_held = [], 0
+        for leaf in tree.best_bins(np.append(query, 0)):
+            if len(cells) >= widest and rows_held > k:
+                break
+            cells.append(leaf)
+            rows_held += held.get(leaf, 0)
+        return cells
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            cells = [list(islice(tree.best_bins(np.append(v, 0)), widest)) for v in batch["vector"]]
-            yield batch.assign(cells=cells)
+            yield batch.assign(cells=[leaves_for(v) for v in batch["vector"]])
 
     routed = queries.select("id", "vector").mapInPandas(visit, f"id long, vector {kind}, cells array<long>")
     # The nearest leaf gives each query a cutoff that the other leaves have to reach.
@@ -174,6 +184,6 @@ def nearest_neighbours(
         placed, _score(k), _FOUND,
     )
     others = routed.join(cutoffs(near, k), "id", "left").select(
-        "id", "vector", "cutoff", F.explode(F.slice("cells", 2, max(1, widest))).alias("cell")
+        "id", "vector", "cutoff", F.explode(F.slice("cells", F.lit(2), F.size("cells"))).alias("cell")
     )
     return ranked(near.unionByName(meet(others, placed, _score(k), _FOUND)), k)
