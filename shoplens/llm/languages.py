@@ -14,51 +14,62 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.hashing import chunks
+from shoplens.llm.hashing import chunks, mix
 
 UNKNOWN = "und"
 DIMENSIONS = 512
-CLASSES = 32
 EXAMPLES_PER_LANGUAGE = 4000
-_RUN_CODES = CLASSES**3
-_TEXTS_AT_ONCE = 64
+# Characters, and runs of letters, that are turned into vectors at a time.
+_CHUNK_LETTERS, _CHUNK_RUNS = 1 << 19, 1 << 12
+_LETTER = np.uint64(0x9E3779B97F4A7C15)
+_BITS = np.uint64(21)
 
 
 @lru_cache(1)
-def _letter_classes() -> np.ndarray:
-    """A class from 1 to 31 for every letter, whatever its case; 0 for all other characters."""
-    out = np.zeros(0x110000, np.int32)
-    for code in range(0x30000):
+def _letters() -> np.ndarray:
+    """The lower-case code of every letter of Unicode; 0 for all other characters."""
+    out = np.zeros(0x110000, np.uint64)
+    for code in range(len(out)):
         char = chr(code)
         if char.isalpha():
-            out[code] = 1 + ord(char.lower()[0]) % (CLASSES - 1)
+            out[code] = ord(char.lower()[0])
     return out
 
 
-@lru_cache(1)
-def _run_vectors() -> np.ndarray:
-    letters = np.random.default_rng(7).choice(np.array([-1, 1], np.int8), (CLASSES, DIMENSIONS))
-    first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
-    out = first[:, None, None] * second[None, :, None] * letters[None, None, :]
-    return out.reshape(_RUN_CODES, DIMENSIONS)
+def _letter_vectors(letters: np.ndarray) -> np.ndarray:
+    """The random vector of +1 and -1 of each letter, always the same for the same letter."""
+    words = np.arange(1, DIMENSIONS // 64 + 1, dtype=np.uint64)
+    bits = np.unpackbits(mix(letters[:, None] * _LETTER + words).view(np.uint8), axis=1)
+    return bits.astype(np.int8) * 2 - 1
+
+
+def _run_vectors(runs: np.ndarray) -> np.ndarray:
+    """The product of the three letters' vectors, shifted by their places in the run."""
+    mask = np.uint64((1 << 21) - 1)
+    places = [runs >> (_BITS + _BITS), (runs >> _BITS) & mask, runs & mask]
+    letters, at = np.unique(np.concatenate(places), return_inverse=True)
+    vectors, at = _letter_vectors(letters), at.reshape(3, -1)
+    return np.roll(vectors, 2, axis=1)[at[0]] * np.roll(vectors, 1, axis=1)[at[1]] * vectors[at[2]]
 
 
 def text_vectors(texts: list[str]) -> np.ndarray:
     """Unit vector of each text; all zero for a text without letters."""
     out = np.zeros((len(texts), DIMENSIONS), np.float32)
-    for part in chunks(np.ones(len(texts)), _TEXTS_AT_ONCE):
-        counts = np.zeros((part.stop - part.start, _RUN_CODES), np.float32)
-        for row, text in enumerate(texts[part]):
-            codes = np.frombuffer(f" {text} ".encode("utf-32-le", "surrogatepass"), np.uint32)
-            letter = _letter_classes()[codes]
-            runs = (letter[:-2] * CLASSES + letter[1:-1]) * CLASSES + letter[2:]
-            counts[row] = np.bincount(runs, minlength=_RUN_CODES)
-        counts[:, 0] = 0
-        seen = np.flatnonzero(counts.any(axis=0))
-        out[part] = counts[:, seen] @ _run_vectors()[seen].astype(np.float32)
+    for part in chunks(np.array([len(t) + 4096 for t in texts]), _CHUNK_LETTERS):
+        found = []
+        for text in texts[part]:
+            letter = _letters()[np.frombuffer(f" {text} ".encode("utf-32-le", "surrogatepass"), np.uint32)]
+            found.append((letter[:-2] << (_BITS + _BITS)) | (letter[1:-1] << _BITS) | letter[2:])
+        runs, at = np.unique(np.concatenate(found), return_inverse=True)
+        owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
+        counts = np.bincount(owner * len(runs) + at, minlength=len(found) * len(runs)).reshape(len(found), -1)
+        counts[:, runs == 0] = 0
+        for start in range(0, len(runs), _CHUNK_RUNS):
+            some = slice(start, start + _CHUNK_RUNS)
+            out[part] += counts[:, some].astype(np.float32) @ _run_vectors(runs[some]).astype(np.float32)
     norm = np.linalg.norm(out, axis=1, keepdims=True)
     return out / np.where(norm == 0, 1, norm)
 
@@ -96,6 +107,22 @@ def learn_prototypes(
     return {name: vector / norm for name, vector in sorted(out.items()) if (norm := np.linalg.norm(vector))}
 
 
+def language_of(prototypes: dict[str, np.ndarray], text: Column) -> Column:
+    """A struct ``lang_pred, score`` for a text column (see :func:`identify_languages`)."""
+    names = np.array([*prototypes, UNKNOWN], object)
+    matrix = np.array([*prototypes.values()], np.float32).reshape(-1, DIMENSIONS)
+
+    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            vectors = text_vectors(batch.fillna("").tolist())
+            cosine = np.concatenate([vectors @ matrix.T, np.full((len(batch), 1), -2, np.float32)], axis=1)
+            best = np.where(vectors.any(axis=1), cosine.argmax(axis=1), len(names) - 1)
+            score = np.clip(cosine[np.arange(len(batch)), best], 0, 1).astype(float)
+            yield pd.DataFrame({"lang_pred": names[best], "score": score})
+
+    return F.pandas_udf(judge, "lang_pred string, score double")(text)
+
+
 def identify_languages(
     docs: DataFrame, prototypes: dict[str, np.ndarray], text: str = "text", id_col: str = "doc_id"
 ) -> DataFrame:
@@ -106,17 +133,5 @@ def identify_languages(
     ``und`` and 0. Ties go to the first language by name. Repeated rows are
     judged one by one.
     """
-    names = np.array([*prototypes, UNKNOWN], object)
-    matrix = np.array([*prototypes.values()], np.float32).reshape(-1, DIMENSIONS)
-    id_type = docs.schema[id_col].dataType.simpleString()
-
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            vectors = text_vectors(batch["text"].fillna("").tolist())
-            cosine = np.concatenate([vectors @ matrix.T, np.full((len(batch), 1), -2, np.float32)], axis=1)
-            best = np.where(vectors.any(axis=1), cosine.argmax(axis=1), len(names) - 1)
-            score = np.clip(cosine[np.arange(len(batch)), best], 0, 1).astype(float)
-            yield pd.DataFrame({id_col: batch[id_col], "lang_pred": names[best], "score": score})
-
-    rows = docs.select(F.col(id_col), F.col(text).alias("text"))
-    return rows.mapInPandas(judge, f"`{id_col}` {id_type}, lang_pred string, score double")
+    found = docs.select(F.col(id_col), language_of(prototypes, F.col(text)).alias("found"))
+    return found.select(id_col, "found.lang_pred", "found.score")
