@@ -10,6 +10,8 @@ MIN_SITES = 10
 # around the threshold is settled by exact counts.
 _SKETCH_BITS = 10
 _MARGIN = 0.15
+# What doesn't count at the ends of a line; texts with CRLF line ends leave a carriage return there.
+_BLANKS = " \t\r"
 
 
 def split_lines(text: F.Column) -> F.Column:
@@ -18,9 +20,8 @@ def split_lines(text: F.Column) -> F.Column:
 
 def line_keys(docs: DataFrame, text: str, source: str, id_col: str) -> DataFrame:
     """``doc, pos, source, line``: one row per line; ``line`` is a hash of the trimmed line, or null if blank."""
-    key = F.transform(
-        split_lines(F.col(text)), lambda x: F.when(F.trim(x) != "", F.xxhash64(F.trim(x)))
-    )
+    bare = F.transform(split_lines(F.col(text)), lambda x: F.btrim(x, F.lit(_BLANKS)))
+    key = F.transform(bare, lambda x: F.when(x != "", F.xxhash64(x)))
     return docs.select(
         F.col(id_col).alias("doc"), F.col(source).alias("source"), F.posexplode(key).alias("pos", "line")
     )
@@ -60,7 +61,7 @@ def remove_shared_lines(
 
     The first occurrence of each such line (lowest id, then position) stays, so
     one full copy of a text that many sites repeat survives. Lines are compared
-    without surrounding blanks; blank lines stay. Null texts stay null with 0
+    without surrounding spaces, tabs and carriage returns; blank lines stay. Null texts stay null with 0
     removed. ``id_col`` must identify the rows; all other columns pass through.
     """
     lines = line_keys(docs, text, source, id_col)
