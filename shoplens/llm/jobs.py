@@ -62,11 +62,17 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_training_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Place of every document in sequences of 2,048 tokens; near-duplicates never share one."""
-    docs = read_table(spark, folder, "documents")
-    sized = docs.select("doc_id", "source", packing.token_estimate(F.col("text")).alias("tokens"))
-    classes = near_duplicates.near_duplicate_classes(docs).withColumnRenamed("class_id", "cluster")
-    return packing.pack_documents(sized.join(classes, "doc_id"), "tokens")
+    """Place of every document in training sequences; near-duplicates never share one.
+
+    A sequence takes 2,048 units of four bytes, about a token each. Only
+    documents of one shard can meet in a sequence, so near-duplicates are
+    told by their common buckets there, and none need be found across shards.
+    """
+    text = F.col("text")
+    sized = read_table(spark, folder, "documents").select(
+        "doc_id", "source", packing.token_estimate(text).alias("size"), near_duplicates.buckets(text).alias("buckets")
+    )
+    return packing.pack_documents(sized.checkpoint(), "size", cluster="buckets")
 
 
 NEIGHBOURS = 20

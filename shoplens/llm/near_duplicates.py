@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
@@ -105,6 +105,23 @@ def _distinct_texts(docs: DataFrame, text: str, id_col: str) -> DataFrame:
     return rows.mapInPandas(sign, "doc long, same string, bands array<long>").checkpoint()
 
 
+def buckets(text: Column) -> Column:
+    """Hashes of each text, of which two near-duplicates have one in common; none for a null text.
+
+    A pair with a similarity of 0.8 has none in common once in 14,000 times,
+    equal texts always do. Less similar texts can meet too, so a common bucket
+    alone doesn't prove a copy.
+    """
+
+    def sign(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, same in batches:
+            known = texts.notna()
+            keys = band_keys(texts.fillna("").tolist())
+            yield pd.Series([[s, *(k if k is not None else ())] if n else [] for s, k, n in zip(same, keys, known)])
+
+    return F.pandas_udf(sign, "array<long>")(text, F.xxhash64(text))
+
+
 def candidate_pairs(bands: DataFrame) -> DataFrame:
     """``a, b`` (a < b): documents to compare, from ``doc, bands``.
 

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CAPACITY = 2048
 ROWS_PER_SHARD = 1000
@@ -48,14 +49,15 @@ def best_fit(sizes: Iterable[int], conflicts: Iterable[int], capacity: int) -> l
 def _pack_shard(rows: pd.DataFrame, capacity: int) -> pd.DataFrame:
     """Bin number of each piece; pieces as long as a sequence have one of their own."""
     rows = rows.sort_values(["size", "doc", "piece"], ascending=[False, True, True], ignore_index=True)
-    source_bit = pd.factorize(rows["source"])[0]
-    cluster_bit = pd.factorize(rows["cluster"])[0] + source_bit.max(initial=-1) + 1
-    conflicts = [
-        (1 << int(s) if has_source else 0) | (1 << int(c) if has_cluster else 0)
-        for s, c, has_source, has_cluster in zip(
-            source_bit, cluster_bit, rows["source"].notna(), rows["cluster"].notna()
-        )
-    ]
+    source = pd.factorize(rows["source"])[0]
+    clusters = rows["clusters"].explode()
+    cluster = pd.factorize(clusters)[0]
+    # Only what two pieces have in common can keep them apart, so nothing else needs a bit.
+    shared = [np.flatnonzero(np.bincount(kind[kind >= 0]) > 1) for kind in (source, cluster)]
+    bit = {(kind, value): 1 << i for i, (kind, value) in enumerate((k, v) for k in (0, 1) for v in shared[k].tolist())}
+    conflicts = [bit.get((0, s), 0) for s in source.tolist()]
+    for row, c in zip(clusters.index.tolist(), cluster.tolist()):
+        conflicts[row] |= bit.get((1, c), 0)
     return rows.assign(bin=np.array(best_fit(rows["size"].tolist(), conflicts, capacity), np.int64))
 
 
@@ -67,7 +69,8 @@ def pack_documents(
 
     A document longer than a sequence is cut into full sequences and a rest.
     Pieces of the same source or the same duplicate cluster never share a bin;
-    a null source or cluster conflicts with nothing. Rows are dealt by id into
+    a null source or cluster conflicts with nothing. ``cluster`` may be an array
+    of the clusters that a document belongs to. Rows are dealt by id into
     shards of about ``rows_per_shard`` documents, each packed on its own by
     best fit, longest pieces first. Documents of size 0 or null have one piece
     and a null ``bin_id``. Repeated rows are packed as often as they occur.
@@ -75,9 +78,11 @@ def pack_documents(
     shards = max(1, -(-docs.count() // rows_per_shard))
     length = F.coalesce(F.col(size).cast("long"), F.lit(0))
     last = F.greatest(F.ceil(length / capacity) - 1, F.lit(0)).cast("int")
+    several = isinstance(docs.schema[cluster].dataType, T.ArrayType)
+    clusters = F.col(cluster) if several else F.array(cluster)
     pieces = (
         docs.select(
-            F.col(id_col).alias("doc"), F.col(source).alias("source"), F.col(cluster).alias("cluster"),
+            F.col(id_col).alias("doc"), F.col(source).alias("source"), clusters.alias("clusters"),
             length.alias("length"), F.explode(F.sequence(F.lit(0), last)).alias("piece"),
         )
         .withColumn("start", F.col("piece").cast("long") * capacity)

@@ -1,6 +1,7 @@
 """Operators on documents, against brute force on small made-up texts."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -197,6 +198,38 @@ def test_near_copies_never_share_a_training_sequence(spark, tmp_path):
     assert len(placed) == len({r["bin_id"] for r in placed}) == 8
 
 
+def test_packing_equals_a_plain_best_fit():
+    """Every item goes to the fullest bin that takes it without a common bit, lower numbers first."""
+    pick = random.Random(9)
+    for _ in range(200):
+        items = sorted(((pick.randint(1, 60), pick.choice([0, 1, 2, 3, 4, 8])) for _ in range(40)), reverse=True)
+        bins, expected = [], []
+        for size, bits in items:
+            fits = [(room, number) for number, (room, held) in enumerate(bins) if room >= size and not held & bits]
+            room, number = min(fits, default=(100, len(bins)))
+            if number == len(bins):
+                bins.append((100, 0))
+            bins[number] = (room - size, bins[number][1] | bits)
+            expected.append(number)
+        assert packing.best_fit(*zip(*items), 100) == expected
+
+
+def test_no_near_copies_share_a_sequence(spark):
+    """All pairs of documents in one sequence, on the generated documents, compared by their runs of five words."""
+    folder = data_dir("sf0.01")
+    docs = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(folder + "/documents.parquet").collect()}
+    runs = {}
+    for doc, text in docs.items():
+        body = re.findall(r"\w+", text.lower())
+        runs[doc] = {tuple(body[i : i + 5]) for i in range(max(1, len(body) - 4))} if body else {doc}
+    bins = {}
+    for r in jobs.pack_training_sequences(spark, folder).collect():
+        bins.setdefault(r["bin_id"], set()).add(r["doc_id"])
+    together = [(a, b) for held in bins.values() for a in held for b in held if a < b]
+    assert len(together) > 500
+    assert not [p for p in together if len(runs[p[0]] & runs[p[1]]) >= 0.8 * len(runs[p[0]] | runs[p[1]])]
+
+
 def test_best_fit_takes_the_tightest_bin_without_conflict():
     # Room left after the first two: 4 and 3. The third fits 3 best but conflicts there.
     assert packing.best_fit([6, 7, 3], [1, 2, 2], 10) == [0, 1, 0]
@@ -234,3 +267,23 @@ def test_operators_take_empty_tables(docs):
     assert packing.pack_documents(none, "n_chars", cluster="lang").count() == 0
     assert languages.identify_languages(none, languages.learn_prototypes(none)).count() == 0
     assert toxicity.grade_texts(none, toxicity.learn_severity(none.withColumn("grade", F.lit(1)))).count() == 0
+
+
+def test_letters_of_all_scripts_count(spark):
+    """Texts of rare Chinese characters, beyond U+30000, are told from Cyrillic and Latin ones."""
+    alphabets = {"zh": [chr(0x30000 + i) for i in range(4)], "ru": list("абвг"), "en": list("abcd")}
+    pick = random.Random(3)
+    rows = [(i, "".join(pick.choices(alphabets[lang], k=80)), lang) for i, lang in enumerate(["zh", "ru", "en"] * 20)]
+    table = spark.createDataFrame(rows + rows[:3], "doc_id long, text string, lang string")
+    found = languages.identify_languages(table, languages.learn_prototypes(table.where("doc_id < 30")))
+    assert found.count() == 63
+    assert {(r["doc_id"], r["lang_pred"]) for r in found.collect()} == {(i, lang) for i, _, lang in rows}
+
+
+def test_blank_lines_stay_with_any_line_ends(spark):
+    """Twelve sites share a notice and blank lines of all kinds; the texts are made up."""
+    rows = [(i, f"text {i}\r\n\r\n\t\n \nAll rights\r\nend {i}", f"site{i}") for i in range(12)]
+    kept = lines.remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    for r in kept.collect():
+        notice = "All rights\r\n" if r["doc_id"] == 0 else ""
+        assert r["text"] == f"text {r['doc_id']}\r\n\r\n\t\n \n{notice}end {r['doc_id']}"
