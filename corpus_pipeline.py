@@ -17,11 +17,16 @@ from shoplens.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without text in any language; fill in a missing ``lang``."""
-    found = languages.identify_languages(docs, languages.learn_prototypes(docs))
-    known = found.where(F.col("lang_pred") != languages.UNKNOWN).select("doc_id", "lang_pred")
-    lang = F.coalesce("lang", "lang_pred").alias("lang")
-    return docs.join(known, "doc_id").select(*[lang if c == "lang" else c for c in docs.columns])
+    """Drop documents without text in any language; fill in a missing ``lang``.
+
+    Each row is judged on its own text, so repeated rows stay as they are and
+    extra columns may have any name.
+    """
+    predicted = languages.language_of(languages.learn_prototypes(docs), F.col("text"))
+    judged = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), predicted.alias("found"))
+    known = judged.where(F.col("found.lang_pred") != languages.UNKNOWN)
+    lang = F.coalesce("row.lang", "found.lang_pred").alias("lang")
+    return known.select(*[lang if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def _with_text(docs: DataFrame) -> DataFrame:
