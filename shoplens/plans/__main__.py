@@ -13,14 +13,14 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from shoplens.plans import files, reports, streams
+from shoplens.plans import files, history, marketing, reports, streams
 from shoplens.session import build_session
 
 
 def jobs() -> dict:
     """Every ``(spark, tables)`` job of the plans modules, by name."""
     found = {}
-    for module in (reports, files, streams):
+    for module in (reports, files, streams, history, marketing):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

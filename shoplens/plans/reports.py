@@ -20,6 +20,7 @@ from shoplens.operators import (
     sessions,
     shops,
     sketches,
+    subtotals,
     traffic,
     trends,
 )
@@ -735,3 +736,21 @@ FROM n GROUP BY user_id, visit
 def view_sessions(spark: SparkSession, tables: str, gap_minutes: int = sessions.GAP_MINUTES) -> DataFrame:
     """Each user's page views grouped into visits, with their length, views and shops."""
     return sessions.view_sessions(_views(spark, tables), gap_minutes)
+
+
+TRADE_REPORT_WITH_SUBTOTALS_SQL = f"""
+WITH p AS (
+  SELECT strftime(p.time_stamp, '%Y-%m') AS month, p.user_id, {_S_CITY} AS city, s.cate_1_name AS c1, s.cate_2_name AS c2,
+         s.cate_3_name AS c3, coalesce(s.per_pay, 0) AS per_pay
+  FROM user_pay p JOIN shop_info s ON s.shop_id = p.shop_id WHERE p.time_stamp <> TIMESTAMP '1970-01-01'
+)
+SELECT month, CASE grouping(city, c1, c2, c3) WHEN 15 THEN 'all' WHEN 7 THEN 'city' WHEN 3 THEN 'cate_1' WHEN 1 THEN 'cate_2'
+       ELSE 'cate_3' END AS level, city AS city_name, c1 AS cate_1_name, c2 AS cate_2_name, c3 AS cate_3_name,
+       count(*) AS pay_count, count(DISTINCT user_id) AS payers, sum(per_pay) AS revenue
+FROM p GROUP BY GROUPING SETS ((month), (month, city), (month, city, c1), (month, city, c1, c2), (month, city, c1, c2, c3))
+"""
+
+
+def trade_report_with_subtotals(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly payments, payers and estimated revenue, from the whole platform down to a city's third-level categories."""
+    return subtotals.trade_with_subtotals(_pays(spark, tables), _shops(spark, tables))

@@ -54,6 +54,7 @@ CASES = [
     ("payments_after_views", False),
     ("related_shops", False),
     ("view_sessions", False),
+    ("trade_report_with_subtotals", False),
 ]
 
 SQL_NAMES = {"backfill_trade_counters": "TRADE_COUNTERS_FROM_PAYMENTS_SQL"}
