@@ -1,7 +1,8 @@
 """Which web pages to take, judged by their URL.
 
 Rules on hosts and paths come first. Where none fits, a multinomial naive Bayes
-model judges the words of the URL. Names such as ``cheapcasino`` are first
+model judges the words of the URL; it begins with a few words that mark unwanted sites and learns
+others from the sites that have them. Names such as ``cheapcasino`` are first
 split into words by the most probable sequence of single words.
 """
 
@@ -97,15 +98,19 @@ def host_words(hosts: DataFrame, scores: DataFrame) -> DataFrame:
     return names.join(split, "word").groupBy("host").agg(F.flatten(F.collect_list("pieces")).alias("words"))
 
 
-def judge_by_words(pages: DataFrame, id_col: str, unwanted: tuple[str, ...] = UNWANTED_WORDS) -> DataFrame:
-    """``id_col, block_odds``: log odds that a page with the array column ``words`` should be blocked.
+def is_unwanted(words: Column, unwanted: tuple[str, ...] = UNWANTED_WORDS) -> Column:
+    """Whether an array of words holds one of ``unwanted``, also as a plural or with ``-ing`` or ``-er``."""
+    forms = [w + end for w in unwanted for end in ("", "s", "es", "ing", "er", "ers")]
+    return F.arrays_overlap(words, F.array(*[F.lit(w) for w in forms]))
+
+
+def word_odds(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``token, odds`` and ``prior``: a multinomial naive Bayes model of pages with ``words`` and a boolean ``block``.
 
-    Pages with a word of ``unwanted`` are the examples to block, all others
-    those to allow. All pages are counted; each word counts as often as it
-    occurs, and one is added to all counts.
+    All pages are counted; each word counts as often as it occurs, and one is added to all counts.
     """
-    marked = F.arrays_overlap("words", F.array(*[F.lit(w) for w in unwanted]))
-    tokens = pages.select(id_col, marked.cast("long").alias("block"), F.explode("words").alias("token"))
+    block = F.col("block").cast("long")
+    tokens = pages.select(block.alias("block"), F.explode("words").alias("token"))
     counts = tokens.groupBy("token").agg(F.sum("block").alias("block"), F.count("*").alias("all"))
     totals = counts.agg(
         F.sum("block").alias("block_total"), F.sum("all").alias("all_total"), F.count("*").alias("different")
@@ -118,11 +123,28 @@ def judge_by_words(pages: DataFrame, id_col: str, unwanted: tuple[str, ...] = UN
             / share(F.col("all") - F.col("block"), F.col("all_total") - F.col("block_total"))
         ).alias("odds"),
     )
-    prior = pages.agg(F.log((F.sum(marked.cast("long")) + 1) / (F.count("*") - F.sum(marked.cast("long")) + 1)).alias("prior"))
-    return (
-        tokens.select(id_col, "token").join(odds, "token").groupBy(id_col).agg(F.sum("odds").alias("odds"))
-        .join(F.broadcast(prior), F.lit(True)).select(id_col, (F.col("odds") + F.col("prior")).alias("block_odds"))
-    )
+    return odds, pages.agg(F.log((F.sum(block) + 1) / (F.count("*") - F.sum(block) + 1)).alias("prior"))
+
+
+def judge_by_words(pages: DataFrame, id_col: str, unwanted: tuple[str, ...] = UNWANTED_WORDS) -> DataFrame:
+    """``id_col, block_odds``: log odds that a page with the array column ``words`` should be blocked.
+
+    Pages with a word of ``unwanted`` are the first examples to block, all
+    others those to allow. What this first model blocks joins the examples of the second
+    one, which gives the odds, so sites are also known by the words that unwanted ones share.
+    """
+
+    def judged(examples: DataFrame) -> DataFrame:
+        odds, prior = word_odds(examples)
+        return (
+            pages.select(id_col, F.explode("words").alias("token")).join(odds, "token")
+            .groupBy(id_col).agg(F.sum("odds").alias("odds"))
+            .join(F.broadcast(prior), F.lit(True)).select(id_col, (F.col("odds") + F.col("prior")).alias("block_odds"))
+        )
+
+    marked = pages.withColumn("block", is_unwanted(F.col("words"), unwanted))
+    first = judged(marked).where("block_odds > 0").select(id_col, F.lit(True).alias("judged"))
+    return judged(marked.join(first, id_col, "left").withColumn("block", F.col("block") | F.coalesce("judged", F.lit(False))))
 
 
 def judge_urls(
@@ -142,7 +164,7 @@ def judge_urls(
     in_path = F.filter(F.split(F.regexp_replace(F.lower("path"), r"\p{N}+", " # "), r"[^\p{L}#]+"), lambda w: w != "")
     words = parsed.join(split, "host", "left").select(
         id_col, F.concat(F.coalesce("words", F.array().cast("array<string>")), in_path).alias("words")
-    )
+    ).checkpoint()
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
     verdict = F.coalesce(
         F.element_at(F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]), F.col("rule")),
