@@ -26,11 +26,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.hashing import PrefixHash, chunks, mix
 from shoplens.llm.suffixes import sort_suffixes
+from shoplens.session import run_folder
 
 MIN_BYTES = 50
 GROUP_BYTES = 4 << 20
@@ -315,6 +316,24 @@ def _covered(starts: np.ndarray, length: int) -> np.ndarray:
     return np.stack([begin, end], axis=1)
 
 
+def document_groups(texts: DataFrame, group_bytes: int) -> DataFrame:
+    """``doc, group``: groups of consecutive ids with ``group_bytes`` of text each, numbered in the order of ids.
+
+    A group may exceed that by its last document. Only ids and sizes are sorted: tasks take ranges
+    of ids, and a running sum of bytes numbers the groups of each range. The
+    ranges come from a sample, so the groups are written once, for all passes to see the same.
+    """
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).alias("size")
+    sizes = texts.where("doc IS NOT NULL").groupBy("doc").agg(size).repartitionByRange("doc")
+    earlier = Window.partitionBy("range").orderBy("doc").rowsBetween(Window.unboundedPreceding, -1)
+    number = F.floor(F.coalesce(F.sum("size").over(earlier), F.lit(0)) / group_bytes)
+    folder = run_folder(texts.sparkSession, "document_groups")
+    sizes.withColumn("range", F.spark_partition_id().cast("long")).select(
+        "doc", (F.shiftleft("range", 32) + number).alias("group")
+    ).write.parquet(folder)
+    return texts.sparkSession.read.parquet(folder)
+
+
 def remove_repeated_passages(
     docs: DataFrame, text: str = "text", id_col: str = "doc_id", length: int = MIN_BYTES
 ) -> DataFrame:
@@ -326,10 +345,11 @@ def remove_repeated_passages(
     count as empty. ``id_col`` must be a long that identifies the rows.
     """
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    groups = max(1, -(-total // GROUP_BYTES))
     bits = max(1, (total // 16 // BUCKET_ENTRIES).bit_length())
-    bounds = docs.stat.approxQuantile(id_col, [i / groups for i in range(1, groups)], 0.2 / groups) if groups > 1 else []
-    rows = docs.select(_group_of(F.col(id_col), bounds).alias("group"), F.col(id_col).alias("doc"), F.col(text).alias("text"))
+    texts_by_id = docs.select(F.col(id_col).alias("doc"), F.col(text).alias("text"))
+    rows = texts_by_id.join(document_groups(texts_by_id, GROUP_BYTES), "doc", "left").select(
+        F.coalesce("group", F.lit(0)).cast("long").alias("group"), "doc", "text"
+    )
 
     most = CROWDED
 
@@ -372,20 +392,6 @@ def remove_repeated_passages(
     return by_group.cogroup(masks.groupBy("group")).applyInPandas(cut, RESULT)
 
 
-def _group_of(value: F.Column, bounds: list[float]) -> F.Column:
-    """How many of the sorted ``bounds`` lie at or below ``value``, by bisection."""
-    if not bounds:
-        return F.lit(0).cast("long")
-    steps = [1 << i for i in reversed(range(len(bounds).bit_length()))]
-    table = F.array(*[F.lit(int(b)) for b in bounds])
-    return F.aggregate(
-        F.array(*[F.lit(s) for s in steps]), F.lit(0),
-        lambda low, step: F.when(
-            (low + step <= len(bounds)) & (F.get(table, low + step - 1) <= value), low + step
-        ).otherwise(low),
-    ).cast("long")
-
-
 def as_text(kept: F.Column, removed: F.Column) -> F.Column:
     """``kept`` as a string; characters that a cut split are dropped."""
     text = kept.cast("string")
