@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.hashing import PrefixHash, chunks, mix
 from shoplens.llm.suffixes import sort_suffixes
-from shoplens.session import run_folder
 
 MIN_BYTES = 50
 GROUP_BYTES = 4 << 20
@@ -316,22 +315,20 @@ def _covered(starts: np.ndarray, length: int) -> np.ndarray:
     return np.stack([begin, end], axis=1)
 
 
-def document_groups(texts: DataFrame, group_bytes: int) -> DataFrame:
-    """``doc, group``: groups of consecutive ids with ``group_bytes`` of text each, numbered in the order of ids.
+def group_starts(texts: DataFrame, group_bytes: int) -> np.ndarray:
+    """The first id of each group of consecutive ids with ``group_bytes`` of text, in order.
 
     A group may exceed that by its last document. Only ids and sizes are sorted: tasks take ranges
     of ids, and a running sum of bytes numbers the groups of each range. The
-    ranges come from a sample, so the groups are written once, for all passes to see the same.
+    result takes eight bytes a group: 200 MB for 100 TB in groups of 4 MB.
     """
     size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).alias("size")
     sizes = texts.where("doc IS NOT NULL").groupBy("doc").agg(size).repartitionByRange("doc")
     earlier = Window.partitionBy("range").orderBy("doc").rowsBetween(Window.unboundedPreceding, -1)
     number = F.floor(F.coalesce(F.sum("size").over(earlier), F.lit(0)) / group_bytes)
-    folder = run_folder(texts.sparkSession, "document_groups")
-    sizes.withColumn("range", F.spark_partition_id().cast("long")).select(
-        "doc", (F.shiftleft("range", 32) + number).alias("group")
-    ).write.parquet(folder)
-    return texts.sparkSession.read.parquet(folder)
+    groups = sizes.withColumn("range", F.spark_partition_id()).select("doc", "range", number.alias("number"))
+    starts = groups.groupBy("range", "number").agg(F.min("doc").alias("start")).select("start").toPandas()
+    return np.sort(starts["start"].to_numpy(np.int64))
 
 
 def remove_repeated_passages(
@@ -346,10 +343,14 @@ def remove_repeated_passages(
     """
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     bits = max(1, (total // 16 // BUCKET_ENTRIES).bit_length())
-    texts_by_id = docs.select(F.col(id_col).alias("doc"), F.col(text).alias("text"))
-    rows = texts_by_id.join(document_groups(texts_by_id, GROUP_BYTES), "doc", "left").select(
-        F.coalesce("group", F.lit(0)).cast("long").alias("group"), "doc", "text"
-    )
+    by_id = docs.select(F.col(id_col).alias("doc"), F.col(text).alias("text"))
+    starts = docs.sparkSession.sparkContext.broadcast(group_starts(by_id, GROUP_BYTES))
+
+    def number(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(starts.value, ids.to_numpy(), side="right"))
+
+    group = F.pandas_udf(number, "long")(F.coalesce("doc", F.lit(0).cast("long")))
+    rows = by_id.select(group.alias("group"), "doc", "text")
 
     most = CROWDED
 

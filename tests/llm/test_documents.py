@@ -57,14 +57,11 @@ def test_document_groups_are_bounded_in_bytes(spark):
     sizes = {i: 5000 if 300 <= i < 330 else i % 7 * 10 for i in range(1000)}
     rows = [(i * i, "x" * n) for i, n in sizes.items()] + [(4, "x" * 20), (9, None)]
     table = spark.createDataFrame(rows, "doc long, text string").repartition(5)
-    groups = [tuple(r) for r in passages.document_groups(table, 6000).orderBy("doc").collect()]
-    assert [doc for doc, _ in groups] == [i * i for i in range(1000)]
-    numbers = [group for _, group in groups]
-    assert numbers == sorted(numbers)
-    for number in set(numbers):
-        held = [sizes[i] for i in range(1000) if numbers[i] == number]
-        assert sum(held[:-1]) <= 6000
-    assert len(set(numbers)) >= 25
+    starts = passages.group_starts(table, 6000).tolist()
+    assert starts[0] == 0 and starts == sorted(set(starts)) and len(starts) >= 25
+    for start, end in zip(starts, starts[1:] + [10**6]):
+        held = [n for i, n in sizes.items() if start <= i * i < end]
+        assert held and sum(held[:-1]) <= 6000
 
 
 @pytest.mark.parametrize("group_bytes", [500, 1 << 22])
