@@ -1,6 +1,7 @@
 """Related shops and payment forecasts on hand-worked rows and against plain repeats."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from shoplens.operators.forecasts import forecast_shop_payments
 from shoplens.tables import read_table
 from tests import fixtures
 from tests.conftest import data_dir
+from tests.test_plans import plan
 
 NOON = dt.datetime(2016, 1, 4, 12)
 
@@ -77,3 +79,25 @@ def test_later_payments_never_change_a_forecast(spark):
     # Shop 1 is closed on Sundays and takes one payment on other days; shop 3 has no recent payment.
     assert found[1, FIRST][0] < 0.2 < 0.8 < found[1, FIRST + dt.timedelta(days=1)][0] < 1.3
     assert found[3, FIRST][0] == 0
+
+
+def test_pairs_of_shops_are_counted_where_their_lists_are(spark):
+    """The pairs outnumber the payments many times, so they must not travel between tasks."""
+    pays, shops = shops_paid(spark, {1: [1, 2, 3], 2: [1, 2]}), fixtures.shops(spark)
+    assert not re.search(r"hashpartitioning\(a#\d+L?, b#", plan(related_shops(pays, shops)))
+
+
+def test_related_shops_among_many(spark):
+    """Enough shops for the lower bounds of similarity to leave pairs out."""
+    visits = {user: sorted({(user * step * step) % 211 for step in range(1, 4 + user % 23)}) for user in range(1, 400)}
+    payers = {}
+    for user, found in visits.items():
+        for shop in found:
+            payers.setdefault(shop, set()).add(user)
+    wanted = set()
+    for a in payers:
+        near = sorted((-len(payers[a] & payers[b]) / len(payers[a] | payers[b]), b) for b in payers if b != a and payers[a] & payers[b])
+        wanted |= {(a, rank, b, -s) for rank, (s, b) in enumerate(near[:2], 1)}
+    shops = spark.createDataFrame([(shop,) for shop in payers], "shop_id long")
+    found = related_shops(shops_paid(spark, visits), shops, k=2).collect()
+    assert {(r["shop_id"], r["rank"], r["related_shop_id"], r["similarity"]) for r in found} == wanted and len(found) == len(wanted)
