@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators.customers import related_shops
+from shoplens.operators.customers import recommended_shops, related_shops
 from shoplens.operators.forecasts import forecast_shop_payments
 from shoplens.tables import read_table
 from tests import fixtures
@@ -85,6 +85,7 @@ def test_pairs_of_shops_are_counted_where_their_lists_are(spark):
     """The pairs outnumber the payments many times, so they must not travel between tasks."""
     pays, shops = shops_paid(spark, {1: [1, 2, 3], 2: [1, 2]}), fixtures.shops(spark)
     assert not re.search(r"hashpartitioning\(a#\d+L?, b#", plan(related_shops(pays, shops)))
+    assert not re.search(r"hashpartitioning\(user_id#\d+L?, shop_id#", plan(recommended_shops(pays, shops)))
 
 
 def test_related_shops_among_many(spark):
