@@ -1,6 +1,7 @@
 """Recommendations, returning customers, subtotals and the history of shops, on made-up rows and against SQL."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -12,6 +13,7 @@ from shoplens.tables import read_table
 from tests import fixtures
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
+from tests.test_plans import plan
 
 NOON = dt.datetime(2016, 1, 4, 12)
 
@@ -50,6 +52,13 @@ def test_subtotals_tell_missing_names_from_totals(spark):
     assert len(found) == 8 and {r["month"] for r in found} == {"2016-01"}
 
 
+def test_subtotals_repeat_no_payment_for_each_level(spark):
+    """Levels are made from totals; users' rows would be five times the payments."""
+    text = plan(subtotals.trade_with_subtotals(fixtures.pays(spark, [(7, 1, NOON)]), fixtures.shops(spark)))
+    repeated = re.findall(r"Expand\s*\nInput[^\n]*", text)
+    assert repeated and not any("user_id" in columns for columns in repeated)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_predicted_returns_beat_the_plain_share(spark, folder):
     predicted = marketing.predict_returning_payers(spark, data_dir(folder))
