@@ -108,7 +108,11 @@ def learn_prototypes(
 
 
 def language_of(prototypes: dict[str, np.ndarray], text: Column) -> Column:
-    """A struct ``lang_pred, score`` for a text column (see :func:`identify_languages`)."""
+    """A struct ``lang_pred, score`` for a text column (see :func:`identify_languages`).
+
+    It counts as non-deterministic, though equal texts get equal results: else
+    a query that filters by it and also returns it would judge each text twice.
+    """
     names = np.array([*prototypes, UNKNOWN], object)
     matrix = np.array([*prototypes.values()], np.float32).reshape(-1, DIMENSIONS)
 
@@ -120,7 +124,7 @@ def language_of(prototypes: dict[str, np.ndarray], text: Column) -> Column:
             score = np.clip(cosine[np.arange(len(batch)), best], 0, 1).astype(float)
             yield pd.DataFrame({"lang_pred": names[best], "score": score})
 
-    return F.pandas_udf(judge, "lang_pred string, score double")(text)
+    return F.pandas_udf(judge, "lang_pred string, score double").asNondeterministic()(text)
 
 
 def identify_languages(

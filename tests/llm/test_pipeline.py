@@ -1,7 +1,10 @@
 """The corpus pipeline on small tables: every stage keeps what it should."""
 
+import re
+
 import corpus_pipeline
 from tests.conftest import data_dir
+from tests.test_plans import plan
 
 
 def test_stages_keep_columns_and_clean_documents(spark):
@@ -27,3 +30,9 @@ def test_language_stage_keeps_repeated_rows_and_extra_columns(spark):
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(tuple(r) for r in kept.collect()) == [(1, rows[0][1], "en", "a")] * 3 + [rows[3]]
+
+
+def test_language_stage_judges_each_text_once(spark):
+    docs = spark.createDataFrame([(1, "some english text here", "en")], "doc_id long, text string, lang string")
+    text = plan(corpus_pipeline.keep_known_languages(spark, docs, ""))
+    assert len(re.findall(r"^\(\d+\) ArrowEvalPython", text, re.M)) == 1
