@@ -3,7 +3,7 @@
 A text is cut into words, and each word gets the split into pieces with the
 highest total score. The splits of the most frequent words are found on a
 relational lattice over all documents and sent to the tasks; words that are not
-among them go through the same recurrence where they occur.
+among them go through the same recurrence where they occur, many at a time.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.lattice import split_words
+from shoplens.llm.piece_tree import PieceTree
 
 SPACE = "▁"
 # Stands for a SPACE sign in the text itself; text from Spark has no lone surrogates.
@@ -30,6 +31,8 @@ FREQUENT_WORDS = 100_000
 LONGEST_SHARED_WORD = 64
 _REMEMBERED_WORDS = 300_000
 _ROWS_AT_ONCE = 500
+# Longer parts of words are split one by one: few are, and the others would wait for them.
+_SHORT_PART = 32
 _LETTERS = r"[^\W\d_]"
 # No piece mixes letters and other signs, so words can be cut between them.
 _PART = re.compile(rf"{SPACE}*{_LETTERS}+|{SPACE}*(?:(?!{_LETTERS})[^{SPACE}])+|{SPACE}+")
@@ -59,6 +62,10 @@ class PieceTable:
     def unknown_score(self) -> float:
         return min(self.scores.values(), default=0.0) - 10
 
+    @cached_property
+    def tree(self) -> PieceTree:
+        return PieceTree(self.ids, self.scores, self.unknown_score)
+
     def token_ids(self, pieces: list[str]) -> list[int]:
         """Ids of pieces; a character that is no piece becomes its UTF-8 bytes, or the unknown id if there are none."""
         out: list[int] = []
@@ -93,6 +100,12 @@ class PieceTable:
             end = start[end]
         return out[::-1]
 
+    def encode_all(self, words: list[str]) -> dict[str, list[int]]:
+        """Token ids of each of many distinct words."""
+        short = [w for w in words if len(w) <= _SHORT_PART]
+        found = dict(zip(short, self.tree.split(short)))
+        return {w: found[w] if w in found and -1 not in found[w] else self.token_ids(self.split(w)) for w in words}
+
 
 def read_pieces(model_file: str) -> PieceTable:
     """The piece table of a SentencePiece model file.
@@ -160,32 +173,27 @@ def encode_texts(docs: DataFrame, table: PieceTable, text: str = "text", id_col:
     splits = docs.sparkSession.sparkContext.broadcast(frequent_splits(docs, text, table))
     kind = docs.schema[id_col].dataType.simpleString()
 
+    table.tree  # made once here, not in every task
+
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shared, met = splits.value, {}
 
-        def rare(word: str) -> list[int]:
-            out: list[int] = []
-            for part in _PART.findall(SPACE + word):
-                ids = met.get(part)
-                if ids is None:
-                    if len(met) >= _REMEMBERED_WORDS:
-                        met.clear()
-                    ids = met[part] = table.token_ids(table.split(part))
-                out += ids
-            return out
-
-        def tokens(text: str | None) -> np.ndarray | None:
-            if text is None:
-                return None
-            out: list[int] = []
-            for word in words_of(text):
-                out += shared.get(word) or rare(word)
-            return np.array(out, np.int32)
+        def tokens(texts: list[str | None]) -> list[np.ndarray | None]:
+            words = [None if t is None else words_of(t) for t in texts]
+            rare = {w: _PART.findall(SPACE + w) for w in set().union(*filter(None, words)).difference(shared)}
+            if len(met) >= _REMEMBERED_WORDS:
+                met.clear()
+            met.update(table.encode_all(list({p for parts in rare.values() for p in parts}.difference(met))))
+            own = {w: [i for p in parts for i in met[p]] for w, parts in rare.items()}
+            return [
+                None if found is None else np.array([i for w in found for i in shared.get(w) or own[w]], np.int32)
+                for found in words
+            ]
 
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_ONCE):
                 part = batch.iloc[start : start + _ROWS_AT_ONCE]
-                yield pd.DataFrame({id_col: part[id_col], "tokens": [tokens(t) for t in part["text"]]})
+                yield pd.DataFrame({id_col: part[id_col], "tokens": tokens(part["text"].tolist())})
 
     rows = docs.select(F.col(id_col), F.col(text).alias("text"))
     return rows.mapInPandas(encode, f"`{id_col}` {kind}, tokens array<int>")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import jobs, languages, lines, near_duplicates, packing, passages, pieces, toxicity
 from shoplens.llm.components import connected_components
+from shoplens.llm.piece_tree import PieceTree
 from tests.conftest import data_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, doc string, line string"
@@ -299,3 +300,15 @@ def test_blank_lines_stay_with_any_line_ends(spark):
     for r in kept.collect():
         notice = "All rights\r\n" if r["doc_id"] == 0 else ""
         assert r["text"] == f"text {r['doc_id']}\r\n\r\n\t\n \n{notice}end {r['doc_id']}"
+
+
+def test_words_split_together_as_one_by_one():
+    """The words are made up for the test, from pieces and characters that are none."""
+    table = pieces.read_pieces(pieces.default_model_file())
+    draw = random.Random(5)
+    some = [*draw.sample(sorted(table.ids), 300), "\0", "\U0001f642", "\u0378"]
+    words = list({"".join(draw.choices(some, k=draw.randint(1, 6))) for _ in range(3000)} | {"a" * n for n in range(1, 70)})
+    assert table.encode_all(words) == {w: table.token_ids(table.split(w)) for w in words}
+    # Two splits with the same score: the one with the longer last piece counts.
+    tied = PieceTree({"a": 0, "b": 1, "c": 2, "ab": 3, "bc": 4}, {"a": -1, "b": -9, "c": -1, "ab": -2, "bc": -2}, -20)
+    assert tied.split(["abc", "b", "xab"]) == [[0, 4], [1], [-1, 3]]
