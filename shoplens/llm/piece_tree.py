@@ -43,12 +43,18 @@ class PieceTree:
         Words must not be empty. Ties go to the longer last piece. Time and
         memory grow with the longest word times the number of words.
         """
+        found, ends = self.split_flat(words)
+        return [ids.tolist() for ids in np.split(found, ends[1:-1])] if words else []
+
+    def split_flat(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``split`` one word after the other, and where each word's ids begin and the last ones end."""
         if not words:
-            return []
-        order = sorted(range(len(words)), key=lambda i: -len(words[i]))
-        size = np.array([len(words[i]) for i in order])
+            return np.zeros(0, np.int32), np.zeros(1, np.int32)
+        size = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(-size, kind="stable")
+        size = size[order]
         width = int(size[0])
-        chars = np.array([words[i] for i in order], f"<U{width}").view(np.uint32).reshape(-1, width).T.astype(np.int64)
+        chars = np.array(words, f"<U{width}").view(np.uint32).reshape(-1, width)[order].T.astype(np.int64)
         # How many words have at least so many characters; they come first.
         reach = np.searchsorted(-size, -np.arange(width + 1), side="right")
         best = np.full((width + 1, len(words)), -np.inf)
@@ -82,19 +88,17 @@ class PieceTree:
         return self._paths(order, size, start, last)
 
     @staticmethod
-    def _paths(order: list[int], end: np.ndarray, start: np.ndarray, last: np.ndarray) -> list[list[int]]:
-        """The pieces on the way back from each word's ``end``, in reading order."""
+    def _paths(order: np.ndarray, end: np.ndarray, start: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces on the way back from each word's ``end``, in reading order, for the words as they were given."""
         word, steps = np.arange(len(order)), []
-        length = np.zeros(len(order), np.int64)
+        length = np.zeros(len(order), np.int32)
         while len(word):
-            found = np.full(len(order), -1, np.int64)
-            found[word] = last[end[word], word]
-            steps.append(found)
-            length[word] += 1
-            end = end.copy()
-            end[word] = start[end[word], word]
-            word = word[end[word] > 0]
-        out: list[list[int]] = [[]] * len(order)
-        for i, path, n in zip(order, np.stack(steps[::-1], axis=1).tolist(), length.tolist()):
-            out[i] = path[len(steps) - n :]
-        return out
+            steps.append((order[word], last[end, word]))
+            length[order[word]] += 1
+            end = start[end, word]
+            word, end = word[end > 0], end[end > 0]
+        ends = np.append(np.int32(0), np.cumsum(length, dtype=np.int32))
+        out = np.empty(ends[-1], np.int32)
+        for back, (at, piece) in enumerate(steps, 1):
+            out[ends[at + 1] - back] = piece
+        return out, ends

@@ -4,6 +4,7 @@ A text is cut into words, and each word gets the split into pieces with the
 highest total score. The splits of the most frequent words are found on a
 relational lattice over all documents and sent to the tasks; words that are not
 among them go through the same recurrence where they occur, many at a time.
+Tasks keep words and tokens in Arrow columns, since most texts have hundreds of each.
 """
 
 from __future__ import annotations
@@ -11,13 +12,15 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections import Counter
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +32,11 @@ SPACE = "▁"
 _LITERAL_SPACE_SIGN = "\udc81"
 FREQUENT_WORDS = 100_000
 LONGEST_SHARED_WORD = 64
-_REMEMBERED_WORDS = 300_000
-_ROWS_AT_ONCE = 500
+_ROWS_AT_ONCE = 1000
+_TOKENS = pa.list_(pa.int32())
 # Longer parts of words are split one by one: few are, and the others would wait for them.
 _SHORT_PART = 32
 _LETTERS = r"[^\W\d_]"
-# No piece mixes letters and other signs, so words can be cut between them.
-_PART = re.compile(rf"{SPACE}*{_LETTERS}+|{SPACE}*(?:(?!{_LETTERS})[^{SPACE}])+|{SPACE}+")
 _MIXED = re.compile(rf"{_LETTERS}(?!{_LETTERS}).|[^{SPACE}](?<!{_LETTERS}){_LETTERS}", re.S)
 
 
@@ -102,9 +103,21 @@ class PieceTable:
 
     def encode_all(self, words: list[str]) -> dict[str, list[int]]:
         """Token ids of each of many distinct words."""
-        short = [w for w in words if len(w) <= _SHORT_PART]
-        found = dict(zip(short, self.tree.split(short)))
-        return {w: found[w] if w in found and -1 not in found[w] else self.token_ids(self.split(w)) for w in words}
+        return dict(zip(words, self.encode(words).to_pylist()))
+
+    def encode(self, words: list[str]) -> pa.ListArray:
+        """Token ids of each word."""
+        short = np.fromiter(map(len, words), np.int64, len(words)) <= _SHORT_PART
+        ids, ends = self.tree.split_flat([w for w, fits in zip(words, short) if fits])
+        # Words with characters that are no pieces are split again, since these characters need bytes.
+        whole = np.ones(len(ends) - 1, bool)
+        whole[np.searchsorted(ends, np.flatnonzero(ids < 0), side="right") - 1] = False
+        short[short] = whole
+        others = [self.token_ids(self.split(words[i])) for i in np.flatnonzero(~short)]
+        place = np.empty(len(words), np.int64)
+        place[short] = np.flatnonzero(whole)
+        place[~short] = len(whole) + np.arange(len(others))
+        return pa.concat_arrays([pa.ListArray.from_arrays(ends, ids), pa.array(others, _TOKENS)]).take(pa.array(place))
 
 
 def read_pieces(model_file: str) -> PieceTable:
@@ -137,26 +150,11 @@ def read_pieces(model_file: str) -> PieceTable:
     return PieceTable({names[i]: i for i in plain}, scores, byte_ids, max(model.unk_id(), 0), contents)
 
 
-def words_of(text: str) -> list[str]:
-    """What stands between the spaces of a text. Each word is encoded with the space before it, the first one too."""
-    return text.replace(SPACE, _LITERAL_SPACE_SIGN).split(" ")
-
-
 def frequent_splits(docs: DataFrame, text: str, table: PieceTable, words: int = FREQUENT_WORDS) -> dict[str, list[int]]:
     """Token ids of the ``words`` most frequent words of all texts, split on the relational lattice."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found: Counter[str] = Counter()
-            for t in batch["text"]:
-                found.update(words_of(t))
-            kept = {w: n for w, n in found.items() if len(w) <= LONGEST_SHARED_WORD and _LITERAL_SPACE_SIGN not in w}
-            if kept:
-                yield pd.DataFrame({"word": list(kept), "n": list(kept.values())})
-
-    texts = docs.where(F.col(text).isNotNull()).select(F.col(text).alias("text"))
-    counts = texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = counts.orderBy(F.desc("n"), "word").limit(words)
+    found = docs.select(F.explode(F.split(text, " ")).alias("word"))
+    short = found.where((F.length("word") <= LONGEST_SHARED_WORD) & ~F.contains("word", F.lit(SPACE)))
+    frequent = short.groupBy("word").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "word").limit(words)
     pieces = docs.sparkSession.createDataFrame(pd.DataFrame(table.scores.items(), columns=["piece", "score"]))
     unknown = F.when(F.length("piece") == 1, table.unknown_score)
     marked = frequent.select(F.concat(F.lit(SPACE), "word").alias("word"))
@@ -164,39 +162,81 @@ def frequent_splits(docs: DataFrame, text: str, table: PieceTable, words: int =
     return {row["word"][1:]: table.token_ids(row["pieces"]) for row in split.collect()}
 
 
+@cache
+def _is_letter() -> np.ndarray:
+    """Whether each character, by its number, is a letter."""
+    found = np.zeros(sys.maxunicode + 1, bool)
+    for run in re.finditer(f"{_LETTERS}+", "".join(map(chr, range(len(found))))):
+        found[run.start() : run.end()] = True
+    return found
+
+
+def cut_words(words: pa.StringArray) -> pa.ListArray:
+    """The parts of each word, which has no spaces: runs of letters and runs of other signs.
+
+    No piece mixes the two, so parts can be split on their own. The first part
+    begins with the space before the word.
+    """
+    spaced = pc.binary_join_element_wise("", words, " ")
+    _, ends, data = spaced.buffers()
+    ends = np.frombuffer(ends, np.int32)[: len(words) + 1]
+    chars = np.frombuffer(str(memoryview(data)[: ends[-1]], "utf-8").encode("utf-32-le"), np.uint32)
+    space, letter = chars == ord(" "), _is_letter()[chars]
+    begins = space.copy()
+    begins[1:] |= (letter[1:] != letter[:-1]) & ~space[:-1]
+    size = 1 + (chars > 0x7F).astype(np.int32) + (chars > 0x7FF) + (chars > 0xFFFF)  # in UTF-8
+    starts = np.append((np.cumsum(size, dtype=np.int32) - size)[begins], ends[-1])
+    parts = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data)
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, ends), pa.int32()), parts)
+
+
+def _join_lists(outer: pa.ListArray, inner: pa.ListArray, missing: pa.Array | None = None) -> pa.ListArray:
+    """One list for each of ``outer``, whose values stand for the lists of ``inner``."""
+    return pa.ListArray.from_arrays(inner.offsets.take(outer.offsets), inner.values, mask=missing)
+
+
+def _encode_words(words: pa.StringArray, table: PieceTable) -> pa.ListArray:
+    """Token ids of each word."""
+    cut = cut_words(words)
+    parts = cut.values.dictionary_encode()
+    marked = pc.replace_substring(parts.dictionary, " ", SPACE).to_numpy(zero_copy_only=False)
+    for i in np.flatnonzero(pc.match_substring(parts.dictionary, SPACE)):
+        marked[i] = parts.dictionary[i].as_py().replace(SPACE, _LITERAL_SPACE_SIGN).replace(" ", SPACE)
+    return _join_lists(cut, table.encode(marked.tolist()).take(parts.indices))
+
+
 def encode_texts(docs: DataFrame, table: PieceTable, text: str = "text", id_col: str = "doc_id") -> DataFrame:
     """``id_col, tokens`` of every row: the token ids of the whole text.
 
     A null text has null tokens, an empty one the lone space that every text
     begins with. Repeated rows are encoded one by one.
     """
-    splits = docs.sparkSession.sparkContext.broadcast(frequent_splits(docs, text, table))
+    splits = frequent_splits(docs, text, table)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (pa.array(list(splits), pa.string()), pa.array(list(splits.values()), _TOKENS))
+    )
     kind = docs.schema[id_col].dataType.simpleString()
 
     table.tree  # made once here, not in every task
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shared, met = splits.value, {}
-
-        def tokens(texts: list[str | None]) -> list[np.ndarray | None]:
-            words = [None if t is None else words_of(t) for t in texts]
-            rare = {w: _PART.findall(SPACE + w) for w in set().union(*filter(None, words)).difference(shared)}
-            if len(met) >= _REMEMBERED_WORDS:
-                met.clear()
-            met.update(table.encode_all(list({p for parts in rare.values() for p in parts}.difference(met))))
-            own = {w: [i for p in parts for i in met[p]] for w, parts in rare.items()}
-            return [
-                None if found is None else np.array([i for w in found for i in shared.get(w) or own[w]], np.int32)
-                for found in words
-            ]
-
+    def tokens(texts: pa.StringArray) -> pa.ListArray:
+        frequent, frequent_tokens = shared.value
+        words = pc.split_pattern(texts.fill_null(""), " ")
+        distinct = words.values.dictionary_encode()
+        place = pc.index_in(distinct.dictionary, value_set=frequent)
+        rare = place.is_null()
+        known = pa.concat_arrays([frequent_tokens, _encode_words(distinct.dictionary.filter(rare), table)])
+        place = pc.replace_with_mask(place, rare, pa.array(range(len(frequent), len(known)), pa.int32()))
+        return _join_lists(words, known.take(place.take(distinct.indices)), texts.is_null())
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_ONCE):
-                part = batch.iloc[start : start + _ROWS_AT_ONCE]
-                yield pd.DataFrame({id_col: part[id_col], "tokens": tokens(part["text"].tolist())})
+                ids, texts = batch.slice(start, _ROWS_AT_ONCE).columns
+                yield pa.RecordBatch.from_arrays([ids, tokens(texts)], [id_col, "tokens"])
 
     rows = docs.select(F.col(id_col), F.col(text).alias("text"))
-    return rows.mapInPandas(encode, f"`{id_col}` {kind}, tokens array<int>")
+    return rows.mapInArrow(encode, f"`{id_col}` {kind}, tokens array<int>")
 
 
 def decode_tokens(encoded: DataFrame, table: PieceTable, id_col: str = "doc_id") -> DataFrame:
@@ -206,18 +246,24 @@ def decode_tokens(encoded: DataFrame, table: PieceTable, id_col: str = "doc_id")
     Bytes that form no character become U+FFFD. Null tokens give a null text.
     """
     kind = encoded.schema[id_col].dataType.simpleString()
-    contents = table.contents
-
-    def restore(ids: list[int]) -> str:
-        return b"".join([contents[i] for i in ids])[1:].decode("utf-8", "replace")
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    contents = pa.array(table.contents, pa.binary())
+
+    def restore(tokens: pa.ListArray) -> pa.Array:
+        ends = pc.subtract(tokens.offsets, tokens.offsets[0])
+        spelled = pa.ListArray.from_arrays(ends, contents.take(tokens.flatten()), mask=tokens.is_null())
+        texts = pc.binary_replace_slice(pc.binary_join(spelled, b""), 0, 1, b"")
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([None if t is None else t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_ONCE):
-                part = batch.iloc[start : start + _ROWS_AT_ONCE]
-                yield part.assign(text=[None if ids is None else restore(ids.tolist()) for ids in part["tokens"]])
+                ids, tokens = batch.slice(start, _ROWS_AT_ONCE).columns
+                yield pa.RecordBatch.from_arrays([ids, tokens, restore(tokens)], [id_col, "tokens", "text"])
 
-    return encoded.select(id_col, "tokens").mapInPandas(decode, f"`{id_col}` {kind}, tokens array<int>, text string")
+    return encoded.select(id_col, "tokens").mapInArrow(decode, f"`{id_col}` {kind}, tokens array<int>, text string")
 
 
 def default_model_file() -> str:

@@ -272,6 +272,36 @@ def test_tokens_decode_to_the_very_text(spark):
     assert [r["text"] for r in pieces.decode_tokens(encoded, table).orderBy("doc_id").collect()] == texts
 
 
+def test_frequent_and_other_words_get_their_best_splits(spark):
+    """The texts are made up; words of more than 64 characters are never among the frequent ones."""
+    table = pieces.read_pieces(pieces.default_model_file())
+    draw = random.Random(8)
+    signs = ["the", "Ing", "é", "ß", "½", "7", ",", "\n", "&", "漢", "\U0001f642", "▁", "\uffff"]
+    words = ["".join(draw.choices(signs, k=draw.choice([1, 2, 60]))) for _ in range(400)] + ["", "long" * 30]
+    texts = [None, "", *(" ".join(draw.choices(words, k=draw.randrange(9))) for _ in range(2500))]
+    encoded = pieces.encode_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), table)
+    # Texts stay in Arrow columns; with a Python object for each word and token they took most of the time.
+    assert "MapInPandas" not in encoded._jdf.queryExecution().toString()
+
+    def ids(word):
+        spaced = "▁" + word.replace("▁", "\udc81")
+        shared = len(word) <= 64 and "▁" not in word
+        parts = [spaced] if shared else re.findall(r"▁?[^\W\d_]+|▁?(?:(?![^\W\d_])[^▁])+|▁", spaced)
+        return [i for part in parts for i in table.token_ids(table.split(part))]
+
+    wanted = {word: ids(word) for word in words}
+    got = {r["doc_id"]: r["tokens"] for r in encoded.collect()}
+    assert got == {i: None if t is None else [n for w in t.split(" ") for n in wanted[w]] for i, t in enumerate(texts)}
+
+
+def test_bytes_that_are_no_text_are_marked(spark):
+    """The tokens are made up: a space, half of a character, and a letter."""
+    table = pieces.read_pieces(pieces.default_model_file())
+    rows = [(1, [table.byte_ids[b] for b in b" \xc3a"]), (2, [table.byte_ids[b] for b in b" \xc3\xa9"]), (3, None), (4, [])]
+    decoded = pieces.decode_tokens(spark.createDataFrame(rows, "doc_id long, tokens array<int>"), table)
+    assert {r["doc_id"]: r["text"] for r in decoded.collect()} == {1: "\ufffda", 2: "é", 3: None, 4: ""}
+
+
 def test_operators_take_empty_tables(docs):
     none = docs.where("doc_id < 0")
     assert passages.remove_repeated_passages(none).count() == 0
