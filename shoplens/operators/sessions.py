view_sessions: shuffle views once, by user

Symptom: Grouping page views into visits shuffled about five times the size of the table.
Evidence: Views were reduced to half-hour slots in one shuffle and slots were put in order in a second one. Nearly every view is alone in its slot, so both moved a wide row for almost every view (79 and 78 MB for 2.8 million views).
Fix: The views themselves are now dealt by user, about 100,000 to a task, and slots and visits are found there. Users with about a thousandth of all views or more, at most 1,000 of them, are still reduced to slots where their views are read, so that no task has to take all of a busy user's views. Results are the same.
Effect: at 1 GB of input CPU 650 -> 657 s, shuffle 1.56 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.44 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 2303 -> 2131 s, shuffle 9.44 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 2.61 GB, longest task 40 -> 10 s, peak JVM execution memory of a task 235 -> 336 MB; with hot keys, at 1 GB of input CPU 536 -> 560 s, shuffle 1.32 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.73 GB, longest task 22 -> 5 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from shoplens.operators.returns import UNKNOWN_TIME
 
 GAP_MINUTES = 30
+BUSY_SHARE = 0.001
+VIEWS_PER_TASK = 100_000
 
 
 def _slot(time: Column, gap_minutes: int) -> Column:
@@ -50,6 +52,23 @@ def sessions_of_slots(slots: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataF
     ).drop("visit")
 
 
+def count_views(views: DataFrame) -> tuple[int, list[int]]:
+    """The number of views, and the users with about ``BUSY_SHARE`` of them or more."""
+    most = round(1 / BUSY_SHARE)
+    top = F.call_function("approx_top_k", F.col("user_id"), F.lit(most), F.lit(4 * most))
+    number, found = views.agg(F.count("*"), top).first()
+    return number, [user["item"] for user in found if user["item"] is not None and user["count"] >= number * BUSY_SHARE]
+
+
 def view_sessions(views: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
-    """The visits of all users in a table of views."""
-    return sessions_of_slots(view_slots(views, gap_minutes), gap_minutes)
+    """The visits of all users in a table of views.
+
+    Most users have hardly more views than slots, so it is cheapest to bring a
+    user's views together first. Those of busy users, too many for one task,
+    are reduced to slots where they are read.
+    """
+    number, busy = count_views(views)
+    is_busy = F.col("user_id").isin(busy)
+    by_user = views.where(~is_busy).repartition(1 + number // VIEWS_PER_TASK, "user_id")
+    visits = [sessions_of_slots(view_slots(part, gap_minutes), gap_minutes) for part in (by_user, views.where(is_busy))]
+    return visits[0].unionByName(visits[1])

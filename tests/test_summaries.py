@@ -65,6 +65,19 @@ def test_visits_from_a_table_and_from_a_stream_are_the_same(spark, tmp_path):
     assert sorted(tuple(r) for r in stored_sessions(store).collect()) == VISITS
 
 
+def test_visits_are_the_same_for_busy_and_other_users(spark):
+    """Made-up views: user 0 has half of them, a quarter have no user or shop, every view comes twice."""
+    views = spark.range(8000).selectExpr(
+        "if(id % 2 = 0, 0, if(id % 8 = 1, null, id div 16)) as user_id", "if(id % 8 = 3, null, id % 7) as shop_id",
+        "timestamp_ntz '2016-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, id * 7 % 1000) as time_stamp",
+    )
+    views = views.unionByName(views)
+    assert sessions.count_views(views) == (16_000, [0])
+    found = sessions.view_sessions(views).collect()
+    assert sorted(found) == sorted(sessions.sessions_of_slots(sessions.view_slots(views)).collect())
+    assert len({r["user_id"] for r in found}) == 500 and sum(r["view_count"] for r in found) == 12_000
+
+
 def test_gaps_are_between_payments_of_one_user_at_one_shop(spark):
     pays = fx.pays(spark, [
         (1, 1, at("01 00:00:00")), (1, 1, at("01 00:00:00")), (1, 1, at("03 12:00:00")), (1, 2, at("02 00:00:00")), (2, 1, at("09 00:00:00")),
